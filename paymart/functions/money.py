@@ -46,7 +46,7 @@ def parse_count(col: Column | str) -> Column:
     range give null.
     """
     c = F.col(col) if isinstance(col, str) else col
-    text = F.regexp_replace(c.cast("string"), r"^\s+|\s+$", "")
+    text = F.regexp_replace(c.cast("string"), "^[" + _ASCII_WHITESPACE + "]+|[" + _ASCII_WHITESPACE + "]+$", "")
     whole = F.regexp_extract(text, r"^([+-]?[0-9]+)", 1)
     return F.when(text.rlike(_COUNT_TEXT), whole.try_cast("bigint"))
 
