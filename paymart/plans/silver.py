@@ -129,3 +129,12 @@ def unparsed_rows(tagged: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     )
     flagged = scoped_rows(tagged, scope).withColumn("reason", reason)
     return flagged.where(F.col("reason").isNotNull()).select("extract", *SOURCE_COLUMNS, "reason")
+
+
+def category_review(silver: DataFrame) -> DataFrame:
+    """Distinct cleaned values of region (per role), nature and purpose with row counts."""
+    fields = ("payer_region", "receiver_region", "nature", "purpose")
+    stacked = silver.select(
+        F.inline(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in fields]))
+    )
+    return stacked.groupBy("field", "value").agg(F.count(F.lit(1)).alias("rows"))
