@@ -456,3 +456,66 @@ def dq_fact_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     from paymart.plans import quality
 
     return quality.dq_fact_grain(_refresh(spark, data_dir).star().fact)
+
+
+# ---------------------------------------------------------------------------
+# Streaming, incremental refresh, sketches and models.
+# ---------------------------------------------------------------------------
+
+
+def streaming_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land extract files as a resumable stream; return all landed rows tagged by extract."""
+    from paymart.streaming.landing import land_all
+
+    m = model_for(spark, data_dir)
+    w = _warehouse(spark, data_dir)
+    specs = [(s.name, s.table_name + ".parquet") for s in m.manifest]
+    return land_all(spark, data_dir, specs, f"{w.root}/bronze_stream", f"{w.root}/_streams/landing")
+
+
+def streaming_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running monthly totals kept by a resumable streaming aggregation."""
+    from paymart.streaming.monthly_trend import run_monthly_trend
+
+    m = model_for(spark, data_dir)
+    w = _warehouse(spark, data_dir)
+    globs = [s.table_name + ".parquet" for s in m.manifest]
+    return run_monthly_trend(
+        spark, data_dir, globs, f"{w.root}/gold_stream/monthly_trend", f"{w.root}/_streams/monthly_trend", m.scope
+    )
+
+
+def incremental_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply extracts in landing order, each replacing the months it delivers."""
+    from paymart.plans.incremental import incremental_refresh
+
+    m = model_for(spark, data_dir)
+    w = _warehouse(spark, data_dir)
+    return incremental_refresh(
+        m.extracts, m.manifest, m.coded_rules, f"{w.root}/incremental/payments", f"{w.root}/incremental/fact_payments", m.scope
+    )
+
+
+def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of the average ticket per nature."""
+    return reports.approx_ticket_quantiles(model_for(spark, data_dir).silver)
+
+
+def approx_pattern_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct usage patterns per month."""
+    return reports.approx_pattern_count(_star(spark, data_dir))
+
+
+def region_flow_stationary_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long-run share of value reaching each region along the observed flows."""
+    return reports.region_flow_stationary_share(_star(spark, data_dir))
+
+
+def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-month linear-trend forecast per payer region."""
+    return reports.volume_forecast(_star(spark, data_dir))
+
+
+def usage_segment_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """k-means clusters of payer region and age-group segments by usage mix."""
+    return reports.usage_segment_clusters(_star(spark, data_dir))

@@ -333,3 +333,68 @@ def volume_anomaly_alerts(star: Star, window_months: int = 6, threshold: float =
         "sd",
         ((F.col("total_transactions") - F.col("mean")) / F.col("sd")).alias("z"),
     ).orderBy("payer_region", "period")
+
+
+def approx_ticket_quantiles(silver: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median and 90th percentile of the per-row average ticket, per nature."""
+    from paymart.operators.sketches import approx_quantiles
+
+    rows = silver.where((F.col("txn_count") > 0) & F.col("amount").isNotNull())
+    ticket = F.col("amount").cast("double") / F.col("txn_count").cast("double")
+    return approx_quantiles(rows, ["nature"], ticket, [0.5, 0.9], ["p50", "p90"], accuracy).orderBy("nature")
+
+
+def approx_pattern_count(star: Star, rsd: float = 0.01) -> DataFrame:
+    """Fact rows and an estimate of distinct usage patterns per month (HyperLogLog++)."""
+    from paymart.operators.sketches import approx_distinct
+
+    rows = star_join(star, [])
+    ids = ["payer_party_id", "receiver_party_id", "payer_region_id", "receiver_region_id", "nature_id", "purpose_id", "channel_id"]
+    return approx_distinct(rows, ["period"], ids, "approx_patterns", rsd).orderBy("period")
+
+
+def region_flow_stationary_share(star: Star, scope: Scope = DEFAULT_SCOPE, damping: float = 0.85) -> DataFrame:
+    """Long-run share of value reaching each region when money keeps following the observed flows."""
+    from paymart.operators.graph import stationary_share
+
+    flows = regional_flows(star, scope)
+    edges = flows.select(
+        F.col("payer_region").alias("src"), F.col("receiver_region").alias("dst"), F.col("total_value_brl").alias("weight")
+    )
+    shares = stationary_share(edges, damping)
+    return shares.select(F.col("node").alias("region"), F.col("s").alias("stationary_share")).orderBy("region")
+
+
+def volume_forecast(star: Star, scope: Scope = DEFAULT_SCOPE, horizon: int = 3) -> DataFrame:
+    """Linear-trend forecast of the next months' transactions and value per payer region.
+
+    The history is each region's per-month totals over valid ``YYYYMM``
+    months in scope; the forecast months follow the region's last month.
+    """
+    from paymart.operators.forecast import linear_trend_forecast
+
+    rows = star_join(star, ["payer_region"], _in_scope(scope) & is_valid_month(F.col("period")))
+    monthly = rows.groupBy("payer_region", "period").agg(
+        F.sum("txn_count").cast("double").alias("transactions"), F.sum("amount").cast("double").alias("value_brl")
+    ).withColumn("_idx", month_index("period"))
+    fc = linear_trend_forecast(monthly, ["payer_region"], "_idx", ["transactions", "value_brl"], horizon)
+    period = F.format_string("%04d%02d", F.floor(F.col("_idx") / 12).cast("int"), (F.pmod(F.col("_idx"), F.lit(12)) + 1).cast("int"))
+    return fc.select(
+        "payer_region",
+        period.alias("period"),
+        F.col("step").alias("horizon"),
+        "fitted_points",
+        F.col("forecast_transactions").alias("forecast_transactions"),
+        F.col("forecast_value_brl").alias("forecast_value_brl"),
+    ).orderBy("payer_region", "horizon")
+
+
+def usage_segment_clusters(star: Star, scope: Scope = DEFAULT_SCOPE, k: int = 4, seed: int = 42) -> DataFrame:
+    """Cluster (payer region, payer age group) segments by their nature, purpose and channel mix."""
+    from paymart.operators.clustering import cluster_segments
+
+    rows = star_join(star, ["payer_region", "payer_party", "nature", "purpose", "channel"], _in_scope(scope))
+    segment = ["payer_region", "payer_age_group"]
+    assigned, _ = cluster_segments(rows, segment, ["nature", "purpose", "channel"], "txn_count", k, seed)
+    totals = rows.groupBy(*segment).agg(F.sum("txn_count").cast("bigint").alias("total_transactions"))
+    return assigned.drop("features").join(totals, on=segment, how="inner").orderBy("cluster", *segment)
