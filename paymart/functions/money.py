@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ASCII whitespace removed from money texts: space, tab, LF, CR, VT, FF (not U+00A0).
-_ASCII_WHITESPACE = r" \t\n\r\x0B\f"
+# ASCII whitespace removed from money and count texts: space, tab, LF, CR, VT, FF (not U+00A0).
+_WHITESPACE_CHARS = " \t\n\r\x0b\f"
 
 # A plain decimal number: optional sign, digits and at most one decimal point.
 _PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
@@ -29,11 +29,12 @@ def parse_locale_amount(
     Anything else, or a value too wide for the type, gives null instead of
     failing the job, so bad texts can be counted and quarantined.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    stripped = F.regexp_replace(
-        F.trim(c.cast("string")), "[" + _escape_class(group_sep) + _ASCII_WHITESPACE + "]", ""
-    )
-    text = F.translate(stripped, decimal_sep, ".") if decimal_sep != "." else stripped
+    source = (F.col(col) if isinstance(col, str) else col).cast("string")
+    # One character map: the decimal separator becomes '.', group separators and whitespace go.
+    if decimal_sep == ".":
+        text = F.translate(source, group_sep + _WHITESPACE_CHARS, "")
+    else:
+        text = F.translate(source, decimal_sep + group_sep + _WHITESPACE_CHARS, ".")
     return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast(decimal_type))
 
 
@@ -46,10 +47,6 @@ def parse_count(col: Column | str) -> Column:
     range give null.
     """
     c = F.col(col) if isinstance(col, str) else col
-    text = F.regexp_replace(c.cast("string"), "^[" + _ASCII_WHITESPACE + "]+|[" + _ASCII_WHITESPACE + "]+$", "")
-    whole = F.regexp_extract(text, r"^([+-]?[0-9]+)", 1)
+    text = F.btrim(c.cast("string"), F.lit(_WHITESPACE_CHARS))
+    whole = F.substring_index(text, ".", 1)
     return F.when(text.rlike(_COUNT_TEXT), whole.try_cast("bigint"))
-
-
-def _escape_class(chars: str) -> str:
-    return "".join("\\" + ch if ch in r"\]^-[." else ch for ch in chars)

@@ -1,0 +1,19 @@
+"""Partition-count guards for inputs that arrive as a few large files."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin repartition a scan that has fewer partitions than the cluster has cores.
+
+    A handful of single-row-group files would otherwise run a heavy
+    projection on a handful of tasks.  A scan that already has enough
+    partitions -- the normal case for a large input -- is returned
+    untouched, so no shuffle is added at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -38,7 +38,7 @@ def apply_extract(
     cleaned = silver_plan.silver_table([extract], rules, scope).withColumn("source_extract", F.lit(name))
     _write_months(cleaned, silver_path)
     # The replaced months now hold exactly this extract's rows, so their fact rows come from it alone.
-    fact = star_plan.fact_payments(star_plan.attribute_aggregate(cleaned))
+    fact = star_plan.fact_payments(cleaned)
     _write_months(fact.join(_period_ids(cleaned), on="period_id").select(*fact.columns, "period"), fact_path)
 
 

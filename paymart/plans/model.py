@@ -1,11 +1,9 @@
 """The payments model of one input folder, built once per Spark session.
 
-Reports share the expensive part of their plans: the cleaned rows reduced
-to one row per attribute tuple, the six dimensions and the fact.  Those
-frames are persisted (memory, spilling to disk) the first time they are
-used.  A persisted block lost with an executor is recomputed from its
-lineage, so results stay whole; the cleaned rows themselves are never
-persisted -- they are one narrow scan stage.
+Reports share the expensive part of their plans: the cleaned rows, the
+six dimensions and the fact.  Those frames are persisted (memory, spilling
+to disk) the first time they are used.  A persisted block lost with an
+executor is recomputed from its lineage, so results stay whole.
 """
 
 from __future__ import annotations
@@ -68,27 +66,16 @@ class PaymentsModel:
 
     @cached_property
     def silver(self) -> DataFrame:
-        """The cleaned rows (not persisted: a single narrow scan stage)."""
-        return silver_plan.silver_table(list(self.extracts.values()), self.coded_rules, self.scope)
-
-    @cached_property
-    def attributes(self) -> DataFrame:
-        """Both measures per distinct attribute tuple; persisted, shared by the star."""
-        return star_plan.attribute_aggregate(self.silver).persist(StorageLevel.MEMORY_AND_DISK)
+        """The cleaned rows, persisted: every cleaned-layer check and the star read them."""
+        rows = silver_plan.silver_table(list(self.extracts.values()), self.coded_rules, self.scope)
+        return rows.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def star(self) -> star_plan.Star:
-        a = self.attributes
         level = StorageLevel.MEMORY_AND_DISK
-        return star_plan.Star(
-            fact=star_plan.fact_payments(a).persist(level),
-            dim_period=star_plan.dim_period(a).persist(level),
-            dim_party=star_plan.dim_party(a).persist(level),
-            dim_region=star_plan.dim_region(a).persist(level),
-            dim_nature=star_plan.dim_values(a, "nature").persist(level),
-            dim_purpose=star_plan.dim_values(a, "purpose").persist(level),
-            dim_channel=star_plan.dim_values(a, "channel").persist(level),
-        )
+        members = star_plan.dimension_members(self.silver).persist(level)
+        dims = {name: df.persist(level) for name, df in star_plan.build_dimensions(members).items()}
+        return star_plan.Star(fact=star_plan.fact_payments(self.silver).persist(level), **dims)
 
 
 _MODELS: dict[tuple[str, str], PaymentsModel] = {}

@@ -86,21 +86,14 @@ def publish_silver(warehouse: Warehouse, silver: DataFrame) -> dict:
 
 
 def build_star(warehouse: Warehouse, silver: DataFrame) -> Star:
-    """Write the six dimensions and the fact from one persisted attribute aggregate."""
-    attrs = star_plan.attribute_aggregate(silver).persist(StorageLevel.MEMORY_AND_DISK)
+    """Write the six dimensions (from one persisted member scan) and the fact."""
+    members = star_plan.dimension_members(silver).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        builders = {
-            "dim_period": star_plan.dim_period(attrs),
-            "dim_party": star_plan.dim_party(attrs),
-            "dim_region": star_plan.dim_region(attrs),
-            "dim_nature": star_plan.dim_values(attrs, "nature"),
-            "dim_purpose": star_plan.dim_values(attrs, "purpose"),
-            "dim_channel": star_plan.dim_values(attrs, "channel"),
-        }
+        builders = star_plan.build_dimensions(members)
         stored = {name: warehouse.publish(df.coalesce(1), GOLD, name) for name, df in builders.items()}
-        fact = warehouse.publish(star_plan.fact_payments(attrs), GOLD, "fact_payments")
     finally:
-        attrs.unpersist()
+        members.unpersist()
+    fact = warehouse.publish(star_plan.fact_payments(silver), GOLD, "fact_payments")
     return Star(fact=fact, **stored)
 
 

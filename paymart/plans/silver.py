@@ -17,6 +17,7 @@ from paymart.functions.ages import age_band
 from paymart.functions.labels import normalize_category, trim_spaces
 from paymart.functions.money import parse_count, parse_locale_amount
 from paymart.functions.periods import within
+from paymart.operators.partitioning import spread_small_input
 from paymart.operators.setops import stack_roles, union_extracts
 from paymart.sources.extracts import require_columns
 
@@ -58,7 +59,7 @@ def silver_table(extracts: Sequence[DataFrame], rules: Rules, scope: Scope = DEF
     stay, so quality checks can count them.  Rows are not deduplicated.
     """
     raw = union_extracts(*[require_columns(e).select(*SOURCE_COLUMNS) for e in extracts])
-    return clean_rows(scoped_rows(raw, scope), rules)
+    return clean_rows(spread_small_input(scoped_rows(raw, scope)), rules)
 
 
 def tagged_union(extracts: Mapping[str, DataFrame], columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:

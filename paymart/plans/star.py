@@ -2,10 +2,10 @@
 
 Keys are computed from attribute values with one shared expression per
 dimension, so the fact needs no lookup join to find its keys and a key
-never depends on build order or partitioning.  The cleaned rows are first
-reduced to one row per distinct attribute tuple (one partially aggregated
-shuffle); the dimensions and the fact are then derived from that much
-smaller aggregate instead of re-scanning the cleaned rows seven times.
+never depends on build order or partitioning.  All six dimensions come
+from one scan of the cleaned rows (their member tuples stacked and
+deduplicated together) and the fact from one more, grouped on its hashed
+keys.
 """
 
 from __future__ import annotations
@@ -87,9 +87,41 @@ def attribute_aggregate(silver: DataFrame) -> DataFrame:
     )
 
 
-def dim_period(attrs: DataFrame) -> DataFrame:
+def dimension_members(silver: DataFrame, payer_role: str = ROLE_PAYER, receiver_role: str = ROLE_RECEIVER) -> DataFrame:
+    """Distinct member tuples ``(dim, a, b)`` of all six dimensions, in one scan and one shuffle.
+
+    Each cleaned row contributes one tuple per dimension and role; the
+    distinct is partially aggregated per task, so only a few rows per member
+    ever cross the network however many rows share a hot value.
+    """
+
+    def member(dim: str, a, b=None):
+        return F.struct(
+            F.lit(dim).alias("dim"),
+            (F.lit(a) if isinstance(a, str) and a in (payer_role, receiver_role) else F.col(a)).cast("string").alias("a"),
+            (F.col(b) if b else F.lit(None)).cast("string").alias("b"),
+        )
+
+    members = [
+        member("dim_period", "period"),
+        member("dim_party", "payer_type", "payer_age_group"),
+        member("dim_party", "receiver_type", "receiver_age_group"),
+        member("dim_region", payer_role, "payer_region"),
+        member("dim_region", receiver_role, "receiver_region"),
+        member("dim_nature", "nature"),
+        member("dim_purpose", "purpose"),
+        member("dim_channel", "channel"),
+    ]
+    return silver.select(F.inline(F.array(*members))).distinct()
+
+
+def _of(members: DataFrame, dim: str) -> DataFrame:
+    return members.where(F.col("dim") == F.lit(dim))
+
+
+def dim_period(members: DataFrame) -> DataFrame:
     """One row per observed month with year, month and quarter; no gaps filled."""
-    periods = attrs.select("period").distinct()
+    periods = _of(members, "dim_period").select(F.col("a").alias("period"))
     return periods.select(
         period_key("period").alias("period_id"),
         "period",
@@ -99,29 +131,34 @@ def dim_period(attrs: DataFrame) -> DataFrame:
     )
 
 
-def dim_party(attrs: DataFrame) -> DataFrame:
+def dim_party(members: DataFrame) -> DataFrame:
     """Distinct (person type, age group) seen as payer or receiver; types stay raw."""
-    pairs = stack_roles(
-        attrs,
-        {
-            "payer": {"party_type": "payer_type", "age_group": "payer_age_group"},
-            "receiver": {"party_type": "receiver_type", "age_group": "receiver_age_group"},
-        },
-    ).select("party_type", "age_group").distinct()
+    pairs = _of(members, "dim_party").select(F.col("a").alias("party_type"), F.col("b").alias("age_group"))
     return pairs.select(party_key("party_type", "age_group").alias("party_id"), "party_type", "age_group")
 
 
-def dim_region(attrs: DataFrame, payer_role: str = ROLE_PAYER, receiver_role: str = ROLE_RECEIVER) -> DataFrame:
+def dim_region(members: DataFrame) -> DataFrame:
     """Distinct (role, region); the role is part of the row and of the key."""
-    pairs = stack_roles(
-        attrs, {payer_role: {"region": "payer_region"}, receiver_role: {"region": "receiver_region"}}
-    ).distinct()
+    pairs = _of(members, "dim_region").select(F.col("a").alias("role"), F.col("b").alias("region"))
     return pairs.select(region_key("role", "region").alias("region_id"), "role", "region")
 
 
-def dim_values(attrs: DataFrame, col: str) -> DataFrame:
+def dim_values(members: DataFrame, col: str) -> DataFrame:
     """Distinct values of one cleaned category column with their keys."""
-    return attrs.select(col).distinct().select(value_key(col).alias(f"{col}_id"), col)
+    values = _of(members, f"dim_{col}").select(F.col("a").alias(col))
+    return values.select(value_key(col).alias(f"{col}_id"), col)
+
+
+def build_dimensions(members: DataFrame) -> dict[str, DataFrame]:
+    """The six dimensions from their member tuples."""
+    return {
+        "dim_period": dim_period(members),
+        "dim_party": dim_party(members),
+        "dim_region": dim_region(members),
+        "dim_nature": dim_values(members, "nature"),
+        "dim_purpose": dim_values(members, "purpose"),
+        "dim_channel": dim_values(members, "channel"),
+    }
 
 
 def fact_keys(rows: DataFrame, payer_role: str = ROLE_PAYER, receiver_role: str = ROLE_RECEIVER) -> DataFrame:
@@ -152,9 +189,14 @@ def fact_rollup(keyed: DataFrame) -> DataFrame:
     )
 
 
-def fact_payments(attrs: DataFrame, payer_role: str = ROLE_PAYER, receiver_role: str = ROLE_RECEIVER) -> DataFrame:
-    """The additive fact at the grain of its eight keys."""
-    return fact_rollup(fact_keys(attrs, payer_role, receiver_role))
+def fact_payments(rows: DataFrame, payer_role: str = ROLE_PAYER, receiver_role: str = ROLE_RECEIVER) -> DataFrame:
+    """The additive fact at the grain of its eight keys.
+
+    Keys are hashed from the cleaned attributes in the same scan, so the
+    shuffle carries eight longs and two measures per pre-aggregated row,
+    and no dimension lookup is needed.
+    """
+    return fact_rollup(fact_keys(rows, payer_role, receiver_role))
 
 
 @dataclass
