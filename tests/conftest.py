@@ -36,7 +36,7 @@ def sf001() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), os.path.basename(data_root().rstrip("/")), "odd")
+    return os.path.join(data_root(), "odd")
 
 
 def duck_for(folder: str):
