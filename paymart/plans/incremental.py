@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,14 +37,13 @@ def apply_extract(
 ) -> None:
     """Replace the maintained months delivered by one extract, in the cleaned table and the fact."""
     cleaned = silver_plan.silver_table([extract], rules, scope).withColumn("source_extract", F.lit(name))
-    _write_months(cleaned, silver_path)
-    # The replaced months now hold exactly this extract's rows, so their fact rows come from it alone.
-    fact = star_plan.fact_payments(cleaned)
-    _write_months(fact.join(_period_ids(cleaned), on="period_id").select(*fact.columns, "period"), fact_path)
-
-
-def _period_ids(rows: DataFrame) -> DataFrame:
-    return rows.select("period").distinct().select(star_plan.period_key("period").alias("period_id"), "period")
+    cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _write_months(cleaned, silver_path)
+        # The replaced months now hold exactly this extract's rows, so their fact rows come from it alone.
+        _write_months(star_plan.fact_payments(cleaned, keep_period=True), fact_path)
+    finally:
+        cleaned.unpersist()
 
 
 def read_months(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -259,3 +259,52 @@ def finding(df: DataFrame, check: str, subject, metric, observed, passed) -> Dat
         lit_or(observed).cast("string").alias("observed"),
         passed.alias("passed") if not isinstance(passed, bool) else F.lit(passed).alias("passed"),
     )
+
+
+def cleaned_table_findings(silver: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Period validity, null counts and negative counts of the cleaned table from one scan.
+
+    One aggregate computes every count; its single row is unpivoted into
+    report rows, so the table is read once for all three checks.
+    """
+    p = F.col("period")
+    counts = {
+        "period_validity|out_of_scope": F.count_if((p < F.lit(scope.first)) | (p > F.lit(scope.last))),
+        "period_validity|bad_format": F.count_if(~is_six_digits(p)),
+        "period_validity|bad_month": F.count_if(~is_valid_month(p)),
+        "negative_count|amount": F.count_if(F.col("amount") < 0),
+        "negative_count|txn_count": F.count_if(F.col("txn_count") < 0),
+    }
+    counts.update({f"null_count|{c}": F.count_if(F.col(c).isNull()) for c in CRITICAL_COLUMNS})
+    return _findings_from_counts(silver, counts, "payments")
+
+
+def fact_findings(fact: DataFrame, keys: Sequence[str] = FACT_KEYS) -> DataFrame:
+    """Null and negative measures and null keys of the fact from one scan."""
+    counts = {
+        "fact_measures|null_amount": F.count_if(F.col("amount").isNull()),
+        "fact_measures|null_txn_count": F.count_if(F.col("txn_count").isNull()),
+        "fact_measures|negative_amount": F.count_if(F.col("amount") < 0),
+        "fact_measures|negative_txn_count": F.count_if(F.col("txn_count") < 0),
+    }
+    counts.update({f"null_keys|{k}": F.count_if(F.col(k).isNull()) for k in keys})
+    return _findings_from_counts(fact, counts, "fact_payments")
+
+
+def _findings_from_counts(df: DataFrame, counts: Mapping, table: str) -> DataFrame:
+    names = list(counts)
+    one = df.agg(*[expr.alias(f"c{i}") for i, expr in enumerate(counts.values())])
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(n.split("|")[0]).alias("check"),
+                F.lit(f"{table}.{n.split('|')[1]}").alias("subject"),
+                F.lit("rows").alias("metric"),
+                F.col(f"c{i}").alias("n"),
+            )
+            for i, n in enumerate(names)
+        ]
+    )
+    return one.select(F.inline(rows)).select(
+        "check", "subject", "metric", F.col("n").cast("string").alias("observed"), (F.col("n") == 0).alias("passed")
+    )

@@ -111,15 +111,10 @@ def quality_findings(result: RefreshResult, scope: Scope = DEFAULT_SCOPE) -> Dat
     star = result.star()
     dims = star.dims()
     counts = quality.dq_row_counts({**result.landed_tables(), SILVER_TABLE: silver, **dims, "fact_payments": star.fact})
-    validity = quality.dq_period_validity(silver, scope)
     coverage = quality.dq_period_coverage(star.dim_period)
     types = quality.dq_type_contract(spark, silver.schema)
-    nulls = quality.dq_null_counts(silver)
-    negatives = quality.dq_negative_counts(silver)
     domain_nulls = quality.dq_domain_nulls(star.dim_party)
     violations = quality.dq_domain_violations(star.dim_party)
-    measures = quality.dq_fact_measures(star.fact)
-    null_keys = quality.dq_null_keys(star.fact)
     orphans = quality.dq_orphan_keys(star.fact, dims)
     shares = quality.dq_share_sums(spark.table(result.concentration_view_name()))
     dup_keys = quality.dq_duplicate_keys(dims)
@@ -127,19 +122,12 @@ def quality_findings(result: RefreshResult, scope: Scope = DEFAULT_SCOPE) -> Dat
     f = quality.finding
     parts = [
         f(counts, "row_count", "table_name", F.lit("rows"), "row_count", F.col("row_count") > 0),
-        f(validity, "period_validity", F.lit(SILVER_TABLE), F.lit("out_of_scope"), "out_of_scope", F.col("out_of_scope") == 0),
-        f(validity, "period_validity", F.lit(SILVER_TABLE), F.lit("bad_month"), "bad_month", F.col("bad_month") == 0),
+        quality.cleaned_table_findings(silver, scope),
+        quality.fact_findings(star.fact),
         f(coverage, "period_coverage", F.lit("dim_period"), F.lit("distinct_months"), "distinct_months", F.col("distinct_months") > 0),
         f(types, "type_contract", "column_name", "expected", "actual", F.col("passed")),
-        f(nulls, "null_count", "column_name", F.lit("null_rows"), "null_rows", F.col("null_rows") == 0),
-        f(negatives, "negative_count", F.lit("amount"), F.lit("negative_rows"), "negative_amount", F.col("negative_amount") == 0),
-        f(negatives, "negative_count", F.lit("txn_count"), F.lit("negative_rows"), "negative_txn_count", F.col("negative_txn_count") == 0),
         f(domain_nulls, "domain_nulls", F.lit("dim_party.age_group"), F.lit("null_rows"), "null_age_groups", F.col("null_age_groups") == 0),
         f(violations, "domain_violation", F.lit("dim_party.age_group"), F.lit("value"), "age_group", F.lit(False)),
-        f(measures, "fact_measures", F.lit("fact_payments"), F.lit("null_or_negative"),
-          F.concat_ws(",", *[F.col(c).cast("string") for c in measures.columns]),
-          sum((F.col(c) for c in measures.columns), F.lit(0)) == 0),
-        f(null_keys, "null_keys", "key_column", F.lit("null_rows"), "null_rows", F.col("null_rows") == 0),
         f(orphans, "orphan_keys", "key_column", F.lit("orphan_values"), "orphan_values", F.col("orphan_values") == 0),
         f(shares.withColumn("_s", F.concat_ws("/", "period", "role")), "share_sums", "_s", F.lit("value_ok,transaction_ok"),
           F.concat_ws(",", F.col("sum_value_share").cast("string"), F.col("sum_transaction_share").cast("string")),

@@ -161,9 +161,13 @@ def build_dimensions(members: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def fact_keys(rows: DataFrame, payer_role: str = ROLE_PAYER, receiver_role: str = ROLE_RECEIVER) -> DataFrame:
-    """The eight foreign keys of each row, by hashing, plus both measures."""
+def fact_keys(
+    rows: DataFrame, payer_role: str = ROLE_PAYER, receiver_role: str = ROLE_RECEIVER, keep_period: bool = False
+) -> DataFrame:
+    """The eight foreign keys of each row, by hashing, plus both measures (and the period text if asked)."""
+    extra = ["period"] if keep_period else []
     return rows.select(
+        *extra,
         period_key("period").alias("period_id"),
         party_key("payer_type", "payer_age_group").alias("payer_party_id"),
         party_key("receiver_type", "receiver_age_group").alias("receiver_party_id"),
@@ -177,26 +181,31 @@ def fact_keys(rows: DataFrame, payer_role: str = ROLE_PAYER, receiver_role: str
     )
 
 
-def fact_rollup(keyed: DataFrame) -> DataFrame:
+def fact_rollup(keyed: DataFrame, extra_keys=()) -> DataFrame:
     """Sum both measures per key tuple; an amount beyond decimal(18,2) fails the job."""
     total = F.sum("amount")
     amount = F.when(
         F.abs(total) >= F.lit(_FACT_AMOUNT_LIMIT),
         F.raise_error(F.lit("fact amount exceeds decimal(18,2)")),
     ).otherwise(total.cast("decimal(18,2)"))
-    return keyed.groupBy(*FACT_KEYS).agg(
+    return keyed.groupBy(*FACT_KEYS, *extra_keys).agg(
         F.sum("txn_count").cast("bigint").alias("txn_count"), amount.cast("decimal(18,2)").alias("amount")
     )
 
 
-def fact_payments(rows: DataFrame, payer_role: str = ROLE_PAYER, receiver_role: str = ROLE_RECEIVER) -> DataFrame:
+def fact_payments(
+    rows: DataFrame, payer_role: str = ROLE_PAYER, receiver_role: str = ROLE_RECEIVER, keep_period: bool = False
+) -> DataFrame:
     """The additive fact at the grain of its eight keys.
 
     Keys are hashed from the cleaned attributes in the same scan, so the
     shuffle carries eight longs and two measures per pre-aggregated row,
-    and no dimension lookup is needed.
+    and no dimension lookup is needed.  ``keep_period`` carries the period
+    text along (it is determined by ``period_id``) for month-partitioned
+    storage.
     """
-    return fact_rollup(fact_keys(rows, payer_role, receiver_role))
+    extra = ("period",) if keep_period else ()
+    return fact_rollup(fact_keys(rows, payer_role, receiver_role, keep_period), extra)
 
 
 @dataclass
