@@ -519,3 +519,13 @@ def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def usage_segment_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """k-means clusters of payer region and age-group segments by usage mix."""
     return reports.usage_segment_clusters(_star(spark, data_dir))
+
+
+def age_group_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly payer age-group shares of transactions and value."""
+    return reports.age_group_share_by_month(_star(spark, data_dir))
+
+
+def regional_flow_matrix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly payer-to-receiver region totals."""
+    return reports.regional_flow_matrix_by_month(_star(spark, data_dir))

@@ -398,3 +398,23 @@ def usage_segment_clusters(star: Star, scope: Scope = DEFAULT_SCOPE, k: int = 4,
     assigned, _ = cluster_segments(rows, segment, ["nature", "purpose", "channel"], "txn_count", k, seed)
     totals = rows.groupBy(*segment).agg(F.sum("txn_count").cast("bigint").alias("total_transactions"))
     return assigned.drop("features").join(totals, on=segment, how="inner").orderBy("cluster", *segment)
+
+
+def age_group_share_by_month(star: Star, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Each payer age group's share of the month's transactions and value."""
+    sums = scoped_totals(star, ["payer_party"], ["period", "payer_age_group"], scope)
+    w = Window.partitionBy("period")
+    return sums.withColumns(
+        {
+            "transaction_share": share_of_total(F.col("total_transactions"), F.sum("total_transactions").over(w)),
+            "value_share": share_of_total(F.col("total_value_brl"), F.sum("total_value_brl").over(w)),
+        }
+    ).orderBy("period", "payer_age_group")
+
+
+def regional_flow_matrix_by_month(star: Star, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Both totals per month, payer region and receiver region, with the share of the month's value."""
+    keys = ["period", "payer_region", "receiver_region"]
+    sums = scoped_totals(star, ["payer_region", "receiver_region"], keys, scope)
+    month_value = F.sum("total_value_brl").over(Window.partitionBy("period"))
+    return sums.withColumn("value_share", share_of_total(F.col("total_value_brl"), month_value)).orderBy(*keys)
