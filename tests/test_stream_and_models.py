@@ -6,6 +6,7 @@ import math
 import tempfile
 
 import numpy as np
+import pytest
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -152,3 +153,16 @@ def test_segment_clusters_assign_nearest_center(spark, sf001):
     job = jobs.usage_segment_clusters(spark, sf001).collect()
     segments = rows.select("payer_region", "payer_age_group").distinct().count()
     assert len(job) == segments == len(pts)
+
+
+def test_streaming_landing_fails_on_missing_column(spark):
+    folder = tempfile.mkdtemp(prefix="arrivals-")
+    out = tempfile.mkdtemp(prefix="landed-")
+    cols = ["AnoMes", "PAG_PFPJ", "REC_PFPJ", "PAG_REGIAO", "REC_REGIAO", "PAG_IDADE", "REC_IDADE",
+            "FORMAINICIACAO", "NATUREZA", "FINALIDADE", "QUANTIDADE"]
+    # Made-up delivery that lacks the money column.
+    spark.createDataFrame([["202301"] + ["x"] * 10], ", ".join(f"{c} string" for c in cols)).coalesce(1).write.parquet(
+        f"{folder}/d"
+    )
+    with pytest.raises(Exception, match="VALOR"):
+        land_all(spark, f"{folder}/d", [("a", "*.parquet")], out, f"{out}/_ckpt")
