@@ -6,14 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Pivoting spreads one column per feature value; refuse a vocabulary that is not one.
 MAX_FEATURES = 5_000
 
 
-def mix_features(rows: DataFrame, segment: Sequence[str], attributes: Sequence[str], weight: str) -> DataFrame:
+def mix_features(rows: DataFrame, segment: Sequence[str], attributes: Sequence[str], weight: str) -> tuple[DataFrame, list[str]]:
     """Share of each segment's ``weight`` per value of each attribute, one column per value.
 
     Each attribute's shares sum to one within a segment.  Feature columns
@@ -26,8 +26,6 @@ def mix_features(rows: DataFrame, segment: Sequence[str], attributes: Sequence[s
         F.inline(F.array(*[F.struct(F.lit(a).alias("_attr"), F.col(a).cast("string").alias("_val")) for a in attributes])),
     )
     sums = stacked.groupBy(*segment, "_attr", "_val").agg(F.sum("_w").alias("_w"))
-    from pyspark.sql import Window
-
     total = F.sum("_w").over(Window.partitionBy(*segment, "_attr"))
     shares = sums.withColumn("_share", F.when(total > 0, F.col("_w") / total).otherwise(F.lit(0.0)))
     shares = shares.withColumn("_feature", F.concat_ws("=", "_attr", F.coalesce(F.col("_val"), F.lit("null"))))
