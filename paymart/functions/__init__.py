@@ -1,6 +1,6 @@
 """Column expressions built only from Spark built-ins, so they stay in codegen."""
 
-from paymart.functions.ages import age_band, age_band_rules
+from paymart.functions.ages import age_band, age_band_rule_sets, age_band_rules
 from paymart.functions.keys import null_default, surrogate_key
 from paymart.functions.labels import normalize_category, trim_spaces
 from paymart.functions.money import parse_count, parse_locale_amount
@@ -15,6 +15,7 @@ from paymart.functions.periods import (
 
 __all__ = [
     "age_band",
+    "age_band_rule_sets",
     "age_band_rules",
     "is_six_digits",
     "is_valid_month",

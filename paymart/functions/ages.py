@@ -30,24 +30,34 @@ def age_band(
     return expr
 
 
-def age_band_rules(rules_df: DataFrame, rule_set: str) -> list[tuple[str, str]]:
-    """Read one rule set of the age-band rule table, in ``rule_order``.
+def age_band_rule_sets(rules_df: DataFrame) -> dict[str, list[tuple[str, str]]]:
+    """Read every rule set of the age-band rule table, each in ``rule_order``.
 
     The table is small fixed configuration (a handful of rows per set);
     repeated rows are copies and are dropped.  Its size is checked before
-    it is brought to the driver.
+    it is brought to the driver, in a single read for all sets.
     """
     rows = (
-        rules_df.where(F.col("rule_set") == rule_set)
-        .select("rule_order", "pattern", "band")
+        rules_df.select("rule_set", "rule_order", "pattern", "band")
         .distinct()
-        .orderBy("rule_order")
+        .orderBy("rule_set", "rule_order")
         .limit(MAX_RULES + 1)
         .collect()
     )
     if len(rows) > MAX_RULES:
-        raise ValueError(f"age-band rule set {rule_set!r} has more than {MAX_RULES} rules")
-    orders = [r["rule_order"] for r in rows]
-    if len(set(orders)) != len(orders):
-        raise ValueError(f"age-band rule set {rule_set!r} has conflicting rules for one order")
-    return [(r["pattern"], r["band"]) for r in rows]
+        raise ValueError(f"the age-band rule table has more than {MAX_RULES} rules")
+    sets: dict[str, list] = {}
+    for r in rows:
+        sets.setdefault(r["rule_set"], []).append(r)
+    out = {}
+    for name, rules in sets.items():
+        orders = [r["rule_order"] for r in rules]
+        if len(set(orders)) != len(orders):
+            raise ValueError(f"age-band rule set {name!r} has conflicting rules for one order")
+        out[name] = [(r["pattern"], r["band"]) for r in rules]
+    return out
+
+
+def age_band_rules(rules_df: DataFrame, rule_set: str) -> list[tuple[str, str]]:
+    """Read one rule set of the age-band rule table, in ``rule_order``."""
+    return age_band_rule_sets(rules_df.where(F.col("rule_set") == rule_set)).get(rule_set, [])

@@ -17,10 +17,11 @@ def extract_overlap(first: DataFrame, second: DataFrame) -> DataFrame:
     """Months delivered in both extracts, with how many second-extract rows repeat the first.
 
     ``identical_rows`` counts rows of ``second`` equal in all twelve source
-    columns (null equal to null) to some row of ``first``.  Both sides are
-    reduced to distinct rows before the null-safe semi-join -- the second
-    with a count per distinct row -- so a row repeated millions of times
-    crosses the join as one row; repeated rows of ``second`` still each count.
+    columns (null equal to null) to some row of ``first``.  Both extracts are
+    first narrowed to the months they share (a broadcast semi-join on the
+    small month list), then reduced to distinct rows -- the second with a
+    count per distinct row -- so a row repeated millions of times crosses
+    the null-safe semi-join as one row; repeated rows still each count.
     """
     counts_a = first.where(F.col("AnoMes").isNotNull()).groupBy(F.col("AnoMes").alias("period")).agg(
         F.count(F.lit(1)).alias("rows_a")
@@ -28,16 +29,18 @@ def extract_overlap(first: DataFrame, second: DataFrame) -> DataFrame:
     counts_b = second.where(F.col("AnoMes").isNotNull()).groupBy(F.col("AnoMes").alias("period")).agg(
         F.count(F.lit(1)).alias("rows_b")
     )
-    a_rows = first.where(F.col("AnoMes").isNotNull()).select(*SOURCE_COLUMNS).distinct()
+    both = counts_a.join(counts_b, on="period", how="inner")
+    # Only months delivered twice can hold repeated rows: narrow both extracts to them first.
+    months = bounded_broadcast(both.select(F.col("period").alias("AnoMes")), max_rows=1_000_000)
+    a_rows = first.join(months, on="AnoMes", how="left_semi").select(*SOURCE_COLUMNS).distinct()
     b_rows = (
-        second.where(F.col("AnoMes").isNotNull())
+        second.join(months, on="AnoMes", how="left_semi")
         .groupBy(*SOURCE_COLUMNS)
         .agg(F.count(F.lit(1)).alias("_copies"))
     )
     cond = [b_rows[c].eqNullSafe(a_rows[c]) for c in SOURCE_COLUMNS]
     same = b_rows.join(a_rows, on=cond, how="left_semi")
     identical = same.groupBy(F.col("AnoMes").alias("period")).agg(F.sum("_copies").alias("identical_rows"))
-    both = counts_a.join(counts_b, on="period", how="inner")
     return both.join(identical, on="period", how="left").select(
         "period", "rows_a", "rows_b", F.coalesce(F.col("identical_rows"), F.lit(0)).cast("bigint").alias("identical_rows")
     )

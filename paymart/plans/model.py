@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from paymart.config import DEFAULT_SCOPE, RULES_AS_CODED, RULES_AS_DOCUMENTED, SOURCE_COLUMNS, Scope
-from paymart.functions.ages import age_band_rules
+from paymart.functions.ages import age_band_rule_sets
 from paymart.plans import silver as silver_plan
 from paymart.plans import star as star_plan
 from paymart.sources.extracts import read_extracts, read_manifest
@@ -56,13 +56,17 @@ class PaymentsModel:
     def rules(self) -> DataFrame:
         return self.table("age_band_rules")
 
+    @cached_property
+    def rule_sets(self) -> dict:
+        return age_band_rule_sets(self.rules)
+
     @cached_property
     def coded_rules(self):
-        return age_band_rules(self.rules, RULES_AS_CODED)
+        return self.rule_sets.get(RULES_AS_CODED, [])
 
     @cached_property
     def documented_rules(self):
-        return age_band_rules(self.rules, RULES_AS_DOCUMENTED)
+        return self.rule_sets.get(RULES_AS_DOCUMENTED, [])
 
     @cached_property
     def silver(self) -> DataFrame:
