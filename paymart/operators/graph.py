@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paymart.session import ensure_checkpoint_dir
+
 
 def normalized_edges(edges: DataFrame) -> DataFrame:
     """Edges (src, dst, weight) to transition probabilities; null or negative weights count 0."""
@@ -54,6 +56,7 @@ def _square(a: DataFrame) -> DataFrame:
 
 def stationary_share(edges: DataFrame, damping: float = 0.85, rounds: int = 8) -> DataFrame:
     """Stationary share ``s`` per ``node`` of the damped walk over ``edges`` (src, dst, weight)."""
+    ensure_checkpoint_dir(edges.sparkSession)
     a = normalized_edges(edges).select(
         F.col("src").alias("i"), F.col("dst").alias("j"), (F.col("p") * F.lit(damping)).alias("v")
     ).checkpoint()

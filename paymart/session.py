@@ -14,8 +14,8 @@ from pyspark.sql import SparkSession
 def local_session(cores: int = 8, shuffle_partitions: int | None = None, scratch: str | None = None) -> SparkSession:
     """A local session with adaptive execution on and the web UI off.
 
-    ``scratch`` (a fresh folder per run) holds the warehouse and the
-    checkpoint folder when the caller has not configured them.
+    ``scratch`` (a fresh folder per run) holds the warehouse, and the
+    checkpoint folder only when the environment names none.
     """
     scratch = scratch or tempfile.mkdtemp(prefix="paymart-")
     builder = (
@@ -30,7 +30,6 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, scratch
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
-        .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
@@ -38,10 +37,19 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, scratch
     return spark
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's ``spark.checkpoint.dir``; set ``fallback`` only when it is unset."""
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    target = configured or fallback
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(target)
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
+    """The folder ``DataFrame.checkpoint`` writes to.
+
+    The session's own setting wins: the context's checkpoint folder, else
+    ``spark.checkpoint.dir``.  Only when both are unset is ``fallback`` used,
+    or else a folder under the session's warehouse location, which is shared
+    storage on a cluster (never a machine-local temporary folder).
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    target = configured or fallback or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    sc.setCheckpointDir(target)
     return target
