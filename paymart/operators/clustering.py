@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
@@ -46,7 +47,9 @@ def cluster_segments(
 ) -> tuple[DataFrame, object]:
     """Assign every segment to one of ``k`` k-means clusters of similar mix; returns (assignments, model)."""
     wide, names = mix_features(rows, segment, attributes, weight)
-    assembled = VectorAssembler(inputCols=names, outputCol="features").transform(wide)
+    # One row per segment: small, and read by every k-means pass, so it is computed once.
+    assembled = VectorAssembler(inputCols=names, outputCol="features").transform(wide).select(*segment, "features")
+    assembled = assembled.persist(StorageLevel.MEMORY_AND_DISK)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(assembled)
     out = model.transform(assembled).select(*segment, F.col("cluster").cast("int").alias("cluster"), "features")
     return out, model
