@@ -25,6 +25,7 @@ class ExtractSpec:
 
     name: str
     table_name: str
+    file_name: str
     first_period: str
     last_period: str
     delimiter: str
@@ -85,6 +86,7 @@ def read_manifest(spark: SparkSession, data_dir: str) -> list[ExtractSpec]:
         ExtractSpec(
             r["extract_name"],
             r["table_name"],
+            r["file_name"],
             r["first_period"],
             r["last_period"],
             r["delimiter"],
@@ -94,11 +96,19 @@ def read_manifest(spark: SparkSession, data_dir: str) -> list[ExtractSpec]:
     ]
 
 
-def read_extracts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Every extract of the manifest, as text, keyed by extract name."""
+def read_extracts(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """Every extract of the manifest, as text, keyed by extract name.
+
+    With ``fmt="parquet"`` each extract is the table the manifest names
+    (``<table_name>.parquet``); with ``fmt="csv"`` it is the delivered file
+    (``file_name``) read with the manifest's delimiter.
+    """
     out: dict[str, DataFrame] = {}
     for spec in read_manifest(spark, data_dir):
-        df = read_extract(spark, os.path.join(data_dir, spec.table_name + ".parquet"))
+        if fmt == "csv":
+            df = read_extract(spark, os.path.join(data_dir, spec.file_name), fmt="csv", delimiter=spec.delimiter)
+        else:
+            df = read_extract(spark, os.path.join(data_dir, spec.table_name + "." + fmt), fmt=fmt)
         out[spec.name] = require_columns(df, what=f"extract {spec.name!r}")
     return out
 

@@ -103,3 +103,33 @@ def test_warehouse_publish_refuses_schema_change(spark):
     assert w.table("silver", "t").count() == 2
     assert w.publish(changed, "silver", "t").schema["id"].dataType.simpleString() == "double"
     assert spark.table("t_silver.t").count() == 1
+
+
+def test_cast_and_project_contracts(spark):
+    from paymart.operators.columns import cast_contract, project_contract
+
+    df = spark.createDataFrame([("202301", "12", "x"), ("202302", "abc", "y")], "AnoMes string, QUANTIDADE string, extra string")
+    typed = cast_contract(df, {"QUANTIDADE": "bigint"})
+    assert [r["QUANTIDADE"] for r in typed.orderBy("AnoMes").collect()] == [12, None]
+    out = project_contract(typed, {"period": "AnoMes", "txn_count": "QUANTIDADE"})
+    assert out.columns == ["period", "txn_count"]
+
+
+def test_manifest_driven_csv_extracts(spark, tmp_path):
+    from paymart.sources.extracts import read_extracts
+
+    folder = str(tmp_path)
+    cols = ["AnoMes", "PAG_PFPJ", "REC_PFPJ", "PAG_REGIAO", "REC_REGIAO", "PAG_IDADE", "REC_IDADE",
+            "FORMAINICIACAO", "NATUREZA", "FINALIDADE", "VALOR", "QUANTIDADE"]
+    # Made-up manifest and a semicolon-separated delivery.
+    manifest = spark.createDataFrame(
+        [("a", "payment_extract_a", "a.csv", "202301", "202312", ";", None)],
+        "extract_name string, table_name string, file_name string, first_period string, last_period string, delimiter string, landed_at timestamp",
+    )
+    manifest.write.parquet(f"{folder}/extract_manifest.parquet")
+    rows = [["202301", "PF", "PJ", "SUL", "NORTE", "até 19 anos", "Não se aplica", "CHAVE", "P2B", "COMPRA", "1.234,56", "3"]]
+    spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols)).coalesce(1).write.option("header", True).option(
+        "sep", ";"
+    ).csv(f"{folder}/a.csv")
+    got = read_extracts(spark, folder, fmt="csv")["a"].collect()
+    assert [list(r) for r in got] == rows
