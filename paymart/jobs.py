@@ -8,10 +8,20 @@ folder per Spark application (see :mod:`paymart.plans.model`).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from paymart.plans import reports
+from paymart.operators import profile as profiles
+from paymart.plans import audit, quality, reports
+from paymart.plans import refresh as refresh_plan
+from paymart.plans import silver as silver_plan
+from paymart.plans.incremental import incremental_refresh
 from paymart.plans.model import model_for
+from paymart.sources.warehouse import warehouse_for
+from paymart.streaming.landing import land_all
+from paymart.streaming.monthly_trend import run_monthly_trend
 
 
 def _star(spark: SparkSession, data_dir: str):
@@ -141,87 +151,65 @@ _REFRESHES: dict = {}
 
 
 def _warehouse(spark: SparkSession, data_dir: str):
-    from paymart.sources.warehouse import warehouse_for
-
     return warehouse_for(spark, data_dir)
 
 
 def _refresh(spark: SparkSession, data_dir: str, force: bool = False):
     """Run the full refresh of ``data_dir`` once per application (or again when forced)."""
-    import os
-
-    from paymart.plans.refresh import refresh
 
     key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
     if force or key not in _REFRESHES:
         m = model_for(spark, data_dir)
-        _REFRESHES[key] = refresh(_warehouse(spark, data_dir), m.extracts, m.manifest, m.coded_rules, m.scope)
+        _REFRESHES[key] = refresh_plan.refresh(_warehouse(spark, data_dir), m.extracts, m.manifest, m.coded_rules, m.scope)
     return _REFRESHES[key]
 
 
 def bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each raw extract unchanged as its own table; return the landed rows tagged by extract."""
-    from paymart.plans.refresh import RefreshResult, land_extracts, landed_rows
-
     m = model_for(spark, data_dir)
     w = _warehouse(spark, data_dir)
-    landed = land_extracts(w, m.extracts, m.manifest)
-    return landed_rows(RefreshResult(w, landed))
+    landed = refresh_plan.land_extracts(w, m.extracts, m.manifest)
+    return refresh_plan.landed_rows(refresh_plan.RefreshResult(w, landed))
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the extracts, clean them and publish the cleaned table; return it read back."""
-    from paymart.plans import silver as silver_plan
-    from paymart.plans.refresh import BRONZE, SILVER, SILVER_TABLE, land_extracts, publish_silver
-
     m = model_for(spark, data_dir)
     w = _warehouse(spark, data_dir)
-    landed = land_extracts(w, m.extracts, m.manifest)
-    cleaned = silver_plan.silver_table([w.table(BRONZE, t) for t in landed.values()], m.coded_rules, m.scope)
-    publish_silver(w, cleaned)
-    return w.table(SILVER, SILVER_TABLE)
+    landed = refresh_plan.land_extracts(w, m.extracts, m.manifest)
+    bronze = [w.table(refresh_plan.BRONZE, t) for t in landed.values()]
+    refresh_plan.publish_silver(w, silver_plan.silver_table(bronze, m.coded_rules, m.scope))
+    return w.table(refresh_plan.SILVER, refresh_plan.SILVER_TABLE)
 
 
 def age_band_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct trimmed raw age label with its band under both rule sets."""
-    from paymart.plans import silver as silver_plan
-
     m = model_for(spark, data_dir)
     return silver_plan.age_band_mapping(m.raw, m.coded_rules, m.documented_rules)
 
 
 def label_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each distinct raw category label is standardised, with row counts."""
-    from paymart.plans import silver as silver_plan
-
     return silver_plan.label_normalization(model_for(spark, data_dir).raw)
 
 
 def amount_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amount each distinct money text parses to."""
-    from paymart.plans import silver as silver_plan
-
     return silver_plan.amount_parsing(model_for(spark, data_dir).raw)
 
 
 def count_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count each distinct count text parses to."""
-    from paymart.plans import silver as silver_plan
-
     return silver_plan.count_parsing(model_for(spark, data_dir).raw)
 
 
 def category_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct cleaned region, nature and purpose values with row counts."""
-    from paymart.plans import silver as silver_plan
-
     return silver_plan.category_review(model_for(spark, data_dir).silver)
 
 
 def unparsed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine in-scope raw rows whose money or count text does not parse."""
-    from paymart.plans import silver as silver_plan
-
     m = model_for(spark, data_dir)
     w = _warehouse(spark, data_dir)
     return w.publish(silver_plan.unparsed_rows(m.tagged, m.scope), "quality", "unparsed_rows")
@@ -229,67 +217,50 @@ def unparsed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months delivered by both extracts and how many rows repeat exactly."""
-    from paymart.plans.audit import extract_overlap as overlap
-
     m = model_for(spark, data_dir)
     names = [s.name for s in m.manifest]
-    return overlap(m.extracts[names[0]], m.extracts[names[1]])
+    return audit.extract_overlap(m.extracts[names[0]], m.extracts[names[1]])
 
 
 def extract_period_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per extract and raw month, flagged against declared range and scope."""
-    from paymart.plans.audit import extract_period_audit as audit
-
     m = model_for(spark, data_dir)
-    return audit(m.tagged, m.manifest, m.scope)
+    return audit.extract_period_audit(m.tagged, m.manifest, m.scope)
 
 
 def scope_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the cleaned table may feed the star build."""
-    from paymart.plans import quality
-
     m = model_for(spark, data_dir)
     return quality.scope_guard(m.silver, m.scope)
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any ten cleaned rows."""
-    from paymart.operators.profile import preview_rows as preview
-
-    return preview(model_for(spark, data_dir).silver, 10)
+    return profiles.preview_rows(model_for(spark, data_dir).silver, 10)
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and ordered column names of the cleaned table."""
-    from paymart.operators.profile import table_shape as shape
-
-    return shape(model_for(spark, data_dir).silver)
+    return profiles.table_shape(model_for(spark, data_dir).silver)
 
 
 def raw_age_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to twenty distinct raw payer/receiver age-label pairs."""
-    from pyspark.sql import functions as F
-
-    from paymart.operators.profile import distinct_values
 
     raw = model_for(spark, data_dir).raw.select(
         F.col("PAG_IDADE").alias("payer_age_raw"), F.col("REC_IDADE").alias("receiver_age_raw")
     )
-    return distinct_values(raw, ["payer_age_raw", "receiver_age_raw"], 20)
+    return profiles.distinct_values(raw, ["payer_age_raw", "receiver_age_raw"], 20)
 
 
 def period_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last period and row count of the cleaned rows."""
-    from paymart.operators.profile import period_profile as profile
-
-    return profile(model_for(spark, data_dir).silver)
+    return profiles.period_profile(model_for(spark, data_dir).silver)
 
 
 def amount_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, unparsed amounts and amount range of the cleaned rows."""
-    from paymart.operators.profile import amount_profile as profile
-
-    return profile(model_for(spark, data_dir).silver)
+    return profiles.amount_profile(model_for(spark, data_dir).silver)
 
 
 # ---------------------------------------------------------------------------
@@ -346,9 +317,7 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored report of every quality check."""
-    from paymart.plans.refresh import QUALITY
-
-    return _refresh(spark, data_dir).warehouse.table(QUALITY, "report")
+    return _refresh(spark, data_dir).warehouse.table(refresh_plan.QUALITY, "report")
 
 
 # ---------------------------------------------------------------------------
@@ -358,103 +327,71 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the ten stored tables."""
-    from paymart.plans import quality
-    from paymart.plans.refresh import SILVER_TABLE
-
     r = _refresh(spark, data_dir)
     star = r.star()
-    return quality.dq_row_counts({**r.landed_tables(), SILVER_TABLE: r.silver(), **star.dims(), "fact_payments": star.fact})
+    tables = {**r.landed_tables(), refresh_plan.SILVER_TABLE: r.silver(), **star.dims(), "fact_payments": star.fact}
+    return quality.dq_row_counts(tables)
 
 
 def dq_period_validity(spark: SparkSession, data_dir: str) -> DataFrame:
-    from paymart.plans import quality
-
     m = model_for(spark, data_dir)
     return quality.dq_period_validity(m.silver, m.scope)
 
 
 def dq_period_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    from paymart.plans import quality
-
     return quality.dq_period_coverage(_star(spark, data_dir).dim_period)
 
 
 def dq_type_contract(spark: SparkSession, data_dir: str) -> DataFrame:
-    from paymart.plans import quality
-
     return quality.dq_type_contract(spark, _refresh(spark, data_dir).silver().schema)
 
 
 def dq_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from paymart.plans import quality
-
     return quality.dq_null_counts(model_for(spark, data_dir).silver)
 
 
 def dq_negative_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from paymart.plans import quality
-
     return quality.dq_negative_counts(model_for(spark, data_dir).silver)
 
 
 def dq_domain_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    from paymart.plans import quality
-
     return quality.dq_domain_nulls(_star(spark, data_dir).dim_party)
 
 
 def dq_domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    from paymart.plans import quality
-
     return quality.dq_domain_violations(_star(spark, data_dir).dim_party)
 
 
 def dq_domain_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    from paymart.plans import quality
-
     return quality.dq_domain_distribution(_star(spark, data_dir).dim_party)
 
 
 def dq_fact_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    from paymart.plans import quality
-
     return quality.dq_fact_measures(_refresh(spark, data_dir).star().fact)
 
 
 def dq_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    from paymart.plans import quality
-
     return quality.dq_null_keys(_refresh(spark, data_dir).star().fact)
 
 
 def dq_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    from paymart.plans import quality
-
     star = _refresh(spark, data_dir).star()
     return quality.dq_orphan_keys(star.fact, star.dims())
 
 
 def dq_share_sums(spark: SparkSession, data_dir: str) -> DataFrame:
-    from paymart.plans import quality
-
     return quality.dq_share_sums(regional_concentration(spark, data_dir))
 
 
 def dq_share_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    from paymart.plans import quality
-
     return quality.dq_share_violations(dq_share_sums(spark, data_dir))
 
 
 def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    from paymart.plans import quality
-
     return quality.dq_duplicate_keys(_refresh(spark, data_dir).star().dims())
 
 
 def dq_fact_grain(spark: SparkSession, data_dir: str) -> DataFrame:
-    from paymart.plans import quality
-
     return quality.dq_fact_grain(_refresh(spark, data_dir).star().fact)
 
 
@@ -465,8 +402,6 @@ def dq_fact_grain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land extract files as a resumable stream; return all landed rows tagged by extract."""
-    from paymart.streaming.landing import land_all
-
     m = model_for(spark, data_dir)
     w = _warehouse(spark, data_dir)
     specs = [(s.name, s.table_name + ".parquet") for s in m.manifest]
@@ -475,8 +410,6 @@ def streaming_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running monthly totals kept by a resumable streaming aggregation."""
-    from paymart.streaming.monthly_trend import run_monthly_trend
-
     m = model_for(spark, data_dir)
     w = _warehouse(spark, data_dir)
     globs = [s.table_name + ".parquet" for s in m.manifest]
@@ -487,8 +420,6 @@ def streaming_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply extracts in landing order, each replacing the months it delivers."""
-    from paymart.plans.incremental import incremental_refresh
-
     m = model_for(spark, data_dir)
     w = _warehouse(spark, data_dir)
     return incremental_refresh(

@@ -79,7 +79,9 @@ class PaymentsModel:
         level = StorageLevel.MEMORY_AND_DISK
         members = star_plan.dimension_members(self.silver).persist(level)
         dims = {name: df.persist(level) for name, df in star_plan.build_dimensions(members).items()}
-        return star_plan.Star(fact=star_plan.fact_payments(self.silver).persist(level), **dims)
+        star = star_plan.Star(fact=star_plan.fact_payments(self.silver).persist(level), **dims)
+        star.count_dimensions()
+        return star
 
 
 _MODELS: dict[tuple[str, str], PaymentsModel] = {}

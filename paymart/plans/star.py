@@ -230,6 +230,19 @@ class Star:
     def dims(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in DIMENSIONS}
 
+    def count_dimensions(self) -> dict:
+        """Count every dimension, capped at the broadcast bound, in a single job."""
+        cap = self.broadcast_rows + 1
+        parts = [
+            df.limit(cap).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("dim"), "n")
+            for name, df in self.dims().items()
+        ]
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        self.dim_rows.update({r["dim"]: r["n"] for r in union.collect()})
+        return self.dim_rows
+
     def dim(self, name: str) -> DataFrame:
         """A dimension ready for joining, broadcast only within its size bound."""
         df = getattr(self, name)
