@@ -40,13 +40,23 @@ class RefreshResult:
     landed: dict[str, str]
     silver_profile: dict = field(default_factory=dict)
     guard: dict = field(default_factory=dict)
+    _star: Star | None = field(default=None, repr=False)
 
     def silver(self) -> DataFrame:
         return self.warehouse.table(SILVER, SILVER_TABLE)
 
     def star(self) -> Star:
-        w = self.warehouse
-        return Star(fact=w.table(GOLD, "fact_payments"), **{d: w.table(GOLD, d) for d in star_plan.DIMENSIONS})
+        """The stored star; dimensions are counted once (one job) for the broadcast check.
+
+        Star tables are written only by the refresh that made this result, so
+        the frames stay valid until the next refresh replaces them.
+        """
+        if self._star is None:
+            w = self.warehouse
+            star = Star(fact=w.table(GOLD, "fact_payments"), **{d: w.table(GOLD, d) for d in star_plan.DIMENSIONS})
+            star.count_dimensions()
+            self._star = star
+        return self._star
 
     def landed_tables(self) -> dict[str, DataFrame]:
         return {table: self.warehouse.table(BRONZE, table) for table in self.landed.values()}

@@ -166,3 +166,32 @@ def test_streaming_landing_fails_on_missing_column(spark):
     )
     with pytest.raises(Exception, match="VALOR"):
         land_all(spark, f"{folder}/d", [("a", "*.parquet")], out, f"{out}/_ckpt")
+
+
+def test_streaming_totals_resume_without_double_counting(spark):
+    from decimal import Decimal
+
+    from paymart.streaming.monthly_trend import run_monthly_trend
+
+    folder = tempfile.mkdtemp(prefix="arrivals-")
+    out = tempfile.mkdtemp(prefix="totals-")
+    cols = ["AnoMes", "PAG_PFPJ", "REC_PFPJ", "PAG_REGIAO", "REC_REGIAO", "PAG_IDADE", "REC_IDADE",
+            "FORMAINICIACAO", "NATUREZA", "FINALIDADE", "VALOR", "QUANTIDADE"]
+    schema = ", ".join(f"{c} string" for c in cols)
+
+    def row(month, value, count):
+        return [month] + ["x"] * 9 + [value, count]
+
+    # Made-up deliveries: a repeated row, an out-of-scope month and an unparsable count.
+    spark.createDataFrame([row("202301", "1,50", "2"), row("202301", "1,50", "2"), row("202201", "9,00", "9")], schema).coalesce(
+        1
+    ).write.parquet(f"{folder}/d")
+    first = {r["period"]: (r["total_transactions"], r["total_value_brl"]) for r in run_monthly_trend(
+        spark, f"{folder}/d", ["*.parquet"], f"{out}/t", f"{out}/_ckpt").collect()}
+    assert first == {"202301": (4, Decimal("3.00"))}
+    spark.createDataFrame([row("202301", "2,00", "n/d"), row("202302", "1.000,00", "1")], schema).coalesce(1).write.mode(
+        "append"
+    ).parquet(f"{folder}/d")
+    second = {r["period"]: (r["total_transactions"], r["total_value_brl"]) for r in run_monthly_trend(
+        spark, f"{folder}/d", ["*.parquet"], f"{out}/t", f"{out}/_ckpt").collect()}
+    assert second == {"202301": (4, Decimal("5.00")), "202302": (1, Decimal("1000.00"))}
