@@ -151,18 +151,49 @@ def quality_findings(result: RefreshResult, scope: Scope = DEFAULT_SCOPE) -> Dat
     return out
 
 
+def months_in_several_extracts(landed: Mapping[str, DataFrame]) -> list[str]:
+    """Months delivered by more than one extract -- the usual cause of double-counted totals.
+
+    Reads only the month column of each landed table; the result has one
+    row per distinct month, so it is small.
+    """
+    months = [df.select(F.col("AnoMes").alias("period")).where(F.col("period").isNotNull()).distinct() for df in landed.values()]
+    union = months[0]
+    for m in months[1:]:
+        union = union.unionAll(m)
+    repeated = union.groupBy("period").count().where(F.col("count") > 1).orderBy("period")
+    return [r["period"] for r in repeated.limit(10_000).collect()]
+
+
+def declared_rows(df: DataFrame, spec: ExtractSpec) -> DataFrame:
+    """Rows of one extract whose month lies in the range its manifest entry declares."""
+    return df.where(F.col("AnoMes").between(F.lit(spec.first_period), F.lit(spec.last_period)))
+
+
 def refresh(
     warehouse: Warehouse,
     extracts: Mapping[str, DataFrame],
     specs: list[ExtractSpec],
     rules,
     scope: Scope = DEFAULT_SCOPE,
+    declared_months_only: bool = False,
 ) -> RefreshResult:
-    """Rebuild every layer from the raw extracts and store the quality report."""
+    """Rebuild every layer from the raw extracts and store the quality report.
+
+    Months delivered by several extracts are logged as a warning.  With
+    ``declared_months_only`` each extract contributes only the months its
+    manifest entry declares, which removes such double deliveries from the
+    cleaned table; by default every row is kept.
+    """
     landed = land_extracts(warehouse, extracts, specs)
     result = RefreshResult(warehouse, landed)
-    bronze = [warehouse.table(BRONZE, t) for t in landed.values()]
-    cleaned = silver_plan.silver_table(bronze, rules, scope)
+    by_name = {spec.name: warehouse.table(BRONZE, landed[spec.name]) for spec in specs}
+    overlap = months_in_several_extracts(by_name)
+    if overlap:
+        log.warning("months delivered by more than one extract: %s", ", ".join(overlap))
+    if declared_months_only:
+        by_name = {spec.name: declared_rows(by_name[spec.name], spec) for spec in specs}
+    cleaned = silver_plan.silver_table(list(by_name.values()), rules, scope)
     result.silver_profile = publish_silver(warehouse, cleaned)
     result.guard = quality.check_guard(result.silver_profile, scope)
     build_star(warehouse, result.silver())

@@ -65,3 +65,17 @@ def test_failed_guard_leaves_star_untouched(spark, small):
     for t, df in before.items():
         assert os.path.getmtime(w.path(*t)) == stamps[t]
         assert _same(df, w.table(*t))
+
+
+def test_overlap_warning_and_declared_months(spark, small):
+    landed = {name: df for name, df in small.extracts.items()}
+    repeated = R.months_in_several_extracts(landed)
+    assert repeated and all(isinstance(m, str) for m in repeated)
+    w = Warehouse(spark, tempfile.mkdtemp(prefix="declared-"), prefix="dc_")
+    R.refresh(w, small.extracts, small.manifest, small.coded_rules, small.scope, declared_months_only=True)
+    silver = w.table(R.SILVER, R.SILVER_TABLE)
+    expected = 0
+    for spec in small.manifest:
+        df = small.extracts[spec.name]
+        expected += R.declared_rows(df, spec).where("AnoMes BETWEEN '202301' AND '202412'").count()
+    assert silver.count() == expected
