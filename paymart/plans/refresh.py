@@ -53,7 +53,7 @@ class RefreshResult:
         """
         if self._star is None:
             w = self.warehouse
-            star = Star(fact=w.table(GOLD, "fact_payments"), **{d: w.table(GOLD, d) for d in star_plan.DIMENSIONS})
+            star = Star(fact=stored_fact(w), **{d: w.table(GOLD, d) for d in star_plan.DIMENSIONS})
             star.count_dimensions()
             self._star = star
         return self._star
@@ -103,10 +103,21 @@ def build_star(warehouse: Warehouse, silver: DataFrame) -> Star:
         stored = {name: warehouse.publish(df.coalesce(1), GOLD, name) for name, df in builders.items()}
     finally:
         members.unpersist()
-    fact = warehouse.publish(star_plan.fact_payments(silver), GOLD, "fact_payments")
+    warehouse.publish(star_plan.fact_payments(silver), GOLD, "fact_payments", partition_by=["period_id"])
+    fact = stored_fact(warehouse)
     return Star(fact=fact, **stored)
 
 
+def stored_fact(warehouse: Warehouse) -> DataFrame:
+    """The stored fact in table column order.
+
+    It is stored partitioned by ``period_id``, so month-filtered star joins
+    read only the months they keep (dynamic partition pruning through the
+    filtered month dimension).
+    """
+    return warehouse.table(GOLD, "fact_payments").select(*star_plan.FACT_COLUMNS)
+
+
 def define_concentration_view(result: RefreshResult) -> DataFrame:
     """Register the concentration view over the stored star; it is recomputed on every read."""
     view = star_plan.regional_concentration(result.star())

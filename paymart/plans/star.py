@@ -48,6 +48,9 @@ FACT_KEYS = (
     "channel_id",
 )
 
+# Columns of the fact, in table order.
+FACT_COLUMNS = FACT_KEYS + ("txn_count", "amount")
+
 # Dimension table name, key column and the fact foreign keys checked against it.
 DIMENSIONS = {
     "dim_period": ("period_id", ("period_id",)),

@@ -55,3 +55,16 @@ def test_concentration_reads_the_fact_once(spark, sf001):
 def test_top_k_avoids_a_full_sort(spark, sf001):
     plan = plan_of(jobs.usage_patterns(spark, sf001))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_stored_fact_is_pruned_by_month(spark, sf001):
+    import tempfile
+
+    from paymart.plans.refresh import build_star
+    from paymart.sources.warehouse import Warehouse
+
+    w = Warehouse(spark, tempfile.mkdtemp(prefix="prune-"), prefix="prune_")
+    stored = build_star(w, model_for(spark, sf001).silver)
+    assert stored.fact.columns[0] == "period_id"
+    plan = plan_of(reports.purpose_mix_by_age(stored))
+    assert "dynamicpruningexpression" in plan.lower()
