@@ -133,3 +133,13 @@ def test_manifest_driven_csv_extracts(spark, tmp_path):
     ).csv(f"{folder}/a.csv")
     got = read_extracts(spark, folder, fmt="csv")["a"].collect()
     assert [list(r) for r in got] == rows
+
+
+def test_command_line_lists_every_job_and_writes_output(spark, sf001, tmp_path):
+    from paymart.__main__ import available_jobs, main
+
+    names = set(available_jobs())
+    assert {"monthly_trend", "end_to_end_refresh", "streaming_landing", "dq_fact_grain"} <= names
+    out = str(tmp_path / "trend")
+    assert main(["monthly_trend", sf001, "--output", out]) == 0
+    assert spark.read.parquet(out).count() > 0
