@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 
 from paymart.config import DEFAULT_SCOPE, REPORT_ROLE_PAYER, REPORT_ROLE_RECEIVER, Scope
 from paymart.functions.periods import is_valid_month, month_index, within
+from paymart.operators.clustering import cluster_segments
+from paymart.operators.forecast import linear_trend_forecast
+from paymart.operators.graph import stationary_share
 from paymart.operators.ranking import top_k, top_k_with_other
 from paymart.operators.setops import stack_roles
+from paymart.operators.sketches import approx_distinct, approx_quantiles
 from paymart.operators.windows import share_of_total, top_n_per_group
 from paymart.plans.star import Star, regional_concentration, star_join
 
@@ -337,8 +341,6 @@ def volume_anomaly_alerts(star: Star, window_months: int = 6, threshold: float =
 
 def approx_ticket_quantiles(silver: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of the per-row average ticket, per nature."""
-    from paymart.operators.sketches import approx_quantiles
-
     rows = silver.where((F.col("txn_count") > 0) & F.col("amount").isNotNull())
     ticket = F.col("amount").cast("double") / F.col("txn_count").cast("double")
     return approx_quantiles(rows, ["nature"], ticket, [0.5, 0.9], ["p50", "p90"], accuracy).orderBy("nature")
@@ -346,8 +348,6 @@ def approx_ticket_quantiles(silver: DataFrame, accuracy: int = 10_000) -> DataFr
 
 def approx_pattern_count(star: Star, rsd: float = 0.01) -> DataFrame:
     """Fact rows and an estimate of distinct usage patterns per month (HyperLogLog++)."""
-    from paymart.operators.sketches import approx_distinct
-
     rows = star_join(star, [])
     ids = ["payer_party_id", "receiver_party_id", "payer_region_id", "receiver_region_id", "nature_id", "purpose_id", "channel_id"]
     return approx_distinct(rows, ["period"], ids, "approx_patterns", rsd).orderBy("period")
@@ -355,8 +355,6 @@ def approx_pattern_count(star: Star, rsd: float = 0.01) -> DataFrame:
 
 def region_flow_stationary_share(star: Star, scope: Scope = DEFAULT_SCOPE, damping: float = 0.85) -> DataFrame:
     """Long-run share of value reaching each region when money keeps following the observed flows."""
-    from paymart.operators.graph import stationary_share
-
     flows = regional_flows(star, scope)
     edges = flows.select(
         F.col("payer_region").alias("src"), F.col("receiver_region").alias("dst"), F.col("total_value_brl").alias("weight")
@@ -371,8 +369,6 @@ def volume_forecast(star: Star, scope: Scope = DEFAULT_SCOPE, horizon: int = 3)
     The history is each region's per-month totals over valid ``YYYYMM``
     months in scope; the forecast months follow the region's last month.
     """
-    from paymart.operators.forecast import linear_trend_forecast
-
     rows = star_join(star, ["payer_region"], _in_scope(scope) & is_valid_month(F.col("period")))
     monthly = rows.groupBy("payer_region", "period").agg(
         F.sum("txn_count").cast("double").alias("transactions"), F.sum("amount").cast("double").alias("value_brl")
@@ -391,8 +387,6 @@ def volume_forecast(star: Star, scope: Scope = DEFAULT_SCOPE, horizon: int = 3)
 
 def usage_segment_clusters(star: Star, scope: Scope = DEFAULT_SCOPE, k: int = 4, seed: int = 42) -> DataFrame:
     """Cluster (payer region, payer age group) segments by their nature, purpose and channel mix."""
-    from paymart.operators.clustering import cluster_segments
-
     rows = star_join(star, ["payer_region", "payer_party", "nature", "purpose", "channel"], _in_scope(scope))
     segment = ["payer_region", "payer_age_group"]
     assigned, _ = cluster_segments(rows, segment, ["nature", "purpose", "channel"], "txn_count", k, seed)
