@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from paymart.config import AGE_BANDS, DEFAULT_SCOPE, SHARE_TOLERANCE, Scope
 from paymart.functions.periods import is_six_digits, is_valid_month, within
-from paymart.operators.joins import bounded_broadcast
+from paymart.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from paymart.plans.star import DIMENSIONS, FACT_KEYS
 
 # The twelve columns of the cleaned table that must not be null.
@@ -172,7 +172,7 @@ def dq_null_keys(fact: DataFrame, keys: Sequence[str] = FACT_KEYS) -> DataFrame:
     return _unpivot_counts(one, keys, "key_column", "null_rows")
 
 
-def dq_orphan_keys(fact: DataFrame, dims: Mapping[str, DataFrame], broadcast_rows: int = 2_000_000) -> DataFrame:
+def dq_orphan_keys(fact: DataFrame, dims: Mapping[str, DataFrame], broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Distinct fact key values without a dimension row, per foreign key.
 
     All eight keys are stacked in one scan of the fact and deduplicated with
