@@ -68,3 +68,16 @@ def test_stored_fact_is_pruned_by_month(spark, sf001):
     assert stored.fact.columns[0] == "period_id"
     plan = plan_of(reports.purpose_mix_by_age(stored))
     assert "dynamicpruningexpression" in plan.lower()
+
+
+def test_dimension_beyond_bound_is_not_forced_to_broadcast(spark, sf001):
+    from dataclasses import replace
+
+    star = model_for(spark, sf001).star
+    small_bound = replace(star, broadcast_rows=1, dim_rows={})
+    hinted = star.dim("dim_nature")._jdf.queryExecution().logical().toString()
+    unhinted = small_bound.dim("dim_nature")._jdf.queryExecution().logical().toString()
+    assert "broadcast" in hinted.lower()
+    assert "broadcast" not in unhinted.lower()
+    # The report still runs, with whatever join Spark picks on its own size estimate.
+    assert reports.monthly_trend(small_bound).count() == reports.monthly_trend(star).count()
