@@ -23,7 +23,7 @@ from paymart.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from paymart.operators.setops import stack_roles
 from paymart.operators.windows import cumulative_share, dense_rank_desc, share_of_total
 
-# Attribute columns of the cleaned table that the star keeps.
+# Attribute columns of the cleaned table that the star's dimensions describe.
 ATTRIBUTE_COLUMNS = (
     "period",
     "payer_type",
@@ -83,13 +83,6 @@ def value_key(value: Column | str) -> Column:
     return surrogate_key(null_default(value))
 
 
-def attribute_aggregate(silver: DataFrame) -> DataFrame:
-    """Sum both measures per distinct attribute tuple of the cleaned rows."""
-    return silver.groupBy(*ATTRIBUTE_COLUMNS).agg(
-        F.sum("txn_count").alias("txn_count"), F.sum("amount").alias("amount")
-    )
-
-
 def dimension_members(silver: DataFrame, payer_role: str = ROLE_PAYER, receiver_role: str = ROLE_RECEIVER) -> DataFrame:
     """Distinct member tuples ``(dim, a, b)`` of all six dimensions, in one scan and one shuffle.
 
@@ -98,22 +91,20 @@ def dimension_members(silver: DataFrame, payer_role: str = ROLE_PAYER, receiver_
     ever cross the network however many rows share a hot value.
     """
 
-    def member(dim: str, a, b=None):
-        return F.struct(
-            F.lit(dim).alias("dim"),
-            (F.lit(a) if isinstance(a, str) and a in (payer_role, receiver_role) else F.col(a)).cast("string").alias("a"),
-            (F.col(b) if b else F.lit(None)).cast("string").alias("b"),
-        )
+    def member(dim: str, a: Column, b: Column | None = None):
+        second = b if b is not None else F.lit(None)
+        return F.struct(F.lit(dim).alias("dim"), a.cast("string").alias("a"), second.cast("string").alias("b"))
 
+    c = F.col
     members = [
-        member("dim_period", "period"),
-        member("dim_party", "payer_type", "payer_age_group"),
-        member("dim_party", "receiver_type", "receiver_age_group"),
-        member("dim_region", payer_role, "payer_region"),
-        member("dim_region", receiver_role, "receiver_region"),
-        member("dim_nature", "nature"),
-        member("dim_purpose", "purpose"),
-        member("dim_channel", "channel"),
+        member("dim_period", c("period")),
+        member("dim_party", c("payer_type"), c("payer_age_group")),
+        member("dim_party", c("receiver_type"), c("receiver_age_group")),
+        member("dim_region", F.lit(payer_role), c("payer_region")),
+        member("dim_region", F.lit(receiver_role), c("receiver_region")),
+        member("dim_nature", c("nature")),
+        member("dim_purpose", c("purpose")),
+        member("dim_channel", c("channel")),
     ]
     return silver.select(F.inline(F.array(*members))).distinct()
 
