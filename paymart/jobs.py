@@ -306,7 +306,7 @@ def fact_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def regional_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The concentration view over the stored star."""
     result = _refresh(spark, data_dir)
-    return spark.table(result.concentration_view_name())
+    return spark.table(result.concentration_view_name()).orderBy("period", "role", "region")
 
 
 def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
