@@ -26,8 +26,19 @@ TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in LANDED_COL
 MAX_FILES_PER_TRIGGER = 64
 
 
+# Self-describing formats, whose columns a stream can match by name.
+STREAM_FORMATS = ("parquet", "orc", "json")
+
+
 def extract_stream(spark: SparkSession, folder: str, file_glob: str, fmt: str = "parquet") -> DataFrame:
-    """Rows of the extract files matching ``file_glob`` in ``folder``, as they arrive, as text."""
+    """Rows of the extract files matching ``file_glob`` in ``folder``, as they arrive, as text.
+
+    Columns are matched by name, so deliveries may order them differently.
+    A CSV stream would map columns by position, so CSV deliveries are landed
+    with the batch reader instead.
+    """
+    if fmt not in STREAM_FORMATS:
+        raise ValueError(f"streaming landing reads {', '.join(STREAM_FORMATS)} files, not {fmt!r}")
     return (
         spark.readStream.format(fmt)
         .schema(TEXT_SCHEMA)
