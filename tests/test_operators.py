@@ -143,3 +143,13 @@ def test_command_line_lists_every_job_and_writes_output(spark, sf001, tmp_path):
     out = str(tmp_path / "trend")
     assert main(["monthly_trend", sf001, "--output", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_spread_only_touches_scans_with_few_partitions(spark):
+    from paymart.operators.partitioning import spread_small_input
+
+    few = spark.range(100).coalesce(1)
+    target = spark.sparkContext.defaultParallelism
+    assert spread_small_input(few).rdd.getNumPartitions() == target
+    many = spark.range(0, 100, 1, target * 2)
+    assert spread_small_input(many) is many
