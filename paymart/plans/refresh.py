@@ -10,6 +10,7 @@ table is written, so a failed guard leaves the earlier star untouched.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -65,16 +66,26 @@ class RefreshResult:
         return self.warehouse.prefix + CONCENTRATION_VIEW
 
 
+def publish_all(warehouse: Warehouse, layer: str, frames: Mapping[str, DataFrame], parallel: int = 4) -> dict[str, DataFrame]:
+    """Publish independent tables as concurrent Spark jobs; returns them read back.
+
+    Small writes mostly wait on job scheduling and file commits, so running
+    them side by side keeps the executors busy; any failure is raised after
+    the others finish.
+    """
+    warehouse.namespace(layer)
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(frames)))) as pool:
+        futures = {name: pool.submit(warehouse.publish, df, layer, name) for name, df in frames.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def land_extracts(
     warehouse: Warehouse, extracts: Mapping[str, DataFrame], specs: list[ExtractSpec]
 ) -> dict[str, str]:
     """Write each extract unchanged (every column as text) to its own table."""
-    tables = {}
-    for spec in specs:
-        df = require_columns(extracts[spec.name], what=f"extract {spec.name!r}")
-        warehouse.publish(df, BRONZE, spec.table_name)
-        tables[spec.name] = spec.table_name
-    return tables
+    frames = {spec.table_name: require_columns(extracts[spec.name], what=f"extract {spec.name!r}") for spec in specs}
+    publish_all(warehouse, BRONZE, frames)
+    return {spec.name: spec.table_name for spec in specs}
 
 
 def publish_silver(warehouse: Warehouse, silver: DataFrame) -> dict:
@@ -100,7 +111,7 @@ def build_star(warehouse: Warehouse, silver: DataFrame) -> Star:
     members = star_plan.dimension_members(silver).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         builders = star_plan.build_dimensions(members)
-        stored = {name: warehouse.publish(df.coalesce(1), GOLD, name) for name, df in builders.items()}
+        stored = publish_all(warehouse, GOLD, {name: df.coalesce(1) for name, df in builders.items()})
     finally:
         members.unpersist()
     warehouse.publish(star_plan.fact_payments(silver), GOLD, "fact_payments", partition_by=["period_id"])
