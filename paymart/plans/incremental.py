@@ -11,6 +11,7 @@ re-delivered month supersedes the earlier delivery instead of adding to it.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -39,9 +40,15 @@ def apply_extract(
     cleaned = silver_plan.silver_table([extract], rules, scope).withColumn("source_extract", F.lit(name))
     cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _write_months(cleaned, silver_path)
-        # The replaced months now hold exactly this extract's rows, so their fact rows come from it alone.
-        _write_months(star_plan.fact_payments(cleaned, keep_period=True), fact_path)
+        # The replaced months hold exactly this extract's rows, so their fact rows come from it alone;
+        # both writes read the same persisted rows and run side by side.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            writes = [
+                pool.submit(_write_months, cleaned, silver_path),
+                pool.submit(_write_months, star_plan.fact_payments(cleaned, keep_period=True), fact_path),
+            ]
+            for w in writes:
+                w.result()
     finally:
         cleaned.unpersist()
 
