@@ -10,6 +10,7 @@ table is written, so a failed guard leaves the earlier star untouched.
 from __future__ import annotations
 
 import logging
+from pathlib import Path
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -64,7 +65,7 @@ class RefreshResult:
         return {table: self.warehouse.table(BRONZE, table) for table in self.landed.values()}
 
     def concentration_view_name(self) -> str:
-        return self.warehouse.prefix + CONCENTRATION_VIEW
+        return f"`{self.warehouse.namespace(GOLD)}`.`{CONCENTRATION_VIEW}`"
 
 
 def publish_all(warehouse: Warehouse, layer: str, frames: Mapping[str, DataFrame], parallel: int = 4) -> dict[str, DataFrame]:
@@ -130,11 +131,21 @@ def stored_fact(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(GOLD, "fact_payments").select(*star_plan.FACT_COLUMNS)
 
 
+# Spark SQL of the stored concentration view; it mirrors star.regional_concentration.
+CONCENTRATION_VIEW_SQL = (Path(__file__).with_name("concentration_view.sql")).read_text(encoding="utf-8")
+
+
 def define_concentration_view(result: RefreshResult) -> DataFrame:
-    """Register the concentration view over the stored star; it is recomputed on every read."""
-    view = star_plan.regional_concentration(result.star())
-    view.createOrReplaceTempView(result.concentration_view_name())
-    return view
+    """Create or replace the concentration view in the star's catalog namespace.
+
+    The view stores SQL text over the stored fact and dimensions, so every
+    read re-resolves the tables and recomputes it from their current files.
+    """
+    gold = f"`{result.warehouse.namespace(GOLD)}`"
+    body = "\n".join(line for line in CONCENTRATION_VIEW_SQL.splitlines() if not line.startswith("--"))
+    spark = result.warehouse.spark
+    spark.sql(f"CREATE OR REPLACE VIEW {result.concentration_view_name()} AS {body.format(gold=gold)}")
+    return spark.table(result.concentration_view_name())
 
 
 def quality_findings(result: RefreshResult, scope: Scope = DEFAULT_SCOPE) -> DataFrame:

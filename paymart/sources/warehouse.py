@@ -76,6 +76,9 @@ class Warehouse:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {qualified} USING {self.fmt} LOCATION '{target}'"
         )
+        if partition_by:
+            # The catalog tracks the partitions of a partitioned table: register the written ones.
+            self.spark.sql(f"MSCK REPAIR TABLE {qualified} SYNC PARTITIONS")
         self.spark.sql(f"REFRESH TABLE {qualified}")
         return self.table(layer, name)
 

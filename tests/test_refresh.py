@@ -79,3 +79,18 @@ def test_overlap_warning_and_declared_months(spark, small):
         df = small.extracts[spec.name]
         expected += R.declared_rows(df, spec).where("AnoMes BETWEEN '202301' AND '202412'").count()
     assert silver.count() == expected
+
+
+def test_concentration_view_follows_the_stored_fact(spark, small):
+    from pyspark.sql import functions as F
+
+    w = Warehouse(spark, tempfile.mkdtemp(prefix="view-"), prefix="vw_")
+    result = _run(w, small)
+    view = result.concentration_view_name()
+    before = spark.table(view).where("role = 'Pagador'").agg(F.sum("txn_count")).first()[0]
+    fact = w.table(R.GOLD, "fact_payments")
+    kept = fact.where(F.col("txn_count") > 10).select(*fact.columns).cache()
+    expected = kept.agg(F.sum("txn_count")).first()[0]
+    w.publish(kept, R.GOLD, "fact_payments", partition_by=["period_id"])
+    after = spark.table(view).where("role = 'Pagador'").agg(F.sum("txn_count")).first()[0]
+    assert after == expected and after < before
