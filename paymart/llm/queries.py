@@ -12,6 +12,7 @@ from paymart.llm.mixing import mix_sources
 from paymart.llm.near_duplicates import near_duplicates
 from paymart.llm.nearest import nearest_neighbours
 from paymart.llm.packing import pack, token_pieces
+from paymart.llm.repeated_passages import without_repeats
 from paymart.llm.secrets import BASE_RULES, count_kind, describe, findings
 from paymart.llm.sharding import shard_by_bytes
 from paymart.llm.top_scores import top_inner_products
@@ -81,3 +82,9 @@ def byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in eight shards of nearly equal bytes."""
     sharded = shard_by_bytes(_table(spark, data_dir, "documents"), 8)
     return sharded.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 20 words that stand earlier."""
+    left = without_repeats(_table(spark, data_dir, "documents"), length=20)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -95,10 +95,11 @@ def split_words(texts: pa.Array, separators: np.ndarray = BLANKS, lower: bool =
     return Words(np.searchsorted(start, offsets), start, end, span_hashes(data, start, end), data)
 
 
-def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, values: np.ndarray = _BYTE_VALUE) -> np.ndarray:
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, values: np.ndarray | None = _BYTE_VALUE) -> np.ndarray:
     """A polynomial hash of every span, by differences of one running sum per block.
 
-    Spans ascend and do not overlap; ``values`` gives each symbol of ``data`` its 64-bit value.
+    Starts and ends ascend; ``values`` gives each symbol of ``data`` its
+    64-bit value, unless the data are such values.
     """
     out = np.empty(len(start), np.uint64)
     at = 0
@@ -106,8 +107,8 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, values: np
         low = start[at]
         stop = max(at + 1, int(np.searchsorted(end, low + _BLOCK, "right")))
         power, inverse = _power_tables(int(end[stop - 1] - low))
-        value = values[data[low : end[stop - 1]]]
-        value *= power[: len(value)]
+        value = data[low : end[stop - 1]]
+        value = (value if values is None else values[value]) * power[: len(value)]
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(value)])
         s, e = start[at:stop] - low, end[at:stop] - low
         out[at:stop] = (total[e] - total[s]) * inverse[s] + (e - s).astype(np.uint64)
