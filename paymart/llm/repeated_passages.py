@@ -26,8 +26,8 @@ from paymart.llm.words import Words, sequence_hashes, span_hashes, split_words,
 ANCHOR = 4
 #: Stretches that one task indexes.
 SHARD = 16_384
-#: Bits of the filter that tells repeated anchors (8 MB); the fuller it is, the more stretches go on for nothing.
-FILTER_BITS = 1 << 26
+#: Bits of the filter that tells repeated anchors (4 MB); the fuller it is, the more stretches go on for nothing.
+FILTER_BITS = 1 << 25
 
 _STRETCHES = "anchor long, digest long, doc_id long, start long, windows long"
 
@@ -66,7 +66,10 @@ def _anchors(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
 
 
 def _found(length: int, repeated: object, with_words: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The stretches whose anchor passes the filter, if asked for with 32 bits of each word's hash."""
+    """The stretches whose anchor passes the filter.
+
+    With words, which are 32 bits of each word's hash, equal stretches of neighbouring rows come once.
+    """
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = repeated.value
@@ -80,6 +83,9 @@ def _found(length: int, repeated: object, with_words: bool) -> Callable[[Iterato
                 end = start + windows + length - 1
                 row = np.searchsorted(words.first, start, "right") - 1
                 digest = span_hashes(words.hash, start, end, None)
+                if with_words:  # one of equal stretches will do
+                    first = np.unique(digest, return_index=True)[1]
+                    start, end, windows, anchor, row, digest = (x[first] for x in (start, end, windows, anchor, row, digest))
                 columns = [pa.array(anchor.view(np.int64)), pa.array(digest.view(np.int64)), part.column("doc_id").take(pa.array(row)), pa.array(start - words.first[row]), pa.array(windows)]
                 names = ["anchor", "digest", "doc_id", "start", "windows"]
                 if with_words:
@@ -179,17 +185,21 @@ def without_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
 
     same = ["anchor", "digest"]
     stretches = known.mapInArrow(_found(length, passing, False), _STRETCHES)
-    distinct = cut(
-        known.mapInArrow(_found(length, passing, True), _STRETCHES + ", words binary")
-        .groupBy(*same)
-        .agg(F.min(F.struct("doc_id", "start")).alias("place"), F.first("windows").alias("windows"), F.first("words").alias("words"), F.count("*").alias("times"))
-        .select(*same, "place.*", "windows", "words", "times")
-    )
+    distinct = cut(stretches.groupBy(*same).agg(F.min(F.struct("doc_id", "start")).alias("place"), F.count("*").alias("times")))
     # Later copies of a whole stretch are repeats; of its first place the index tells.
-    first = distinct.where("times > 1").select(*same, F.col("doc_id").alias("first_doc"), F.col("start").alias("first_start"))
+    first = distinct.where("times > 1").select(*same, F.col("place.doc_id").alias("first_doc"), F.col("place.start").alias("first_start"))
     copies = stretches.join(first, same).where("doc_id > first_doc or start > first_start").select("doc_id", "start", "windows")
     shard = F.pmod("anchor", F.lit(max(1, -(-distinct.count() // SHARD))))
-    indexed = distinct.select(shard.alias("shard"), "doc_id", "start", "windows", "words").groupBy("shard").applyInPandas(_indexed(length), "doc_id long, start long, windows long")
+    indexed = (
+        known.mapInArrow(_found(length, passing, True), _STRETCHES + ", words binary")
+        .withColumn("shard", shard)
+        .repartition("shard")
+        .groupBy("shard", *same)
+        .agg(F.min(F.struct("doc_id", "start")).alias("place"), F.first("windows").alias("windows"), F.first("words").alias("words"))
+        .select("shard", "place.*", "windows", "words")
+        .groupBy("shard")
+        .applyInPandas(_indexed(length), "doc_id long, start long, windows long")
+    )
     places = copies.union(indexed).distinct().groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("repeats"))
     return rows.join(places, "doc_id", "left").mapInArrow(_kept(length), "doc_id long, n_words long, n_removed long, kept binary")
 
