@@ -1,8 +1,8 @@
 """Near-duplicate groups of documents by bottom-k sketches.
 
 One hash function orders the word shingles of every document.  The smallest
-hashes are its sketch; the very smallest also go into inverted lists, so two
-similar documents meet in some list.  Inside a list the sketches of both
+hashes are its sketch; pairs of neighbours among the very smallest also go
+into inverted lists, so two similar documents meet in some list.  Inside a list the sketches of both
 sides estimate their similarity, and every link that is kept is confirmed on
 the full shingle sets.
 """
@@ -21,8 +21,9 @@ from paymart.llm.words import mix, sequence_hashes, split_words, text_slices
 
 #: Retained values per document.  A set of at most this size is compared exactly.
 SKETCH = 256
-#: Retained values that open an inverted list.  A pair of similarity s is missed with a chance below (1 - s) ** LISTED.
-LISTED = 8
+#: Smallest retained values; each two neighbours among them open an inverted list.  Two documents share no list only
+#: if no two neighbours agree, which has a chance of about 1e-7 at a similarity of 0.8 and less above.
+LISTED = 24
 #: Longer inverted lists are dealt out in pairs of blocks of about this many documents.
 BLOCK = 512
 #: Columns onto which sketches are folded to screen a whole list by one matrix product.
@@ -48,26 +49,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sets = cut(rows.mapInArrow(lambda batches: _sketches(batches, shingle_words), _SETS))
-    classes = cut(
-        sets.where("doc_id is not null and n_shingles > 0")
-        .groupBy("digest")
-        .agg(
-            F.min("doc_id").alias("member"),
-            F.max("doc_id").alias("last"),
-            F.first("n_shingles").alias("n"),
-            F.first("listed").alias("listed"),
-            F.first("sketch").alias("sketch"),
-        )
-    )
-    candidates = cut(_candidates(classes, percent).distinct())
-    confirmed = _confirmed(rows, candidates, shingle_words, percent)
-    # Documents with equal sets hang under the first of them.
+    linked = sets.where("doc_id is not null and n_shingles > 0")
+    # Documents with equal sets hang under the first of them, which stands for all in what follows.
+    classes = cut(linked.groupBy("digest").agg(F.min("doc_id").alias("member"), F.max("doc_id").alias("last")))
     copies = (
-        sets.where("doc_id is not null and n_shingles > 0")
-        .join(classes.where("last > member").select("digest", "member"), "digest")
+        linked.select("digest", "doc_id")
+        .join(classes.where("last > member"), "digest")
         .where("doc_id > member")
         .select(F.col("member").alias("a"), F.col("doc_id").alias("b"))
     )
+    firsts = linked.join(classes.select(F.col("member").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    candidates = cut(_candidates(firsts, percent).distinct())
+    confirmed = _confirmed(rows, candidates, shingle_words, percent)
     groups = connected_components(confirmed.union(copies))
     found = sets.select("doc_id", "n_shingles").join(groups, sets["doc_id"] == groups["node"], "left")
     component = F.coalesce("component", "doc_id")
@@ -98,7 +91,8 @@ def _sketches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
                 n.append(len(values))
                 both = np.array([mix(values).sum(), mix(values ^ np.uint64(0x5DEECE66D)).sum()], np.uint64)
                 digest.append(both.tobytes())
-                listed.append(values[:LISTED].view(np.int64))
+                low = values[:LISTED]
+                listed.append((mix(low[:-1] * np.uint64(3) + low[1:]) if len(low) > 1 else low).view(np.int64))
                 sketch.append((values[:SKETCH] >> np.uint64(32)).astype(np.uint32).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(n, pa.int64()), pa.array(digest, pa.binary()), pa.array(listed, pa.list_(pa.int64())), pa.array(sketch, pa.binary())],
@@ -113,10 +107,13 @@ def _full_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], names=["doc_id", "shingles"])
 
 
-def _candidates(classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of classes that meet in an inverted list and look similar by their sketches."""
-    postings = classes.select("member", F.explode("listed").alias("value"))
-    lengths = postings.groupBy("value").count().where("count > 1")
+def _candidates(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of documents that meet in an inverted list and look similar by their sketches."""
+    postings = sets.select(F.col("doc_id").alias("member"), F.explode("listed").alias("value"))
+    # Close copies meet in many lists; of lists with the same members one is enough.
+    members = [F.bit_xor(F.xxhash64("member", F.lit(i))).alias(f"members{i}") for i in (0, 1)]
+    lengths = postings.groupBy("value").agg(F.count("*").alias("count"), *members).where("count > 1")
+    lengths = lengths.groupBy("count", "members0", "members1").agg(F.min("value").alias("value")).select("value", "count")
     blocks = F.ceil(F.col("count") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("member"), F.col("blocks")).cast("int")
     dealt = (
@@ -126,7 +123,7 @@ def _candidates(classes: DataFrame, percent: int) -> DataFrame:
         .select("value", "member", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
         .select("value", "member", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     )
-    lists = dealt.join(classes.select("member", "n", "sketch"), "member")
+    lists = dealt.join(sets.select(F.col("doc_id").alias("member"), F.col("n_shingles").alias("n"), "sketch"), "member")
     keys = ["value", "low", "high"]
     return (
         lists.repartition(*keys)
@@ -224,7 +221,22 @@ def similar_pairs(n: np.ndarray, sketches: list[bytes], percent: int) -> list[tu
                 group[group == group[y]] = group[x]
                 sure.append((x, y))
         unsure += [(x, y) for y in others[~similar & (shared >= (limit - slack) * union)].tolist()]
-    return sure + [(x, y) for x, y in unsure if group[x] != group[y]]
+    unsure = [(x, y) for x, y in unsure if group[x] != group[y]]
+    return sure + (_first_met(values, unsure) if unsure else [])
+
+
+def _first_met(values: np.ndarray, pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Of pairs with full sketches, those whose first common list is this one; other lists return the rest."""
+    neighbours = (values[:, : LISTED - 1].astype(np.uint64) << np.uint64(32)) | values[:, 1:LISTED]
+    everywhere = (neighbours[:, :, None] == neighbours[0]).any(1).all(0)
+    this = neighbours[0][everywhere].min()
+    out = []
+    for i in range(0, len(pairs), 4096):
+        x, y = np.array(pairs[i : i + 4096]).T
+        common = (neighbours[x][:, :, None] == neighbours[y][:, None, :]).any(2)
+        first = neighbours[x, common.argmax(1)]
+        out += list(zip(x[first == this].tolist(), y[first == this].tolist(), strict=True))
+    return out
 
 
 def _confirmed(rows: DataFrame, candidates: DataFrame, size: int, percent: int) -> DataFrame:
