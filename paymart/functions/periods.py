@@ -32,12 +32,12 @@ def period_quarter(col: Column | str) -> Column:
 
 def is_six_digits(col: Column | str) -> Column:
     """True when the period is exactly six ASCII digits."""
-    return F.coalesce(_c(col).rlike(r"^[0-9]{6}$"), F.lit(False))
+    return F.coalesce(_c(col).rlike(r"^[0-9]{6}\z"), F.lit(False))
 
 
 def is_valid_month(col: Column | str) -> Column:
     """True when the period is a real ``YYYYMM`` month (month 01-12)."""
-    return F.coalesce(_c(col).rlike(r"^[0-9]{4}(0[1-9]|1[0-2])$"), F.lit(False))
+    return F.coalesce(_c(col).rlike(r"^[0-9]{4}(0[1-9]|1[0-2])\z"), F.lit(False))
 
 
 def month_index(col: Column | str) -> Column:

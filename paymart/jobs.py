@@ -9,6 +9,7 @@ folder per Spark application (see :mod:`paymart.plans.model`).
 from __future__ import annotations
 
 import os
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from paymart.streaming.monthly_trend import run_monthly_trend
 
 
 def _star(spark: SparkSession, data_dir: str):
-    return model_for(spark, data_dir).star
+    return _refresh(spark, data_dir).star()
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,6 +149,8 @@ def volume_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 _REFRESHES: dict = {}
+_REFRESHING = threading.RLock()
+_STREAMING = threading.Lock()
 
 
 def _warehouse(spark: SparkSession, data_dir: str):
@@ -155,13 +158,21 @@ def _warehouse(spark: SparkSession, data_dir: str):
 
 
 def _refresh(spark: SparkSession, data_dir: str, force: bool = False):
-    """Run the full refresh of ``data_dir`` once per application (or again when forced)."""
+    """The stored layers of ``data_dir``, built when they are missing, out of date or ``force`` asks for it.
 
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
-    if force or key not in _REFRESHES:
-        m = model_for(spark, data_dir)
-        _REFRESHES[key] = refresh_plan.refresh(_warehouse(spark, data_dir), m.extracts, m.manifest, m.coded_rules, m.scope)
-    return _REFRESHES[key]
+    They lie in a folder named for the state of the input files, so layers
+    that an earlier application stored are used as long as the input stays.
+    """
+    m = model_for(spark, data_dir)
+    with _REFRESHING:
+        version = refresh_plan.input_version(spark, data_dir, [*(s.table_name for s in m.manifest), "extract_manifest", "age_band_rules"])
+        key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), version)
+        if force or key not in _REFRESHES:
+            w = _warehouse(spark, data_dir)
+            w.root = f"{w.root}/{version}"
+            stored = None if force else refresh_plan.stored_refresh(w, m.manifest)
+            _REFRESHES[key] = stored or refresh_plan.refresh(w, m.extracts, m.manifest, m.coded_rules, m.scope)
+        return _REFRESHES[key]
 
 
 def bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -405,7 +416,8 @@ def streaming_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     m = model_for(spark, data_dir)
     w = _warehouse(spark, data_dir)
     specs = [(s.name, s.table_name + ".parquet") for s in m.manifest]
-    return land_all(spark, data_dir, specs, f"{w.root}/bronze_stream", f"{w.root}/_streams/landing")
+    with _STREAMING:
+        return land_all(spark, data_dir, specs, f"{w.root}/bronze_stream", f"{w.root}/_streams/landing")
 
 
 def streaming_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -413,18 +425,18 @@ def streaming_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     m = model_for(spark, data_dir)
     w = _warehouse(spark, data_dir)
     globs = [s.table_name + ".parquet" for s in m.manifest]
-    return run_monthly_trend(
-        spark, data_dir, globs, f"{w.root}/gold_stream/monthly_trend", f"{w.root}/_streams/monthly_trend", m.scope
-    )
+    with _STREAMING:
+        return run_monthly_trend(
+            spark, data_dir, globs, f"{w.root}/gold_stream/monthly_trend", f"{w.root}/_streams/monthly_trend", m.scope
+        )
 
 
 def incremental_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply extracts in landing order, each replacing the months it delivers."""
     m = model_for(spark, data_dir)
     w = _warehouse(spark, data_dir)
-    return incremental_refresh(
-        m.extracts, m.manifest, m.coded_rules, f"{w.root}/incremental/payments", f"{w.root}/incremental/fact_payments", m.scope
-    )
+    folder = w.new_folder("incremental")
+    return incremental_refresh(m.extracts, m.manifest, m.coded_rules, f"{folder}/payments", f"{folder}/fact_payments", m.scope)
 
 
 def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -15,7 +15,7 @@ def linear_trend_forecast(
     measures: Sequence[str],
     horizon: int = 3,
 ) -> DataFrame:
-    """Least-squares line per series and measure, extended ``horizon`` steps past each series' end.
+    """Least-squares line per series and measure, extended ``horizon`` steps past the end of the whole history.
 
     ``series`` holds one row per (``by``, ``t``) with numeric measures.
     Slopes and intercepts come from the ``regr_slope``/``regr_intercept``
@@ -33,7 +33,8 @@ def linear_trend_forecast(
             F.regr_intercept(y, x).alias(f"_a_{m}"),
             F.avg(y).alias(f"_mean_{m}"),
         ]
-    fits = series.groupBy(*by).agg(*aggs)
+    everything = Window.partitionBy()
+    fits = series.groupBy(*by).agg(*aggs).withColumn("_last", F.max("_last").over(everything))
     steps = fits.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
     future = (F.col("_last") + F.col("step")).alias(t)
     cols = [*by, "step", future, "fitted_points"]

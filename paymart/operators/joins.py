@@ -1,4 +1,4 @@
-"""Joins of a fact to its dimensions, with size-checked broadcasts."""
+"""Joins of a fact to its dimensions."""
 
 from __future__ import annotations
 
@@ -7,22 +7,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension broadcast to every task; bigger ones fall back to a shuffle join.
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    ``rows`` may be passed when the count is already known; otherwise a
-    count that stops after ``max_rows + 1`` rows decides.  Beyond the bound
-    the frame is returned unchanged, so Spark (and adaptive execution) picks
-    a shuffle join instead of shipping an unbounded table to every task.
-    """
-    n = rows if rows is not None else df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def role_join(
     fact: DataFrame,
     dim: DataFrame,

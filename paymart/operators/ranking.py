@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paymart.operators.joins import bounded_broadcast
 
 
 def top_k(df: DataFrame, measure: str, k: int, tiebreak: Sequence[str]) -> DataFrame:
@@ -40,6 +39,6 @@ def top_k_with_other(
     """
     totals = df.groupBy(category).agg(F.sum(measure).alias("_total"))
     top = top_k(totals, "_total", k, [category]).select(F.col(category).alias("_top"), F.lit(True).alias("_is_top"))
-    flagged = df.join(bounded_broadcast(top, max_rows=k, rows=k), df[category] == F.col("_top"), "left")
+    flagged = df.join(F.broadcast(top), df[category] == F.col("_top"), "left")
     label = F.when(F.col("_is_top"), F.col(category)).otherwise(F.lit(other))
     return flagged.groupBy(*by, label.alias(out_category)).agg(F.sum(measure).alias(out_measure))

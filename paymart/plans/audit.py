@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from paymart.config import DEFAULT_SCOPE, SOURCE_COLUMNS, Scope
 from paymart.functions.periods import within
-from paymart.operators.joins import bounded_broadcast
 from paymart.sources.extracts import ExtractSpec
 
 
@@ -31,7 +30,7 @@ def extract_overlap(first: DataFrame, second: DataFrame) -> DataFrame:
     )
     both = counts_a.join(counts_b, on="period", how="inner")
     # Only months delivered twice can hold repeated rows: narrow both extracts to them first.
-    months = bounded_broadcast(both.select(F.col("period").alias("AnoMes")), max_rows=1_000_000)
+    months = both.select(F.col("period").alias("AnoMes"))
     a_rows = first.join(months, on="AnoMes", how="left_semi").select(*SOURCE_COLUMNS).distinct()
     b_rows = (
         second.join(months, on="AnoMes", how="left_semi")
@@ -56,7 +55,7 @@ def extract_period_audit(
         "extract string, first_period string, last_period string",
     )
     counts = tagged.groupBy("extract", F.col("AnoMes").alias("period")).agg(F.count(F.lit(1)).alias("rows"))
-    joined = counts.join(bounded_broadcast(declared, 100_000, rows=len(manifest)), on="extract", how="left")
+    joined = counts.join(declared, on="extract", how="left")
     return joined.select(
         "extract",
         "period",

@@ -1,47 +1,32 @@
--- Regional concentration per month and role over the stored star, as a catalog view.
--- {gold} is the gold namespace; roles come from the region dimension rows.
-WITH roles AS (
-  SELECT f.period_id, r.role, r.region, f.amount, f.txn_count
-  FROM {gold}.fact_payments f
-  JOIN {gold}.dim_region r ON r.region_id = f.payer_region_id
-  UNION ALL
-  SELECT f.period_id, r.role, r.region, f.amount, f.txn_count
-  FROM {gold}.fact_payments f
-  JOIN {gold}.dim_region r ON r.region_id = f.receiver_region_id
+-- Share, rank and running share of every region in a month's payments, as payer and as receiver.
+-- The fact is read once: it is summed by month and both regions before anything is joined.
+WITH flows AS (
+  SELECT period_id, payer_region_id, receiver_region_id, SUM(amount) AS amount, SUM(txn_count) AS txn_count
+  FROM {fact_payments}
+  GROUP BY period_id, payer_region_id, receiver_region_id
 ),
-regional AS (
-  SELECT p.period, x.role, x.region, SUM(x.amount) AS amount, SUM(x.txn_count) AS txn_count
-  FROM roles x JOIN {gold}.dim_period p ON p.period_id = x.period_id
-  GROUP BY p.period, x.role, x.region
+sides AS (
+  SELECT period_id, EXPLODE(ARRAY(payer_region_id, receiver_region_id)) AS region_id, amount, txn_count FROM flows
 ),
-national AS (
-  SELECT *,
-    SUM(amount) OVER (PARTITION BY period, role) AS national_amount,
-    SUM(txn_count) OVER (PARTITION BY period, role) AS national_txn_count,
-    SUM(amount) OVER (PARTITION BY period, role ORDER BY amount DESC NULLS LAST, region ASC NULLS LAST
-                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_amount,
-    SUM(txn_count) OVER (PARTITION BY period, role ORDER BY txn_count DESC NULLS LAST, region ASC NULLS LAST
-                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_txn_count
-  FROM regional
+totals AS (
+  SELECT period, role, region, SUM(amount) AS amount, SUM(txn_count) AS txn_count
+  FROM sides JOIN {dim_region} USING (region_id) JOIN {dim_period} USING (period_id)
+  GROUP BY ALL
 )
 SELECT
   period, role, region,
   CAST(amount AS DECIMAL(28,2)) AS amount,
   CAST(txn_count AS BIGINT) AS txn_count,
-  CAST(national_amount AS DECIMAL(38,2)) AS national_amount,
-  CAST(national_txn_count AS BIGINT) AS national_txn_count,
-  CASE WHEN amount IS NULL OR national_amount IS NULL THEN CAST(NULL AS DOUBLE)
-       WHEN national_amount = 0 THEN 0.0D
-       ELSE CAST(amount AS DOUBLE) / CAST(national_amount AS DOUBLE) END AS value_share,
-  CASE WHEN txn_count IS NULL OR national_txn_count IS NULL THEN CAST(NULL AS DOUBLE)
-       WHEN national_txn_count = 0 THEN 0.0D
-       ELSE CAST(txn_count AS DOUBLE) / CAST(national_txn_count AS DOUBLE) END AS transaction_share,
+  CAST(SUM(amount) OVER month AS DECIMAL(38,2)) AS national_amount,
+  CAST(SUM(txn_count) OVER month AS BIGINT) AS national_txn_count,
+  IF(SUM(amount) OVER month = 0, amount * 0D, CAST(amount AS DOUBLE) / SUM(amount) OVER month) AS value_share,
+  IF(SUM(txn_count) OVER month = 0, txn_count * 0D, CAST(txn_count AS DOUBLE) / SUM(txn_count) OVER month) AS transaction_share,
   DENSE_RANK() OVER (PARTITION BY period, role ORDER BY amount DESC NULLS LAST) AS value_rank,
   DENSE_RANK() OVER (PARTITION BY period, role ORDER BY txn_count DESC NULLS LAST) AS transaction_rank,
-  CASE WHEN running_amount IS NULL OR national_amount IS NULL THEN CAST(NULL AS DOUBLE)
-       WHEN national_amount = 0 THEN 0.0D
-       ELSE CAST(running_amount AS DOUBLE) / CAST(national_amount AS DOUBLE) END AS cumulative_value_share,
-  CASE WHEN running_txn_count IS NULL OR national_txn_count IS NULL THEN CAST(NULL AS DOUBLE)
-       WHEN national_txn_count = 0 THEN 0.0D
-       ELSE CAST(running_txn_count AS DOUBLE) / CAST(national_txn_count AS DOUBLE) END AS cumulative_transaction_share
-FROM national
+  IF(SUM(amount) OVER month = 0, 0D, CAST(SUM(amount) OVER by_value AS DOUBLE) / SUM(amount) OVER month) AS cumulative_value_share,
+  IF(SUM(txn_count) OVER month = 0, 0D, CAST(SUM(txn_count) OVER by_count AS DOUBLE) / SUM(txn_count) OVER month) AS cumulative_transaction_share
+FROM totals
+WINDOW
+  month AS (PARTITION BY period, role),
+  by_value AS (PARTITION BY period, role ORDER BY amount DESC NULLS LAST, region NULLS LAST ROWS UNBOUNDED PRECEDING),
+  by_count AS (PARTITION BY period, role ORDER BY txn_count DESC NULLS LAST, region NULLS LAST ROWS UNBOUNDED PRECEDING)

@@ -26,7 +26,7 @@ from paymart.sources.extracts import ExtractSpec
 
 def _write_months(df: DataFrame, path: str) -> None:
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", F.col("period")).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("period")
         .parquet(path)

@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from paymart.config import AGE_BANDS, DEFAULT_SCOPE, SHARE_TOLERANCE, Scope
 from paymart.functions.periods import is_six_digits, is_valid_month, within
-from paymart.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from paymart.plans.star import DIMENSIONS, FACT_KEYS
 
 # The twelve columns of the cleaned table that must not be null.
@@ -172,7 +171,7 @@ def dq_null_keys(fact: DataFrame, keys: Sequence[str] = FACT_KEYS) -> DataFrame:
     return _unpivot_counts(one, keys, "key_column", "null_rows")
 
 
-def dq_orphan_keys(fact: DataFrame, dims: Mapping[str, DataFrame], broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def dq_orphan_keys(fact: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
     """Distinct fact key values without a dimension row, per foreign key.
 
     All eight keys are stacked in one scan of the fact and deduplicated with
@@ -189,7 +188,7 @@ def dq_orphan_keys(fact: DataFrame, dims: Mapping[str, DataFrame], broadcast_row
         DataFrame.unionByName,
         [dims[d].select(F.lit(d).alias("dim"), F.col(key).alias("value")) for d, (key, _) in DIMENSIONS.items()],
     ).distinct().withColumn("_found", F.lit(True))
-    joined = stacked.join(bounded_broadcast(ids, broadcast_rows), on=["dim", "value"], how="left")
+    joined = stacked.join(ids, on=["dim", "value"], how="left")
     counts = joined.groupBy("key_column").agg(F.count_if(F.col("_found").isNull()).alias("orphan_values"))
     spark = fact.sparkSession
     all_keys = spark.createDataFrame([(fk,) for fk, _ in fk_dim], "key_column string")

@@ -9,14 +9,15 @@ table is written, so a failed guard leaves the earlier star untouched.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from pathlib import Path
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paymart.config import DEFAULT_SCOPE, NOTE_COLUMN, SOURCE_COLUMNS, Scope
@@ -49,15 +50,10 @@ class RefreshResult:
         return self.warehouse.table(SILVER, SILVER_TABLE)
 
     def star(self) -> Star:
-        """The stored star; dimensions are counted once (one job) for the broadcast check.
-
-        Star tables are written only by the refresh that made this result, so
-        the frames stay valid until the next refresh replaces them.
-        """
+        """The stored star, in the version that the refresh of this result wrote."""
         if self._star is None:
             w = self.warehouse
             star = Star(fact=stored_fact(w), **{d: w.table(GOLD, d) for d in star_plan.DIMENSIONS})
-            star.count_dimensions()
             self._star = star
         return self._star
 
@@ -138,13 +134,14 @@ CONCENTRATION_VIEW_SQL = (Path(__file__).with_name("concentration_view.sql")).re
 def define_concentration_view(result: RefreshResult) -> DataFrame:
     """Create or replace the concentration view in the star's catalog namespace.
 
-    The view stores SQL text over the stored fact and dimensions, so every
-    read re-resolves the tables and recomputes it from their current files.
+    The view is SQL text over the versions of the fact and dimensions that
+    belong together; every read computes it from their files.
     """
-    gold = f"`{result.warehouse.namespace(GOLD)}`"
+    tables = {name: f"parquet.`{result.warehouse.path(GOLD, name)}`" for name in ("fact_payments", "dim_region", "dim_period")}
     body = "\n".join(line for line in CONCENTRATION_VIEW_SQL.splitlines() if not line.startswith("--"))
     spark = result.warehouse.spark
-    spark.sql(f"CREATE OR REPLACE VIEW {result.concentration_view_name()} AS {body.format(gold=gold)}")
+    result.warehouse.namespace(GOLD)
+    spark.sql(f"CREATE OR REPLACE VIEW {result.concentration_view_name()} AS {body.format(**tables)}")
     return spark.table(result.concentration_view_name())
 
 
@@ -185,18 +182,13 @@ def quality_findings(result: RefreshResult, scope: Scope = DEFAULT_SCOPE) -> Dat
     return out
 
 
-def months_in_several_extracts(landed: Mapping[str, DataFrame]) -> list[str]:
-    """Months delivered by more than one extract -- the usual cause of double-counted totals.
-
-    Reads only the month column of each landed table; the result has one
-    row per distinct month, so it is small.
-    """
+def months_in_several_extracts(landed: Mapping[str, DataFrame]) -> DataFrame:
+    """Months (period, count) delivered by more than one extract -- the usual cause of double-counted totals."""
     months = [df.select(F.col("AnoMes").alias("period")).where(F.col("period").isNotNull()).distinct() for df in landed.values()]
     union = months[0]
     for m in months[1:]:
         union = union.unionAll(m)
-    repeated = union.groupBy("period").count().where(F.col("count") > 1).orderBy("period")
-    return [r["period"] for r in repeated.limit(10_000).collect()]
+    return union.groupBy("period").count().where(F.col("count") > 1)
 
 
 def declared_rows(df: DataFrame, spec: ExtractSpec) -> DataFrame:
@@ -214,7 +206,7 @@ def refresh(
 ) -> RefreshResult:
     """Rebuild every layer from the raw extracts and store the quality report.
 
-    Months delivered by several extracts are logged as a warning.  With
+    Months delivered by several extracts are stored as a table and their number is logged.  With
     ``declared_months_only`` each extract contributes only the months its
     manifest entry declares, which removes such double deliveries from the
     cleaned table; by default every row is kept.
@@ -222,9 +214,9 @@ def refresh(
     landed = land_extracts(warehouse, extracts, specs)
     result = RefreshResult(warehouse, landed)
     by_name = {spec.name: warehouse.table(BRONZE, landed[spec.name]) for spec in specs}
-    overlap = months_in_several_extracts(by_name)
+    overlap = warehouse.publish(months_in_several_extracts(by_name), QUALITY, "repeated_months").count()
     if overlap:
-        log.warning("months delivered by more than one extract: %s", ", ".join(overlap))
+        log.warning("%d months are delivered by more than one extract; see %s.repeated_months", overlap, QUALITY)
     if declared_months_only:
         by_name = {spec.name: declared_rows(by_name[spec.name], spec) for spec in specs}
     cleaned = silver_plan.silver_table(list(by_name.values()), rules, scope)
@@ -240,3 +232,26 @@ def landed_rows(result: RefreshResult) -> DataFrame:
     """The landed rows of all extracts, tagged with their extract name."""
     tables = {name: result.warehouse.table(BRONZE, t) for name, t in result.landed.items()}
     return land(tables, list(SOURCE_COLUMNS) + [NOTE_COLUMN])
+
+
+def input_version(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> str:
+    """A short digest of the names, sizes and times of the tables' files; it changes with the input."""
+    paths = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    seen = []
+    for table in sorted(tables):
+        path = paths(f"{data_dir}/{table}.parquet")
+        files = path.getFileSystem(conf).listFiles(path, True)
+        while files.hasNext():
+            file = files.next()
+            seen.append((table, file.getPath().getName(), file.getLen(), file.getModificationTime()))
+    return hashlib.sha1(repr(sorted(seen)).encode()).hexdigest()[:10]
+
+
+def stored_refresh(warehouse: Warehouse, specs: list[ExtractSpec]) -> RefreshResult | None:
+    """The latest refresh under the warehouse's root, or None; the quality report is written last."""
+    if not warehouse.exists(QUALITY, "report"):
+        return None
+    result = RefreshResult(warehouse, {spec.name: spec.table_name for spec in specs})
+    define_concentration_view(result)
+    return result

@@ -202,8 +202,8 @@ def interregional_share(star: Star, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     )
     return out.withColumns(
         {
-            "cross_transaction_share": share_of_total("cross_transactions", "total_transactions"),
-            "cross_value_share": share_of_total("cross_value_brl", "total_value_brl"),
+            "cross_transaction_share": share_of_total(F.coalesce("cross_transactions", F.lit(0)), "total_transactions"),
+            "cross_value_share": share_of_total(F.coalesce("cross_value_brl", F.lit(0)), "total_value_brl"),
         }
     ).orderBy("period")
 

@@ -10,16 +10,15 @@ keys.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paymart.config import ROLE_PAYER, ROLE_RECEIVER
+from paymart.config import NOT_INFORMED, ROLE_PAYER, ROLE_RECEIVER
 from paymart.functions.keys import null_default, surrogate_key
 from paymart.functions.periods import period_month, period_quarter, period_year
-from paymart.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from paymart.operators.setops import stack_roles
 from paymart.operators.windows import cumulative_share, dense_rank_desc, share_of_total
 
@@ -126,8 +125,8 @@ def dim_period(members: DataFrame) -> DataFrame:
 
 
 def dim_party(members: DataFrame) -> DataFrame:
-    """Distinct (person type, age group) seen as payer or receiver; types stay raw."""
-    pairs = _of(members, "dim_party").select(F.col("a").alias("party_type"), F.col("b").alias("age_group"))
+    """Distinct (person type, age group) seen as payer or receiver; types stay raw, but the literal that stands for null is read as null."""
+    pairs = _of(members, "dim_party").select(F.nullif(F.col("a"), F.lit(NOT_INFORMED)).alias("party_type"), F.col("b").alias("age_group")).distinct()
     return pairs.select(party_key("party_type", "age_group").alias("party_id"), "party_type", "age_group")
 
 
@@ -204,12 +203,7 @@ def fact_payments(
 
 @dataclass
 class Star:
-    """A fact and its six dimensions, from memory or from stored tables.
-
-    ``dim_rows`` holds known dimension row counts; dimensions within
-    ``broadcast_rows`` are broadcast to the fact's tasks, bigger ones are
-    joined with a shuffle.
-    """
+    """A fact and its six dimensions, from memory or from stored tables."""
 
     fact: DataFrame
     dim_period: DataFrame
@@ -218,32 +212,10 @@ class Star:
     dim_nature: DataFrame
     dim_purpose: DataFrame
     dim_channel: DataFrame
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-    dim_rows: dict = field(default_factory=dict)
 
     def dims(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in DIMENSIONS}
 
-    def count_dimensions(self) -> dict:
-        """Count every dimension, capped at the broadcast bound, in a single job."""
-        cap = self.broadcast_rows + 1
-        parts = [
-            df.limit(cap).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("dim"), "n")
-            for name, df in self.dims().items()
-        ]
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p)
-        self.dim_rows.update({r["dim"]: r["n"] for r in union.collect()})
-        return self.dim_rows
-
-    def dim(self, name: str) -> DataFrame:
-        """A dimension ready for joining, broadcast only within its size bound."""
-        df = getattr(self, name)
-        if name not in self.dim_rows:
-            self.dim_rows[name] = df.limit(self.broadcast_rows + 1).count()
-        return bounded_broadcast(df, self.broadcast_rows, rows=self.dim_rows[name])
-
 
 # Star attributes a report can ask for: dimension, fact key, {dimension column: output column}.
 STAR_ATTRIBUTES = {
@@ -263,15 +235,15 @@ def star_join(star: Star, attrs, period_filter: Column | None = None) -> DataFra
 
     The period dimension is always joined, filtered first by
     ``period_filter`` (written over its columns), so the filter prunes fact
-    rows inside the same scan stage.  Dimensions are broadcast within their
-    size bound, so the join needs no shuffle of the fact.
+    rows inside the same scan stage.  Spark broadcasts dimensions whose bytes
+    are within its threshold.
     """
     wanted = ["period"] + [a for a in attrs if a != "period"]
     out = star.fact
     for attr in wanted:
         dim_name, fk, columns = STAR_ATTRIBUTES[attr]
         key = DIMENSIONS[dim_name][0]
-        dim = star.dim(dim_name)
+        dim = getattr(star, dim_name)
         if attr == "period" and period_filter is not None:
             dim = dim.where(period_filter)
         side = dim.select(F.col(key).alias(fk), *[F.col(src).alias(dst) for src, dst in columns.items()])

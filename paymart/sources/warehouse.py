@@ -1,9 +1,11 @@
 """Stored tables: one catalog namespace and folder per layer.
 
-Every write fully replaces its table, so a job restarted after a stop at any
-step ends with the same rows as an uninterrupted run.  Tables are Parquet
-files under the warehouse root, registered in the session catalog as
-external tables, and read back from the files after each write.
+Every write makes a new version of its table in a folder of its own, which
+counts once it is complete.  So jobs may write and read the same table at the
+same time, a frame goes on reading the version it was made from, and a job
+restarted after a stop ends like an uninterrupted run.  Old versions are left
+to the storage's own rules.  The session catalog has a view of each table's
+latest version.
 """
 
 from __future__ import annotations
@@ -11,8 +13,14 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import threading
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_CATALOG = threading.Lock()
 
 
 class SchemaMismatchError(RuntimeError):
@@ -27,6 +35,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.prefix = prefix
         self.fmt = fmt
+        self._written: dict[tuple[str, str], str] = {}
 
     def namespace(self, layer: str) -> str:
         """Create the layer's catalog namespace when missing and return its name."""
@@ -37,14 +46,31 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{location}'")
         return db
 
-    def path(self, layer: str, name: str) -> str:
-        return f"{self.root}/{layer}/{name}"
+    def _files(self, path: str):
+        """The Hadoop file system that holds ``path``, and ``path`` for it."""
+        context = self.spark.sparkContext
+        target = context._jvm.org.apache.hadoop.fs.Path(path)
+        return target.getFileSystem(context._jsc.hadoopConfiguration()), target
+
+    def path(self, layer: str, name: str) -> str | None:
+        """Folder of the version this object wrote, or else of the latest complete one; None without any."""
+        own = self._written.get((layer, name))
+        if own:
+            return own
+        files, folder = self._files(f"{self.root}/{layer}/{name}")
+        versions = sorted(f.getPath().getName() for f in files.listStatus(folder)) if files.exists(folder) else []
+        for version in reversed(versions):
+            path = f"{self.root}/{layer}/{name}/{version}"
+            if files.exists(self._files(f"{path}/_SUCCESS")[1]):
+                return path
+        return None
 
     def exists(self, layer: str, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path(layer, name))
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(jpath))
+        return self.path(layer, name) is not None
+
+    def new_folder(self, kind: str) -> str:
+        """A folder name that no other job uses; later names sort behind earlier ones."""
+        return f"{self.root}/{kind}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
     def publish(
         self,
@@ -57,34 +83,34 @@ class Warehouse:
         """Replace the table's rows (and schema when allowed); return it read back.
 
         With ``replace_schema=False`` an existing table with another schema
-        is left untouched and the write is refused.
+        is left untouched and the write is refused.  A partitioned table is
+        clustered by its partitions first, so each gets few files; large
+        partitions are still split.
         """
         db = self.namespace(layer)
-        target = self.path(layer, name)
         if not replace_schema and self.exists(layer, name):
-            stored = self.spark.read.format(self.fmt).load(target).schema
+            stored = self.table(layer, name).schema
             if [(f.name, f.dataType) for f in stored] != [(f.name, f.dataType) for f in df.schema]:
                 raise SchemaMismatchError(
                     f"{layer}.{name} has schema {stored.simpleString()}, "
                     f"refusing to write {df.schema.simpleString()}"
                 )
-        writer = df.write.mode("overwrite").format(self.fmt)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(target)
-        qualified = f"`{db}`.`{name}`"
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {qualified} USING {self.fmt} LOCATION '{target}'"
-        )
+        target = self.new_folder(f"{layer}/{name}")
         if partition_by:
-            # The catalog tracks the partitions of a partitioned table: register the written ones.
-            self.spark.sql(f"MSCK REPAIR TABLE {qualified} SYNC PARTITIONS")
-        self.spark.sql(f"REFRESH TABLE {qualified}")
+            df.hint("rebalance", *[F.col(c) for c in partition_by]).write.format(self.fmt).partitionBy(*partition_by).save(target)
+        else:
+            df.write.format(self.fmt).save(target)
+        self._written[layer, name] = target
+        with _CATALOG:
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{db}`.`{name}` AS SELECT * FROM {self.fmt}.`{target}`")
         return self.table(layer, name)
 
     def table(self, layer: str, name: str) -> DataFrame:
         """Read a stored table from its files."""
-        return self.spark.read.format(self.fmt).load(self.path(layer, name))
+        path = self.path(layer, name)
+        if path is None:
+            raise FileNotFoundError(f"{layer}.{name} has no complete version under {self.root}")
+        return self.spark.read.format(self.fmt).load(path)
 
 
 def warehouse_for(spark: SparkSession, data_dir: str, root: str | None = None) -> Warehouse:
@@ -97,8 +123,5 @@ def warehouse_for(spark: SparkSession, data_dir: str, root: str | None = None) -
     """
     digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
     if root is None:
-        base = spark.conf.get("spark.sql.warehouse.dir")
-        if base.startswith("file:"):
-            base = base[len("file:") :]
-        root = f"{base.rstrip('/')}/paymart_{digest}"
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/paymart_{digest}"
     return Warehouse(spark, root, prefix=f"pm{digest}_")

@@ -22,35 +22,36 @@ from paymart.sources.extracts import require_columns
 LANDED_COLUMNS = list(SOURCE_COLUMNS) + [NOTE_COLUMN]
 TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in LANDED_COLUMNS])
 
-# Files checked per micro-batch; bounds the driver-side schema checks of one batch.
-MAX_FILES_PER_TRIGGER = 64
-
-
 # Self-describing formats, whose columns a stream can match by name.
 STREAM_FORMATS = ("parquet", "orc", "json")
 
 
+def _is_table_folder(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(target)
+    return bool(found) and all(f.isDirectory() for f in found)
+
+
 def extract_stream(spark: SparkSession, folder: str, file_glob: str, fmt: str = "parquet") -> DataFrame:
     """Rows of the extract files matching ``file_glob`` in ``folder``, as they arrive, as text.
 
+    What matches may also be a folder, as tables of many files are stored.
+
     Columns are matched by name, so deliveries may order them differently.
     A CSV stream would map columns by position, so CSV deliveries are landed
     with the batch reader instead.
     """
     if fmt not in STREAM_FORMATS:
         raise ValueError(f"streaming landing reads {', '.join(STREAM_FORMATS)} files, not {fmt!r}")
+    arriving = spark.readStream.format(fmt).schema(TEXT_SCHEMA)
     return (
-        spark.readStream.format(fmt)
-        .schema(TEXT_SCHEMA)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
-        .load(folder)
+        (arriving.load(f"{folder}/{file_glob}") if _is_table_folder(spark, f"{folder}/{file_glob}") else arriving.option("pathGlobFilter", file_glob).load(folder))
         .withColumn("_file", F.input_file_name())
     )
 
 
 def _check_files(spark: SparkSession, batch: DataFrame, fmt: str) -> None:
-    files = [r["_file"] for r in batch.select("_file").distinct().limit(MAX_FILES_PER_TRIGGER + 1).collect()]
+    files = [r["_file"] for r in batch.select("_file").distinct().collect()]
     for f in files:
         require_columns(spark.read.format(fmt).load(f), SOURCE_COLUMNS, what=f"arriving file {f}")
 

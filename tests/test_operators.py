@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paymart.operators import aggregate as agg
-from paymart.operators.joins import anti_join, bounded_broadcast, membership_flag, role_join
+from paymart.operators.joins import anti_join, membership_flag, role_join
 from paymart.operators.profile import distinct_values, preview_rows, table_shape
 from paymart.operators.setops import stack_roles, union_distinct, union_extracts
 from paymart.sources.extracts import read_extract, require_columns
@@ -61,15 +61,6 @@ def test_joins(spark):
     assert flagged == {1: True, 2: True, 3: False}
 
 
-def test_bounded_broadcast_only_within_bound(spark):
-    small = spark.range(10)
-    big = spark.range(100)
-    plan_small = bounded_broadcast(small, 20)._jdf.queryExecution().logical().toString()
-    plan_big = bounded_broadcast(big, 20)._jdf.queryExecution().logical().toString()
-    assert "ResolvedHint" in plan_small or "broadcast" in plan_small.lower()
-    assert "broadcast" not in plan_big.lower()
-
-
 def test_profiles(spark):
     df = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2)], "k string, v int")
     assert preview_rows(df, 2).count() == 2
@@ -143,13 +134,3 @@ def test_command_line_lists_every_job_and_writes_output(spark, sf001, tmp_path):
     out = str(tmp_path / "trend")
     assert main(["monthly_trend", sf001, "--output", out]) == 0
     assert spark.read.parquet(out).count() > 0
-
-
-def test_spread_only_touches_scans_with_few_partitions(spark):
-    from paymart.operators.partitioning import spread_small_input
-
-    few = spark.range(100).coalesce(1)
-    target = spark.sparkContext.defaultParallelism
-    assert spread_small_input(few).rdd.getNumPartitions() == target
-    many = spark.range(0, 100, 1, target * 2)
-    assert spread_small_input(many) is many

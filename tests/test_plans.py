@@ -70,14 +70,11 @@ def test_stored_fact_is_pruned_by_month(spark, sf001):
     assert "dynamicpruningexpression" in plan.lower()
 
 
-def test_dimension_beyond_bound_is_not_forced_to_broadcast(spark, sf001):
-    from dataclasses import replace
-
+def test_dimension_beyond_the_threshold_is_not_broadcast(spark, sf001):
     star = model_for(spark, sf001).star
-    small_bound = replace(star, broadcast_rows=1, dim_rows={})
-    hinted = star.dim("dim_nature")._jdf.queryExecution().logical().toString()
-    unhinted = small_bound.dim("dim_nature")._jdf.queryExecution().logical().toString()
-    assert "broadcast" in hinted.lower()
-    assert "broadcast" not in unhinted.lower()
-    # The report still runs, with whatever join Spark picks on its own size estimate.
-    assert reports.monthly_trend(small_bound).count() == reports.monthly_trend(star).count()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" not in plan_of(reports.monthly_trend(star))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

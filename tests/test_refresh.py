@@ -70,7 +70,7 @@ def test_failed_guard_leaves_star_untouched(spark, small):
 def test_overlap_warning_and_declared_months(spark, small):
     landed = {name: df for name, df in small.extracts.items()}
     repeated = R.months_in_several_extracts(landed)
-    assert repeated and all(isinstance(m, str) for m in repeated)
+    assert repeated.columns == ["period", "count"] and repeated.count() > 0
     w = Warehouse(spark, tempfile.mkdtemp(prefix="declared-"), prefix="dc_")
     R.refresh(w, small.extracts, small.manifest, small.coded_rules, small.scope, declared_months_only=True)
     silver = w.table(R.SILVER, R.SILVER_TABLE)
@@ -81,7 +81,7 @@ def test_overlap_warning_and_declared_months(spark, small):
     assert silver.count() == expected
 
 
-def test_concentration_view_follows_the_stored_fact(spark, small):
+def test_concentration_view_reads_the_stored_fact(spark, small):
     from pyspark.sql import functions as F
 
     w = Warehouse(spark, tempfile.mkdtemp(prefix="view-"), prefix="vw_")
@@ -92,5 +92,7 @@ def test_concentration_view_follows_the_stored_fact(spark, small):
     kept = fact.where(F.col("txn_count") > 10).select(*fact.columns).cache()
     expected = kept.agg(F.sum("txn_count")).first()[0]
     w.publish(kept, R.GOLD, "fact_payments", partition_by=["period_id"])
+    assert spark.table(view).where("role = 'Pagador'").agg(F.sum("txn_count")).first()[0] == before
+    R.define_concentration_view(result)
     after = spark.table(view).where("role = 'Pagador'").agg(F.sum("txn_count")).first()[0]
     assert after == expected and after < before
