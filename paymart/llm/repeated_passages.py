@@ -83,8 +83,10 @@ def _found(length: int, repeated: object, with_words: bool) -> Callable[[Iterato
                 end = start + windows + length - 1
                 row = np.searchsorted(words.first, start, "right") - 1
                 digest = span_hashes(words.hash, start, end, None)
-                if with_words:  # one of equal stretches will do
-                    first = np.unique(digest, return_index=True)[1]
+                if with_words:  # the first place of equal stretches will do
+                    ids = part.column("doc_id").to_numpy(zero_copy_only=False)
+                    order = np.lexsort((start, ids[row], digest))
+                    first = order[np.unique(digest[order], return_index=True)[1]]
                     start, end, windows, anchor, row, digest = (x[first] for x in (start, end, windows, anchor, row, digest))
                 columns = [pa.array(anchor.view(np.int64)), pa.array(digest.view(np.int64)), part.column("doc_id").take(pa.array(row)), pa.array(start - words.first[row]), pa.array(windows)]
                 names = ["anchor", "digest", "doc_id", "start", "windows"]
