@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,13 @@ def cut(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """Like :func:`cut`, as a table whose size Spark knows when it plans joins."""
+    folder = f"{ensure_checkpoint_dir(frame.sparkSession)}/table-{uuid.uuid4()}"
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.parquet(folder)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every node of ``edges`` (a, b; long, no nulls) the smallest node it can reach.
 

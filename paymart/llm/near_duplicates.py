@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paymart.llm.cluster import connected_components, cut
+from paymart.llm.cluster import connected_components, cut, stored
 from paymart.llm.words import mix, sequence_hashes, split_words, text_slices
 
 #: Retained values per document.  A set of at most this size is compared exactly.
@@ -24,7 +24,7 @@ SKETCH = 256
 #: Smallest retained values; each two neighbours among them open an inverted list.  Two documents share no list only
 #: if no two neighbours agree, which has a chance of about 1e-7 at a similarity of 0.8 and less above.
 LISTED = 24
-#: Longer inverted lists are dealt out in pairs of blocks of about this many documents.
+#: Longer inverted lists are dealt out in blocks of about this many documents.
 BLOCK = 512
 #: Columns onto which sketches are folded to screen a whole list by one matrix product.
 FOLDED = 4096
@@ -108,45 +108,89 @@ def _full_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
 
 
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of documents that meet in an inverted list and look similar by their sketches."""
+    """Pairs (a, b) of documents that meet in an inverted list and look similar by their sketches.
+
+    Long lists are mostly those of large groups of close copies, which share
+    many of them.  Long lists with the same smallest member, their hub, are
+    therefore merged.  A first round joins close copies through the hubs;
+    afterwards only members of different groups still have to meet.
+    """
     postings = sets.select(F.col("doc_id").alias("member"), F.explode("listed").alias("value"))
     # Close copies meet in many lists; of lists with the same members one is enough.
     members = [F.bit_xor(F.xxhash64("member", F.lit(i))).alias(f"members{i}") for i in (0, 1)]
-    lengths = postings.groupBy("value").agg(F.count("*").alias("count"), *members).where("count > 1")
-    lengths = lengths.groupBy("count", "members0", "members1").agg(F.min("value").alias("value")).select("value", "count")
-    blocks = F.ceil(F.col("count") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("member"), F.col("blocks")).cast("int")
-    dealt = (
-        postings.join(lengths, "value")
-        .select("value", "member", blocks.alias("blocks"))
-        .withColumn("own", own)
-        .select("value", "member", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select("value", "member", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    lengths = postings.groupBy("value").agg(F.count("*").alias("count"), F.min("member").alias("hub"), *members).where("count > 1")
+    lengths = lengths.groupBy("count", "members0", "members1").agg(F.min("value").alias("value"), F.min("hub").alias("hub"))
+    lists = stored(postings.join(lengths.select("value", "count", "hub"), "value"))
+    sketches = sets.select(F.col("doc_id").alias("member"), F.col("n_shingles").alias("n"), "sketch")
+    merged = stored(lists.where(F.col("count") > BLOCK).select(F.col("hub").alias("value"), "member").distinct())
+    surely = cut(_compared(_around_hubs(merged), sketches, percent, only_sure=True).distinct())
+    short = lists.where(F.col("count") <= BLOCK)
+    return surely.union(_compared(_dealt(short, merged, connected_components(surely)), sketches, percent))
+
+
+def _around_hubs(merged: DataFrame) -> DataFrame:
+    """Merged lists in single blocks that each hold the hub too."""
+    blocks = merged.groupBy("value").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("member", "value"), F.col("blocks")).cast("int")
+    where = F.when(F.col("member") == F.col("value"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))
+    placed = merged.join(blocks, "value").select("value", "member", F.explode(where).alias("low"))
+    return placed.select("value", "member", F.lit(True).alias("merged"), "low", F.col("low").alias("high"))
+
+
+def _dealt(short: DataFrame, merged: DataFrame, groups: DataFrame) -> DataFrame:
+    """Deal merged lists out in pairs of blocks, without the pairs inside their largest joined group."""
+    long = merged.join(groups.withColumnRenamed("node", "member"), "member", "left")
+    long = long.withColumn("component", F.coalesce("component", "member"))
+    sizes = long.groupBy("value", "component").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy("value").agg(F.max(F.struct("size", "component")).alias("largest"), F.sum("size").alias("count"))
+    size = F.col("largest.size")
+    long = long.join(largest, "value").where(size < F.col("count")).select(
+        "value",
+        "member",
+        F.lit(True).alias("merged"),
+        (F.col("component") == F.col("largest.component")).alias("joined"),
+        F.ceil(size / BLOCK).cast("int").alias("closed"),
+        F.ceil((F.col("count") - size) / BLOCK).cast("int").alias("open"),
+    )
+    whole = [F.lit(False).alias("merged"), F.lit(False).alias("joined"), F.lit(0).alias("closed"), F.lit(1).alias("open")]
+    # Blocks below ``closed`` hold the joined group: they meet the open blocks, not each other.
+    code = F.xxhash64("member")
+    own = F.when(F.col("joined"), F.pmod(code, F.col("closed"))).otherwise(F.col("closed") + F.pmod(code, F.col("open")))
+    first = F.when(F.col("joined"), F.col("closed")).otherwise(F.lit(0))
+    return (
+        short.select("value", "member", *whole)
+        .union(long)
+        .select("value", "member", "merged", own.cast("int").alias("own"), F.explode(F.sequence(first, F.col("closed") + F.col("open") - 1)).alias("other"))
+        .select("value", "member", "merged", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     )
-    lists = dealt.join(sets.select(F.col("doc_id").alias("member"), F.col("n_shingles").alias("n"), "sketch"), "member")
-    keys = ["value", "low", "high"]
+
+
+def _compared(dealt: DataFrame, sketches: DataFrame, percent: int, only_sure: bool = False) -> DataFrame:
+    keys = ["merged", "value", "low", "high"]
     return (
-        lists.repartition(*keys)
+        dealt.join(sketches, "member")
+        .repartition(*keys)
         .sortWithinPartitions(*keys, "n", "member")
         .select(*keys, "member", "n", "sketch")
-        .mapInArrow(lambda batches: _linked(batches, percent), "a long, b long")
+        .mapInArrow(lambda batches: _linked(batches, percent, only_sure), "a long, b long")
     )
 
 
-def _linked(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+def _linked(batches: Iterator[pa.RecordBatch], percent: int, only_sure: bool) -> Iterator[pa.RecordBatch]:
     """Go through sorted lists, holding one list at a time besides the current batch."""
     held: list[pa.RecordBatch] = []
 
     def links(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(parts)
-        key = [table.column(c).to_numpy() for c in ("value", "low", "high")]
+        key = [table.column(c).to_numpy() for c in ("merged", "value", "low", "high")]
         member, n = table.column("member").to_numpy(), table.column("n").to_numpy()
         sketch = table.column("sketch").to_pylist()
-        new = np.flatnonzero((key[0][1:] != key[0][:-1]) | (key[1][1:] != key[1][:-1]) | (key[2][1:] != key[2][:-1])) + 1
+        new = np.flatnonzero(np.any([k[1:] != k[:-1] for k in key], axis=0)) + 1
         edges: list[tuple[int, int]] = []
         for a, b in zip([0, *new.tolist()], [*new.tolist(), len(member)], strict=True):
             if b - a > 1:
-                edges += [(member[a + x], member[a + y]) for x, y in similar_pairs(n[a:b], sketch[a:b], percent)]
+                unsure = "none" if only_sure else "all" if key[0][a] else "first met"
+                edges += [(member[a + x], member[a + y]) for x, y in similar_pairs(n[a:b], sketch[a:b], percent, unsure)]
         pairs = np.sort(np.array(edges, np.int64).reshape(-1, 2), axis=1)
         return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
@@ -154,7 +198,7 @@ def _linked(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
     for batch in batches:
         if not batch.num_rows:
             continue
-        keys = list(zip(*(batch.column(c).to_pylist() for c in ("value", "low", "high")), strict=True))
+        keys = list(zip(*(batch.column(c).to_pylist() for c in ("merged", "value", "low", "high")), strict=True))
         tail = keys.index(keys[-1])  # from here on the list may go on in the next batch
         if keys[0] != last and held:
             yield links(held)
@@ -170,14 +214,15 @@ def _linked(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
         yield links(held)
 
 
-def similar_pairs(n: np.ndarray, sketches: list[bytes], percent: int) -> list[tuple[int, int]]:
+def similar_pairs(n: np.ndarray, sketches: list[bytes], percent: int, wanted: str = "all") -> list[tuple[int, int]]:
     """Pairs of one list worth confirming; sizes ``n`` ascend.
 
     The estimate is the share of common values among all values of both
     sketches up to where both are complete.  Surely similar pairs join their
     sides, and pairs inside one joined group are left out: they could only
     confirm what is linked already.  Pairs within five standard errors of
-    the limit are all returned.
+    the limit are unsure: ``wanted`` says whether to return "all" of them,
+    "none", or those "first met" in this list.
     """
     m, limit = len(n), percent / 100
     size = np.minimum(n, SKETCH)
@@ -221,8 +266,10 @@ def similar_pairs(n: np.ndarray, sketches: list[bytes], percent: int) -> list[tu
                 group[group == group[y]] = group[x]
                 sure.append((x, y))
         unsure += [(x, y) for y in others[~similar & (shared >= (limit - slack) * union)].tolist()]
+    if wanted == "none":
+        return sure
     unsure = [(x, y) for x, y in unsure if group[x] != group[y]]
-    return sure + (_first_met(values, unsure) if unsure else [])
+    return sure + (_first_met(values, unsure) if unsure and wanted == "first met" else unsure)
 
 
 def _first_met(values: np.ndarray, pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:

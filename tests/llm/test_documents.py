@@ -58,7 +58,9 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_near_duplicates_match_all_pairs(docs, rows):
+@pytest.mark.parametrize("block", [512, 8])  # short blocks make most lists long ones
+def test_near_duplicates_match_all_pairs(docs, rows, block, monkeypatch):
+    monkeypatch.setattr("paymart.llm.near_duplicates.BLOCK", block)
     sets = {}
     for i, text, *_ in rows:
         w = WORD.findall((text or "").lower())
