@@ -104,6 +104,11 @@ def region_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.region_age_profile(_star(spark, data_dir))
 
 
+def receiver_region_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receiver age mix of each receiver region."""
+    return reports.region_age_profile(_star(spark, data_dir), side="receiver")
+
+
 def interregional_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly share of flows crossing regions."""
     return reports.interregional_share(_star(spark, data_dir))
@@ -134,6 +139,11 @@ def month_over_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.month_over_month_growth(_star(spark, data_dir))
 
 
+def channel_growth_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly transactions per initiation method with month-over-month change."""
+    return reports.channel_growth_by_month(_star(spark, data_dir))
+
+
 def running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative monthly totals."""
     return reports.running_totals(_star(spark, data_dir))

@@ -178,16 +178,12 @@ def person_type_flows(star: Star, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     return scoped_totals(star, ["payer_party", "receiver_party"], keys, scope).orderBy(*keys)
 
 
-def region_age_profile(star: Star, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """Transactions per payer region and age group, with the age group's share of its region."""
-    out = scoped_totals(
-        star, ["payer_party", "payer_region"], ["payer_region", "payer_age_group"], scope,
-        {"total_transactions": "txn_count"},
-    )
-    region_total = F.sum("total_transactions").over(Window.partitionBy("payer_region"))
-    return out.withColumn("region_share", share_of_total(F.col("total_transactions"), region_total)).orderBy(
-        "payer_region", "payer_age_group"
-    )
+def region_age_profile(star: Star, scope: Scope = DEFAULT_SCOPE, side: str = "payer") -> DataFrame:
+    """Transactions per region and age group of one side, with the age group's share of its region."""
+    region, age_group = f"{side}_region", f"{side}_age_group"
+    out = scoped_totals(star, [f"{side}_party", region], [region, age_group], scope, {"total_transactions": "txn_count"})
+    region_total = F.sum("total_transactions").over(Window.partitionBy(region))
+    return out.withColumn("region_share", share_of_total(F.col("total_transactions"), region_total)).orderBy(region, age_group)
 
 
 def interregional_share(star: Star, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -254,6 +250,13 @@ def _monthly(star: Star, scope: Scope) -> DataFrame:
     return scoped_totals(star, [], ["period", "year", "month"], scope)
 
 
+def _month_before():
+    """The ``YYYYMM`` text of the calendar month before ``year`` and ``month``; null without either."""
+    index = F.col("year") * 12 + F.col("month") - 2
+    text = (F.floor(index / 12) * 100 + F.pmod(index, F.lit(12)) + 1).cast("bigint").cast("string")
+    return F.lpad(text, 6, "0")
+
+
 def month_over_month_growth(star: Star, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Monthly totals with the relative change from the calendar month before.
 
@@ -262,12 +265,7 @@ def month_over_month_growth(star: Star, scope: Scope = DEFAULT_SCOPE) -> DataFra
     a join of the per-month aggregate (one row per month) to itself.
     """
     months = _monthly(star, scope)
-    idx = F.col("year") * 12 + F.col("month") - 1
-    prev_idx = idx - 1
-    prev_period = F.lpad(
-        (F.floor(prev_idx / 12) * 100 + F.pmod(prev_idx, F.lit(12)) + 1).cast("bigint").cast("string"), 6, "0"
-    )
-    cur = months.withColumn("_prev", F.when(F.col("year").isNotNull() & F.col("month").isNotNull(), prev_period))
+    cur = months.withColumn("_prev", _month_before())
     prev = months.select(
         F.col("period").alias("_prev"),
         F.col("total_transactions").alias("_prev_tx"),
@@ -289,6 +287,29 @@ def month_over_month_growth(star: Star, scope: Scope = DEFAULT_SCOPE) -> DataFra
     ).orderBy("period")
 
 
+def channel_growth_by_month(star: Star, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Each initiation method's monthly transactions with the change from the calendar month before.
+
+    A month in which the method does not occur is not bridged: the month
+    after it has no change.
+    """
+    sums = scoped_totals(star, ["channel"], ["period", "year", "month", "channel"], scope, {"total_transactions": "txn_count"})
+    before = sums.select(
+        F.col("period").alias("_period"), F.col("channel").alias("_channel"), F.col("total_transactions").alias("previous_transactions")
+    )
+    same = (_month_before() == F.col("_period")) & F.col("channel").eqNullSafe(F.col("_channel"))
+    change = F.col("total_transactions") - F.col("previous_transactions")
+    growth = F.when(F.col("previous_transactions") != 0, change.cast("double") / F.col("previous_transactions"))
+    return sums.join(before, same, "left").select(
+        "period",
+        "channel",
+        "total_transactions",
+        "previous_transactions",
+        change.alias("transaction_change"),
+        growth.alias("transaction_growth"),
+    ).orderBy("period", "channel")
+
+
 def running_totals(star: Star, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Cumulative transactions and value from the first month in scope.
 
