@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paymart.llm.mixing import mixed
 from paymart.llm.near_duplicates import without_near_duplicates
-from paymart.llm.packing import pack, token_pieces
+from paymart.llm.packing import packed_tokens
 from paymart.llm.queries import held_out
 from paymart.llm.secrets import without_secrets
 from paymart.llm.toxicity import train, without_toxic
@@ -40,8 +40,8 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The tokenizer's folder is named by the environment variable TOKENIZER_DIR."""
-    return pack(token_pieces(docs, os.environ["TOKENIZER_DIR"]))
+    """Training sequences with their token ids.  The environment variable TOKENIZER_DIR names the tokenizer's folder."""
+    return packed_tokens(docs, os.environ["TOKENIZER_DIR"])
 
 
 STAGES = [

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paymart.llm.cluster import cut
+from paymart.llm.cluster import cut, stored
 from paymart.llm.tokens import Encoder
 from paymart.llm.words import text_slices
 
@@ -143,3 +143,19 @@ def _packing(columns: list[str], capacity: int, turn: int, last: bool) -> Callab
         return group[columns].assign(sequence_id=number, offset=places, _settled=settled)
 
     return packing
+
+
+def packed_tokens(docs: DataFrame, tokenizer_dir: str, capacity: int = 2048) -> DataFrame:
+    """The pieces of ``docs`` (doc_id, text) with their token ids and their place in a packed sequence.
+
+    Only lengths go through the packing.  The ids, which are far larger, are
+    made again afterwards and shuffled once.  Rows are told apart by a number
+    of their own, so a document may come several times or have no doc_id.
+    Returns the columns of ``token_pieces`` with ids, sequence_id and offset.
+    """
+    numbered = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.col("text").cast("string")))
+    rows = numbered.select(F.col("row").alias("doc_id"), "text")
+    packed = pack(token_pieces(rows, tokenizer_dir, capacity), capacity).withColumnRenamed("doc_id", "row")
+    ids = token_pieces(rows, tokenizer_dir, capacity, with_ids=True).select(F.col("doc_id").alias("row"), "piece", "ids")
+    placed = packed.join(numbered.select("row", "doc_id"), "row").join(ids, ["row", "piece"])
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "ids", "sequence_id", "offset")

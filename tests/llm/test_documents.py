@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import pack_sequences
 from paymart.llm.licenses import scan_licenses
 from paymart.llm.mixing import mix_sources, mixed
 from paymart.llm.near_duplicates import near_duplicates, without_near_duplicates
@@ -135,6 +136,18 @@ def test_packing_is_whole_and_tight(docs, rows, empty):
     assert pack(token_pieces(empty, folder)).count() == 0
 
 
+def test_training_sequences_hold_their_tokens(spark):
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    texts = [(1, "one two"), (1, "one two"), (1, "other text"), (None, "no id"), (None, None), (2, "long " * 5000)]
+    packed = pack_sequences(spark, spark.createDataFrame(texts, "doc_id long, text string"), "").toPandas()
+    assert all(len(ids) == 4 * n and zlib.crc32(ids) == crc for ids, n, crc in zip(packed["ids"], packed["length"], packed["ids_crc32"], strict=True))
+    long = packed["doc_id"] == 2
+    found = [*packed.loc[~long, "ids"], b"".join(packed[long].sort_values("piece")["ids"])]
+    expected = [b"".join(x.to_bytes(4, "little") for x in [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0]) for _, t in texts]
+    assert sorted(found) == sorted(expected)
+    assert not packed.duplicated(["sequence_id", "offset"]).any()
+
+
 def test_shards_are_even_and_keep_copies_together(docs, rows, empty):
     dealt = shard_by_bytes(docs.where("doc_id <> 8"), 4).toPandas()
     assert len(dealt) == len(rows) - 2
