@@ -299,9 +299,16 @@ def _confirmed(rows: DataFrame, candidates: DataFrame, size: int, percent: int)
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Keep one row of each near-duplicate group and every other row, with all columns.
 
-    The row kept is the first of the group's smallest doc_id; rows without
-    doc_id stay.
+    The row kept is one of the group's smallest doc_id.  Rows that share
+    doc_id and text count as one row; rows that share only their doc_id are
+    judged each by its own text.  Rows without doc_id stay.
     """
-    groups = near_duplicates(docs, shingle_words, percent)
-    dropped = groups.where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    known = docs.where("doc_id is not null")
+    if known.groupBy("doc_id").count().where("count > 1").isEmpty():
+        rows = docs.withColumn("_row", F.col("doc_id").cast("long"))
+    else:  # numbers in the order of doc_id tell the rows apart
+        distinct = known.dropDuplicates(["doc_id", "text"]).orderBy("doc_id").withColumn("_row", F.monotonically_increasing_id())
+        rows = stored(distinct.union(docs.where("doc_id is null").withColumn("_row", F.lit(None).cast("long"))))
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words, percent)
+    dropped = groups.where("not kept").select(F.col("doc_id").alias("_row")).distinct()
+    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)

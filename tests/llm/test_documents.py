@@ -81,6 +81,14 @@ def test_near_duplicates_match_all_pairs(docs, rows, block, monkeypatch):
     assert {r.doc_id for r in kept.collect()} == {i for i in sets if group[i] == i} | {None}
 
 
+def test_one_row_of_repeated_documents_stays(spark):
+    first, second, third = (" ".join(f"{c}{i}" for i in range(50)) for c in "abc")
+    rows = [(1, first), (1, first), (2, second), (2, first + " more"), (3, third), (3, second), (4, ""), (4, ""), (None, first), (None, first)]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = [(1, first), (2, second), (3, third), (4, ""), (None, first), (None, first)]
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, expected))
+
+
 def test_repeated_windows_match_a_scan(docs, rows):
     seen, expected = set(), {}
     for i, text, *_ in sorted((r for r in rows if r[0] is not None), key=lambda r: r[0]):
