@@ -5,7 +5,8 @@ neighbouring words inside a window is its anchor, so equal windows have equal
 anchors wherever they stand, and neighbouring windows mostly share theirs.
 Stretches with an anchor that occurs once are set aside; the others meet in
 shards by anchor, and an FM-index of each shard finds where their windows
-occur.
+occur.  Anchors with more stretches than a shard should hold are settled
+window by window instead, by the hash of each window.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from paymart.llm.words import Words, sequence_hashes, span_hashes, split_words,
 
 #: Words that make an anchor.
 ANCHOR = 4
-#: Stretches that one task indexes.
+#: Stretches that one task indexes, and the most of one anchor that go into an index.
 SHARD = 16_384
 #: Bits of the filter that tells repeated anchors (4 MB); the fuller it is, the more stretches go on for nothing.
 FILTER_BITS = 1 << 25
@@ -65,11 +66,44 @@ def _anchors(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     return anchors
 
 
-def _found(length: int, repeated: object, with_words: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _single_windows(length: int, crowded: object) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Every window with a crowded anchor, as a stretch of its own."""
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch):
+                words = split_words(part.column("text"))
+                start, windows, anchor = _stretches(words, length)
+                kept = np.isin(anchor.view(np.int64), crowded.value)
+                start, windows, anchor = start[kept], windows[kept], anchor[kept]
+                to = np.cumsum(windows)
+                window = np.arange(to[-1] if len(to) else 0) + np.repeat(start - to + windows, windows)
+                digest = span_hashes(words.hash, window, window + length, None)
+                row = np.searchsorted(words.first, window, "right") - 1
+                columns = [np.repeat(anchor, windows).view(np.int64), digest.view(np.int64), part.column("doc_id").take(pa.array(row)), window - words.first[row], np.ones(len(window), np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], names=["anchor", "digest", "doc_id", "start", "windows"])
+
+    return single
+
+
+def _first_places(stretches: DataFrame) -> DataFrame:
+    return stretches.groupBy("anchor", "digest").agg(F.min(F.struct("doc_id", "start")).alias("place"), F.count("*").alias("times"))
+
+
+def _later_copies(stretches: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The places of whole stretches that also stand earlier."""
+    same = ["anchor", "digest"]
+    first = distinct.where("times > 1").select(*same, F.col("place.doc_id").alias("first_doc"), F.col("place.start").alias("first_start"))
+    return stretches.join(first, same).where("doc_id > first_doc or start > first_start").select("doc_id", "start", "windows")
+
+
+def _found(length: int, repeated: object, crowded: object | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The stretches whose anchor passes the filter.
 
-    With words, which are 32 bits of each word's hash, equal stretches of neighbouring rows come once.
+    Given the crowded anchors, the others come with their words, which are 32 bits of each word's hash, and equal
+    stretches of neighbouring rows come once.
     """
+    with_words = crowded is not None
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = repeated.value
@@ -79,6 +113,8 @@ def _found(length: int, repeated: object, with_words: bool) -> Callable[[Iterato
                 start, windows, anchor = _stretches(words, length)
                 bit = anchor % np.uint64(FILTER_BITS)
                 kept = (bits[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+                if with_words:
+                    kept &= ~np.isin(anchor.view(np.int64), crowded.value)
                 start, windows, anchor = start[kept], windows[kept], anchor[kept]
                 end = start + windows + length - 1
                 row = np.searchsorted(words.first, start, "right") - 1
@@ -186,14 +222,19 @@ def without_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
     passing = spark.sparkContext.broadcast(bits)
 
     same = ["anchor", "digest"]
-    stretches = known.mapInArrow(_found(length, passing, False), _STRETCHES)
-    distinct = cut(stretches.groupBy(*same).agg(F.min(F.struct("doc_id", "start")).alias("place"), F.count("*").alias("times")))
+    stretches = known.mapInArrow(_found(length, passing), _STRETCHES)
+    distinct = cut(_first_places(stretches))
     # Later copies of a whole stretch are repeats; of its first place the index tells.
-    first = distinct.where("times > 1").select(*same, F.col("place.doc_id").alias("first_doc"), F.col("place.start").alias("first_start"))
-    copies = stretches.join(first, same).where("doc_id > first_doc or start > first_start").select("doc_id", "start", "windows")
+    copies = _later_copies(stretches, distinct)
+    # At most one anchor for each SHARD stretches.
+    many = distinct.groupBy("anchor").count().where(F.col("count") > SHARD).select("anchor").toPandas()["anchor"].to_numpy(np.int64)
+    crowded = spark.sparkContext.broadcast(many)
+    if len(many):
+        single = known.mapInArrow(_single_windows(length, crowded), _STRETCHES)
+        copies = copies.union(_later_copies(single, _first_places(single)))
     shard = F.pmod("anchor", F.lit(max(1, -(-distinct.count() // SHARD))))
     indexed = (
-        known.mapInArrow(_found(length, passing, True), _STRETCHES + ", words binary")
+        known.mapInArrow(_found(length, passing, crowded), _STRETCHES + ", words binary")
         .withColumn("shard", shard)
         .repartition("shard")
         .groupBy("shard", *same)

@@ -105,6 +105,28 @@ def test_repeated_windows_match_a_scan(docs, rows):
     assert found == expected
 
 
+def test_a_passage_in_many_documents_is_not_gathered(spark, monkeypatch):
+    from paymart.llm import repeated_passages
+
+    indexed = repeated_passages._indexed
+
+    def bounded(length):
+        index = indexed(length)
+
+        def checked(shard):
+            assert len(shard) <= 128, f"{len(shard)} stretches in one index"
+            return index(shard)
+
+        return checked
+
+    monkeypatch.setattr(repeated_passages, "SHARD", 32)
+    monkeypatch.setattr(repeated_passages, "_indexed", bounded)
+    passage = " ".join(f"p{i}" for i in range(30))
+    rows = [(i, " ".join([*(f"a{i}_{j}" for j in range(25)), passage, *(f"b{i}_{j}" for j in range(25))])) for i in range(400)]
+    found = {r.doc_id: r.n_removed for r in without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: 30 if i else 0 for i in range(400)}
+
+
 def test_secrets_are_found_masked_and_scanned_once(spark):
     # Credentials made up for this test.
     text = 'é password: "hunter22x" token=ab secret=token: abcdefg AKIA' + "A1" * 8 + " " + "0a" * 13
