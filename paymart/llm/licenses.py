@@ -26,20 +26,35 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: Sentences by which licences are usually applied, and the label of each.
+#: The label of each licence and a sentence by which it is usually applied; then, if other licences or versions have
+#: nearly the same sentence, the name that must stand in the text and the version that must be the next one after it.
 TEMPLATES = (
-    ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("apache-2.0", "Licensed under the Apache License, Version 2.0", "apache license", "version 2.0"),
+    ("apache-1.1", "Licensed under the Apache License, Version 1.1", "apache license", "version 1.1"),
+    ("apache-1.1", "Licensed under the Apache Software License, Version 1.1", "apache software license", "version 1.1"),
     ("apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("cc-by-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-sa-4.0", "Licensed under CC BY-SA 4.0"),
-    ("gpl-3.0", "licensed under the GNU General Public License, version 3"),
-    ("gpl-3.0", "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("cc-by-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License", "attribution 4.0"),
+    ("cc-by-3.0", "This work is licensed under a Creative Commons Attribution 3.0 Unported License", "attribution 3.0"),
+    ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0", "cc by nc 4.0"),
+    ("cc-by-nc-3.0", "Licensed under CC BY-NC 3.0", "cc by nc 3.0"),
+    ("cc-by-sa-4.0", "Licensed under CC BY-SA 4.0", "cc by sa 4.0"),
+    ("cc-by-sa-3.0", "Licensed under CC BY-SA 3.0", "cc by sa 3.0"),
+    ("gpl-2.0", "licensed under the GNU General Public License, version 2", "gnu general public license", "version 2"),
+    ("gpl-2.0", "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License", "gnu general public license", "version 2"),
+    ("gpl-3.0", "licensed under the GNU General Public License, version 3", "gnu general public license", "version 3"),
+    ("gpl-3.0", "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License", "gnu general public license", "version 3"),
+    ("lgpl-2.1", "licensed under the GNU Lesser General Public License, version 2.1", "gnu lesser general public license", "version 2.1"),
+    ("lgpl-2.1", "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License", "gnu lesser general public license", "version 2.1"),
+    ("lgpl-3.0", "licensed under the GNU Lesser General Public License, version 3", "gnu lesser general public license", "version 3"),
+    ("lgpl-3.0", "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License", "gnu lesser general public license", "version 3"),
+    ("agpl-3.0", "licensed under the GNU Affero General Public License, version 3", "gnu affero general public license", "version 3"),
+    ("agpl-3.0", "it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License", "gnu affero general public license", "version 3"),
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     ("mit-text", "Released under the MIT License"),
     ("mit-text", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla public license", "v. 2.0"),
+    ("mpl-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1", "mozilla public license", "version 1.1"),
 )
 #: Shorter runs of a template do not count.
 LEAST_RUN = 3
@@ -137,14 +152,26 @@ class Span(NamedTuple):
     start: int
     end: int
     covered: float
+    told: bool = True  # the text names this very licence and version
+
+
+def _tells(words: list[bytes], name: list[bytes], version: list[bytes]) -> bool:
+    """Whether ``name`` stands in ``words`` and the next version after it is ``version`` (if there is one to tell)."""
+    for at in range(len(words) - len(name) + 1):
+        if words[at : at + len(name)] == name:
+            rest = words[at + len(name) :]
+            if not version or version[0] in rest and rest[(i := rest.index(version[0])) : i + len(version)] == version:
+                return True
+    return False
 
 
 class Scanner:
     """Templates and phrases in one automaton.  A phrase counts wherever all its words stand."""
 
-    def __init__(self, phrases: dict[str, str], templates: tuple[tuple[str, str], ...]) -> None:
-        self.labels = [*phrases.values(), *(label for label, _ in templates)]
-        self.texts = [words_of(t) for t in [*phrases, *(text for _, text in templates)]]
+    def __init__(self, phrases: dict[str, str], templates: tuple[tuple[str, ...], ...]) -> None:
+        self.labels = [*phrases.values(), *(label for label, *_ in templates)]
+        self.texts = [words_of(t) for t in [*phrases, *(text for _, text, *_ in templates)]]
+        self.telling = [[] for _ in phrases] + [[words_of(t) for t in telling] for _, _, *telling in templates]
         self.phrases = len(phrases)
         self.least = min(map(len, self.texts), default=1)
         self.automaton = Automaton(self.texts)
@@ -172,22 +199,25 @@ class Scanner:
                     chain[1], chain[2] = run.end, end
                 else:
                     if chain:
-                        spans.append(self._span(number, chain))
+                        spans.append(self._span(number, chain, words))
                     chains[number] = [run.start, run.end, end, length]
-        spans += [self._span(number, chain) for number, chain in chains.items()]
+        spans += [self._span(number, chain, words) for number, chain in chains.items()]
         return sorted(places, key=lambda s: (s.start, s.end)), sorted(spans, key=lambda s: (s.start, s.end, s.label))
 
-    def _span(self, number: int, chain: list[int]) -> Span:
-        return Span(self.labels[number], chain[0], chain[1], min(1.0, chain[3] / len(self.texts[number])))
+    def _span(self, number: int, chain: list[int], words: list[bytes]) -> Span:
+        covered = min(1.0, chain[3] / len(self.texts[number]))
+        name, version = [*self.telling[number], [], []][:2]
+        told = covered < COVERED or not name or _tells(words[chain[0] : chain[1] + LARGEST_GAP], name, version)
+        return Span(self.labels[number], chain[0], chain[1], covered, told)
 
 
-def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: tuple[tuple[str, str], ...] = TEMPLATES) -> DataFrame:
+def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: tuple[tuple[str, ...], ...] = TEMPLATES) -> DataFrame:
     """Licences named or quoted in every row of ``docs`` (doc_id, text).
 
     Returns doc_id; n_words; n_base, the places where a phrase stands, with
     first_word and last_word, their smallest and largest start (words from
     0, null without a place); base_labels of these places and labels, which
-    adds the templates found to ``COVERED`` at least (both distinct, sorted
+    adds the templates found to ``COVERED`` at least whose version the text names (both distinct, sorted
     and joined by commas); score, the largest share of a phrase or template
     that was found; and spans (label, start, end, covered).  A null text
     counts as empty.
@@ -207,10 +237,10 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
                 base, spans = scanner.scan(words)
                 starts = [s.start for s in base]
                 named = {s.label for s in base}
-                found = named | {s.label for s in spans if s.covered >= COVERED}
+                found = named | {s.label for s in spans if s.covered >= COVERED and s.told}
                 score = max([0.0, *(s.covered for s in base), *(s.covered for s in spans)])
                 first, last = (starts[0], starts[-1]) if starts else (None, None)
-                rows.append((len(words), len(base), first, last, ",".join(sorted(named)), ",".join(sorted(found)), score, [s._asdict() for s in base + spans]))
+                rows.append((len(words), len(base), first, last, ",".join(sorted(named)), ",".join(sorted(found)), score, [dict(zip(Span._fields[:4], s, strict=False)) for s in base + spans]))
             kinds = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64(), kind]
             columns = [pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds)]
             names = ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "spans"]

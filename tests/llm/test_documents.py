@@ -197,6 +197,23 @@ def test_licenses(spark):
     assert (found[3].base_labels, found[3].first_word) == ("cc-by", 2)
 
 
+def test_licence_versions_are_told_apart(spark):
+    notice = "it under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version"
+    texts = {
+        "Licensed under the GNU General Public License, version 2": "gpl,gpl-2.0",
+        "Licensed under the GNU General Public License (GPL), version 3": "gpl,gpl-3.0",
+        "Licensed under the GNU General Public License": "gpl",
+        notice.format("", 2): "gpl,gpl-2.0",
+        notice.format("", 3): "gpl,gpl-3.0",
+        notice.format("Lesser ", "2.1"): "lgpl-2.1",
+        "Licensed under the Apache License, Version 1.1": "apache,apache-1.1",
+        "Licensed under the Apache License, Version 2.0. Licensed under the GNU General Public License, version 3": "apache,apache-2.0,gpl,gpl-3.0",
+        "Licensed under CC BY-SA 4.0": "cc-by,cc-by-sa-4.0",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {list(texts)[r.doc_id]: r.labels for r in scan_licenses(docs).collect()} == texts
+
+
 def test_toxicity_is_learnt(spark, docs):
     rng = random.Random(3)
     rows = [(i, " ".join(rng.choices(["calm", "kind", "green", "tall", "road"], k=30) + ["vile"] * (i % 3 == 0)), int(i % 3 == 0)) for i in range(900)]
