@@ -15,8 +15,10 @@ from paymart.llm.packing import pack, token_pieces
 from paymart.llm.repeated_passages import without_repeats
 from paymart.llm.secrets import BASE_RULES, count_kind, describe, findings
 from paymart.llm.sharding import shard_by_bytes
+from paymart.llm.token_counts import count_tokens
 from paymart.llm.top_scores import top_inner_products
 from paymart.llm.toxicity import LIMIT, score, train
+from paymart.llm.whitening import whiten
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -88,3 +90,17 @@ def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 20 words that stand earlier."""
     left = without_repeats(_table(spark, data_dir, "documents"), length=20)
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tokens every document has, and whether that exceeds a sequence of 2048.
+
+    The environment variable TOKENIZER_DIR names the tokenizer's folder.
+    """
+    counts = count_tokens(_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector on the 32 axes of largest variance, uncorrelated and of variance one."""
+    return whiten(_table(spark, data_dir, "embeddings"), components=32)

@@ -19,18 +19,18 @@ from paymart.llm.words import mix, span_hashes
 #: How the tokenizer splits text into words before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = "<|endoftext|>"
-_LETTER, _NUMBER, _SPACE, _OTHER, _UNKNOWN = range(5)
+LETTER, NUMBER, SPACE, OTHER, UNKNOWN = range(5)
 _SPACES = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-_ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
+ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 _KNOWN_WORDS = 1_000_000
 
 
 @cache
-def _symbols() -> tuple[np.ndarray, np.ndarray]:
+def code_points() -> tuple[np.ndarray, np.ndarray]:
     """Kind and hash value of every code point."""
-    kinds = {"L": _LETTER, "N": _NUMBER}
-    kind = np.fromiter((_UNKNOWN if (c := unicodedata.category(chr(i))) == "Cn" else kinds.get(c[0], _OTHER) for i in range(sys.maxunicode + 1)), np.uint8)
-    kind[_SPACES] = _SPACE
+    kinds = {"L": LETTER, "N": NUMBER}
+    kind = np.fromiter((UNKNOWN if (c := unicodedata.category(chr(i))) == "Cn" else kinds.get(c[0], OTHER) for i in range(sys.maxunicode + 1)), np.uint8)
+    kind[_SPACES] = SPACE
     return kind, mix(np.arange(1, sys.maxunicode + 2, dtype=np.uint64))
 
 
@@ -62,7 +62,7 @@ class Encoder:
         code = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
         ends = np.cumsum([len(t) for t in texts], dtype=np.int64)
         start, end, odd = _word_spans(code, ends)
-        number, distinct = pd.factorize(span_hashes(code, start, end, _symbols()[1]))
+        number, distinct = pd.factorize(span_hashes(code, start, end, code_points()[1]))
         if len(self._slot) > _KNOWN_WORDS:
             self._forget()
         slot = np.fromiter(map(self._slot.get, distinct.tolist(), repeat(-1)), np.int64, len(distinct))
@@ -114,7 +114,7 @@ def _word_spans(code: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     it, other white space is a word up to there, and short endings after an
     apostrophe stand alone.
     """
-    kind = _symbols()[0][code]
+    kind = code_points()[0][code]
     n = len(code)
     begins = np.ones(n + 1, bool)
     begins[1:n] = kind[1:] != kind[:-1]
@@ -122,15 +122,15 @@ def _word_spans(code: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     text_start = np.zeros(n + 1, bool)
     text_start[0] = text_start[ends] = True
     # The last white space before a word is cut off; a plain blank joins the word.
-    last = np.flatnonzero((kind == _SPACE) & begins[1:] & ~text_start[1:])
+    last = np.flatnonzero((kind == SPACE) & begins[1:] & ~text_start[1:])
     begins[last] = True
     begins[last[code[last] == 0x20] + 1] = False
     quote = np.flatnonzero((code == 0x27) & begins[:-1] & begins[1:] & ~text_start[1:])
-    for ending in _ENDINGS:
+    for ending in ENDINGS:
         at = quote[quote + len(ending) < n]
         for i, letter in enumerate(ending, 1):
             at = at[(code[at + i] == ord(letter)) & ~text_start[at + i]]
         begins[at + 1] = False
         begins[at + 1 + len(ending)] = True
     start = np.flatnonzero(begins[:n])
-    return start, np.append(start[1:], n) if n else start, np.flatnonzero(kind == _UNKNOWN)
+    return start, np.append(start[1:], n) if n else start, np.flatnonzero(kind == UNKNOWN)
