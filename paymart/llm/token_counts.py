@@ -24,7 +24,9 @@ from paymart.llm.tokens import ENDINGS, NUMBER, SPACE, UNKNOWN, code_points
 from paymart.llm.words import span_hashes, text_slices
 
 #: Text bytes whose words meet in one group; it bounds the memory of a task.
-GROUPED = 32 << 20
+GROUPED = 8 << 20
+#: Words encoded together; an encoding takes far more room than its count.
+ENCODED = 16_384
 
 _LISTS = "bucket int, block long, words array<string>, doc array<int>, word array<int>, times array<int>, ids array<long>, bytes array<long>, known array<long>"
 _SUMS = "block long, doc array<int>, tokens array<long>, ids array<long>, bytes array<long>, known array<long>"
@@ -132,8 +134,11 @@ def _piece_sums(path: str) -> Callable[[pa.Table], pa.Table]:
 
     def add(lists: pa.Table) -> pa.Table:
         words = pc.list_flatten(lists["words"]).combine_chunks().dictionary_encode()
-        encoded = Tokenizer.from_file(path).encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)
-        pieces = np.array([len(e) for e in encoded], np.int64)[words.indices.to_numpy()]
+        tokenizer, distinct = Tokenizer.from_file(path), words.dictionary
+        counts = np.zeros(len(distinct), np.int64)
+        for at in range(0, len(distinct), ENCODED):
+            counts[at : at + ENCODED] = [len(e) for e in tokenizer.encode_batch_fast(distinct[at : at + ENCODED].to_pylist(), add_special_tokens=False)]
+        pieces = counts[words.indices.to_numpy()]
         each = pc.list_value_length(lists["words"]).to_numpy()
         doc, listed = _values(lists["doc"])
         row = np.repeat(np.arange(len(lists)), listed)
