@@ -28,8 +28,11 @@ GROUPED = 8 << 20
 #: Words encoded together; an encoding takes far more room than its count.
 ENCODED = 16_384
 
-_LISTS = "bucket int, block long, words array<string>, doc array<int>, word array<int>, times array<int>, ids array<long>, bytes array<long>, known array<long>"
-_SUMS = "block long, doc array<int>, tokens array<long>, ids array<long>, bytes array<long>, known array<long>"
+#: Texts, and uses of a word in one text, that a list entry can tell apart.
+_MOST = np.iinfo(np.int16).max
+
+_LISTS = "bucket int, block long, words string, texts array<int>, doc array<short>, times array<short>, ids array<long>, bytes array<long>, known array<long>"
+_SUMS = "block long, doc array<short>, tokens array<long>, ids array<long>, bytes array<long>, known array<long>"
 
 
 def lowered(text: str) -> str:
@@ -62,64 +65,81 @@ def _lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(values))
 
 
+def _known(tokenizer: Tokenizer, special: list[str], texts: list[str], plain: list[str]) -> np.ndarray:
+    """Counts of the texts that only the tokenizer reads rightly, with special tokens or unassigned symbols; else -1."""
+    code = np.frombuffer("".join(plain).encode("utf-32-le", "surrogatepass"), np.uint32)
+    ends = np.cumsum([len(t) for t in plain])
+    odd = set(np.searchsorted(ends, np.flatnonzero(code_points()[0][code] == UNKNOWN), "right").tolist())
+    odd |= {i for i, t in enumerate(texts) if any(s in t for s in special)}
+    known = np.full(len(texts), -1, np.int64)
+    for i in odd:
+        known[i] = len(tokenizer.encode(texts[i], add_special_tokens=False).ids)
+    return known
+
+
+def _word_uses(plain: list[str], buckets: int) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words by bucket, and how often each text uses them.
+
+    Returns each word's bucket, the words, and, word by word, in how many
+    texts it stands, in which, and how often there.
+    """
+    joined = "\n".join(plain) + "\n"
+    code = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
+    start, end = word_spans(code)
+    doc = np.searchsorted(np.cumsum([len(t) + 1 for t in plain]), start, "right")
+    number, distinct = pd.factorize(span_hashes(code, start, end, code_points()[1]))
+    first = np.empty(len(distinct), np.int64)
+    first[number[::-1]] = np.arange(len(number))[::-1]
+    bucket = (distinct % np.uint64(buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    pairs, times = np.unique(place[number] * len(plain) + doc, return_counts=True)
+    if times.max(initial=0) > _MOST:
+        parts = -(-times // _MOST)
+        pairs, times = np.repeat(pairs, parts), np.concatenate([np.diff([*range(0, t, _MOST), t]) for t in times.tolist()])
+    first = first[order]
+    words = [joined[a:b] for a, b in zip(start[first].tolist(), end[first].tolist(), strict=True)]
+    word, doc = np.divmod(pairs, max(1, len(plain)))
+    return bucket[order], words, np.bincount(word, minlength=len(words)), doc.astype(np.int16), times.astype(np.int16)
+
+
 def _frequencies(path: str, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Word frequencies of blocks of texts, one row per block and bucket of words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_file(path)
         special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-        kinds, values = code_points()
         block = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for rows in text_slices(batch):
-                texts = [t or "" for t in rows.column("text").to_pylist()]
-                plain = [lowered(t) for t in texts]
-                joined = "\n".join(plain) + "\n"
-                code = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
-                ends = np.cumsum([len(t) + 1 for t in plain])
-                # Texts that only the tokenizer itself can read rightly: with special tokens or unassigned symbols.
-                odd = set(np.searchsorted(ends, np.flatnonzero(kinds[code] == UNKNOWN), "right").tolist())
-                odd |= {i for i, t in enumerate(texts) if any(s in t for s in special)}
-                known = np.zeros(len(texts), np.int64)
-                for i in odd:
-                    known[i] = len(tokenizer.encode(texts[i], add_special_tokens=False).ids)
-                start, end = word_spans(code)
-                doc = np.searchsorted(ends, start, "right")
-                if odd:
-                    keep = ~np.isin(doc, list(odd))
-                    start, end, doc = start[keep], end[keep], doc[keep]
-                number, distinct = pd.factorize(span_hashes(code, start, end, values))
-                first = np.empty(len(distinct), np.int64)
-                first[number[::-1]] = np.arange(len(number))[::-1]
-                # Number the words bucket by bucket, so that each bucket's lists are one stretch.
-                bucket = (distinct % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
-                place = np.empty(len(order), np.int64)
-                place[order] = np.arange(len(order))
-                pairs, times = np.unique(place[number] * len(texts) + doc, return_counts=True)
-                word, doc = pairs // max(1, len(texts)), pairs % max(1, len(texts))
-                own = block % buckets
-                used = np.union1d(bucket, [own])
-                words = np.bincount(bucket, minlength=buckets)[used]
-                before = np.repeat(np.cumsum(words) - words, words)
-                listed = np.bincount(bucket[order][word], minlength=buckets)[used]
-                spelled = [joined[a:b] for a, b in zip(start[first[order]].tolist(), end[first[order]].tolist(), strict=True)]
-                mine = np.where(used == own, len(texts), 0)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(used, pa.int32()),
-                        pa.array(np.full(len(used), block), pa.int64()),
-                        _lists(pa.array(spelled, pa.string()), words),
-                        _lists(doc.astype(np.int32), listed),
-                        _lists((word - before[word]).astype(np.int32), listed),
-                        _lists(times.astype(np.int32), listed),
-                        _lists(rows.column("doc_id"), mine),
-                        _lists(pc.fill_null(pc.binary_length(rows.column("text")), 0).cast(pa.int64()), mine),
-                        _lists(known, mine),
-                    ],
-                    ["bucket", "block", "words", "doc", "word", "times", "ids", "bytes", "known"],
-                )
-                block += 1
+        slices = (s.slice(at, _MOST) for b in batches for s in text_slices(b) for at in range(0, len(s), _MOST))
+        for rows in slices:
+            texts = [t or "" for t in rows.column("text").to_pylist()]
+            plain = [lowered(t) for t in texts]
+            known = _known(tokenizer, special, texts, plain)
+            del texts
+            bucket, words, spread, doc, times = _word_uses([t if k < 0 else "" for t, k in zip(plain, known, strict=True)], buckets)
+            # One bucket also carries the rows themselves.
+            own = block % buckets
+            used = np.union1d(bucket, [own])
+            begin = np.searchsorted(bucket, used)
+            end = np.searchsorted(bucket, used, "right")
+            reach = np.concatenate([[0], np.cumsum(spread)])
+            mine = np.where(used == own, len(rows), 0)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(used, pa.int32()),
+                    pa.array(np.full(len(used), block), pa.int64()),
+                    pa.array(["\n".join(words[a:b]) for a, b in zip(begin.tolist(), end.tolist(), strict=True)], pa.string()),
+                    _lists(spread.astype(np.int32), end - begin),
+                    _lists(doc, reach[end] - reach[begin]),
+                    _lists(times, reach[end] - reach[begin]),
+                    _lists(rows.column("doc_id"), mine),
+                    _lists(pc.fill_null(pc.binary_length(rows.column("text")), 0).cast(pa.int64()), mine),
+                    _lists(np.maximum(known, 0), mine),
+                ],
+                ["bucket", "block", "words", "texts", "doc", "times", "ids", "bytes", "known"],
+            )
+            block += 1
 
     return count
 
@@ -133,21 +153,20 @@ def _piece_sums(path: str) -> Callable[[pa.Table], pa.Table]:
     """Cut each distinct word of a bucket into pieces once and add up the pieces of every document."""
 
     def add(lists: pa.Table) -> pa.Table:
-        words = pc.list_flatten(lists["words"]).combine_chunks().dictionary_encode()
+        spread, each = _values(lists["texts"])
+        spelled = lists["words"].filter(pa.array(each > 0))
+        words = pc.list_flatten(pc.split_pattern(spelled, "\n")).combine_chunks().dictionary_encode()
         tokenizer, distinct = Tokenizer.from_file(path), words.dictionary
         counts = np.zeros(len(distinct), np.int64)
         for at in range(0, len(distinct), ENCODED):
             counts[at : at + ENCODED] = [len(e) for e in tokenizer.encode_batch_fast(distinct[at : at + ENCODED].to_pylist(), add_special_tokens=False)]
-        pieces = counts[words.indices.to_numpy()]
-        each = pc.list_value_length(lists["words"]).to_numpy()
+        tokens = np.repeat(counts[words.indices.to_numpy()], spread) * _values(lists["times"])[0]
         doc, listed = _values(lists["doc"])
-        row = np.repeat(np.arange(len(lists)), listed)
-        tokens = pieces[(np.cumsum(each) - each)[row] + _values(lists["word"])[0]] * _values(lists["times"])[0]
-        pairs, which = np.unique(row << 32 | doc, return_inverse=True)
+        pairs, which = np.unique(np.repeat(np.arange(len(lists)) << 16, listed) | doc, return_inverse=True)
         sums = np.zeros(len(pairs), np.int64)
         np.add.at(sums, which, tokens)
-        sizes = np.bincount(pairs >> 32, minlength=len(lists))
-        doc_lists, sum_lists = _lists((pairs & 0xFFFFFFFF).astype(np.int32), sizes), _lists(sums, sizes)
+        sizes = np.bincount(pairs >> 16, minlength=len(lists))
+        doc_lists, sum_lists = _lists((pairs & 0xFFFF).astype(np.int16), sizes), _lists(sums, sizes)
         return pa.table([lists["block"], doc_lists, sum_lists, lists["ids"], lists["bytes"], lists["known"]], ["block", "doc", "tokens", "ids", "bytes", "known"])
 
     return add
