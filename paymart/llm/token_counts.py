@@ -25,8 +25,8 @@ from paymart.llm.words import span_hashes, text_slices
 
 #: Text bytes whose words meet in one group; it bounds the memory of a task.
 GROUPED = 8 << 20
-#: Words encoded together; an encoding takes far more room than its count.
-ENCODED = 16_384
+#: Text bytes whose word frequencies are counted together.
+COUNTED = 1 << 20
 
 #: Texts, and uses of a word in one text, that a list entry can tell apart.
 _MOST = np.iinfo(np.int16).max
@@ -111,7 +111,7 @@ def _frequencies(path: str, buckets: int) -> Callable[[Iterator[pa.RecordBatch]]
         tokenizer = Tokenizer.from_file(path)
         special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         block = TaskContext.get().partitionId() << 32
-        slices = (s.slice(at, _MOST) for b in batches for s in text_slices(b) for at in range(0, len(s), _MOST))
+        slices = (s.slice(at, _MOST) for b in batches for s in text_slices(b, size=COUNTED) for at in range(0, len(s), _MOST))
         for rows in slices:
             texts = [t or "" for t in rows.column("text").to_pylist()]
             plain = [lowered(t) for t in texts]
@@ -156,10 +156,10 @@ def _piece_sums(path: str) -> Callable[[pa.Table], pa.Table]:
         spread, each = _values(lists["texts"])
         spelled = lists["words"].filter(pa.array(each > 0))
         words = pc.list_flatten(pc.split_pattern(spelled, "\n")).combine_chunks().dictionary_encode()
-        tokenizer, distinct = Tokenizer.from_file(path), words.dictionary
-        counts = np.zeros(len(distinct), np.int64)
-        for at in range(0, len(distinct), ENCODED):
-            counts[at : at + ENCODED] = [len(e) for e in tokenizer.encode_batch_fast(distinct[at : at + ENCODED].to_pylist(), add_special_tokens=False)]
+        tokenizer = Tokenizer.from_file(path)
+        # One by one: encoding in batches starts threads, whose memory stays with the worker.
+        pieces = (len(tokenizer.encode(w.as_py(), add_special_tokens=False)) for w in words.dictionary)
+        counts = np.fromiter(pieces, np.int64, len(words.dictionary))
         tokens = np.repeat(counts[words.indices.to_numpy()], spread) * _values(lists["times"])[0]
         doc, listed = _values(lists["doc"])
         pairs, which = np.unique(np.repeat(np.arange(len(lists)) << 16, listed) | doc, return_inverse=True)

@@ -60,14 +60,14 @@ class Words(NamedTuple):
     data: np.ndarray
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows of about ``SLICE_BYTES`` of text, at least one row each."""
+def text_slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows of about ``size`` bytes of text, at least one row each."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     total = np.cumsum(sizes, dtype=np.int64)
     at = 0
     while at < batch.num_rows:
         before = total[at - 1] if at else 0
-        stop = max(at + 1, int(np.searchsorted(total, before + SLICE_BYTES, "right")))
+        stop = max(at + 1, int(np.searchsorted(total, before + size, "right")))
         yield batch.slice(at, stop - at)
         at = stop
 
