@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 
 from paymart.config import AGE_NOT_INFORMED
 
-# A rule table is configuration; refuse anything that is clearly not one.
-MAX_RULES = 1000
-
-
 def age_band(
     col: Column | str, rules: Sequence[tuple[str, str]], default: str = AGE_NOT_INFORMED
 ) -> Column:
@@ -33,19 +29,10 @@ def age_band(
 def age_band_rule_sets(rules_df: DataFrame) -> dict[str, list[tuple[str, str]]]:
     """Read every rule set of the age-band rule table, each in ``rule_order``.
 
-    The table is small fixed configuration (a handful of rows per set);
-    repeated rows are copies and are dropped.  Its size is checked before
-    it is brought to the driver, in a single read for all sets.
+    The table is fixed configuration, a handful of rows per set that become
+    one expression; repeated rows are copies and are dropped.
     """
-    rows = (
-        rules_df.select("rule_set", "rule_order", "pattern", "band")
-        .distinct()
-        .orderBy("rule_set", "rule_order")
-        .limit(MAX_RULES + 1)
-        .collect()
-    )
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"the age-band rule table has more than {MAX_RULES} rules")
+    rows = rules_df.select("rule_set", "rule_order", "pattern", "band").distinct().orderBy("rule_set", "rule_order").collect()
     sets: dict[str, list] = {}
     for r in rows:
         sets.setdefault(r["rule_set"], []).append(r)

@@ -28,11 +28,6 @@ def normalize_category(
     other value stays upper-cased, so a half-accented spelling is kept as is.
     """
     labels = ADMIN_LABELS if admin_labels is None else admin_labels
-    cleaned = F.upper(trim_spaces(col))
-    expr = F.when(cleaned.isNull() | (cleaned == ""), F.lit(missing))
-    by_target: dict[str, list[str]] = {}
-    for raw, target in labels.items():
-        by_target.setdefault(target, []).append(raw)
-    for target, raws in by_target.items():
-        expr = expr.when(cleaned.isin(raws), F.lit(target))
-    return expr.otherwise(cleaned)
+    cleaned = F.nullif(F.upper(trim_spaces(col)), F.lit(""))
+    sentinels = F.create_map(*[F.lit(text) for pair in labels.items() for text in pair])
+    return F.coalesce(F.try_element_at(sentinels, cleaned) if labels else cleaned, cleaned, F.lit(missing))

@@ -40,6 +40,13 @@ def is_valid_month(col: Column | str) -> Column:
     return F.coalesce(_c(col).rlike(r"^[0-9]{4}(0[1-9]|1[0-2])\z"), F.lit(False))
 
 
+def month_before(year: Column, month: Column) -> Column:
+    """The ``YYYYMM`` text of the calendar month before; months outside 1 to 12 count on across years."""
+    index = year * 12 + month - 2
+    text = (F.floor(index / 12) * 100 + F.pmod(index, F.lit(12)) + 1).cast("bigint").cast("string")
+    return F.lpad(text, 6, "0")
+
+
 def month_index(col: Column | str) -> Column:
     """Months since year 0 for a valid period, so calendar neighbours differ by one."""
     c = _c(col)

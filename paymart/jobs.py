@@ -2,25 +2,26 @@
 
 ``data_dir`` is a folder holding the raw extracts (``payment_extract_a``,
 ``payment_extract_b``), the extract manifest and the age-band rule table as
-Parquet.  Jobs over the star share one lazily built, persisted model of the
-folder per Spark application (see :mod:`paymart.plans.model`).
+Parquet.  Jobs over the cleaned table and the star read the layers stored for
+the folder, which are built again when its files have changed.
 """
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymart.operators import profile as profiles
-from paymart.plans import audit, quality, reports
+from paymart.operators.setops import union_extracts
+from paymart.plans import audit, insights, quality, reports
 from paymart.plans import refresh as refresh_plan
 from paymart.plans import silver as silver_plan
-from paymart.plans.incremental import incremental_refresh
+from paymart.plans.incremental import MaintainedMonths, incremental_refresh
 from paymart.plans.model import model_for
-from paymart.sources.warehouse import warehouse_for
+from paymart.sources.extracts import read_extracts
+from paymart.sources.warehouse import SNAPSHOTS, warehouse_for
 from paymart.streaming.landing import land_all
 from paymart.streaming.monthly_trend import run_monthly_trend
 
@@ -158,31 +159,39 @@ def volume_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 # Landing, cleaning and audits of the raw deliveries.
 # ---------------------------------------------------------------------------
 
-_REFRESHES: dict = {}
+_REFRESHES: dict = {}  # refreshes already looked up, by application and snapshot
 _REFRESHING = threading.RLock()
 _STREAMING = threading.Lock()
+_MAINTAINING = threading.Lock()
 
 
 def _warehouse(spark: SparkSession, data_dir: str):
     return warehouse_for(spark, data_dir)
 
 
+def _version(spark: SparkSession, data_dir: str) -> str:
+    """The state of all input files behind the stored layers."""
+    m = model_for(spark, data_dir)
+    return refresh_plan.input_version(spark, data_dir, [*(s.table_name for s in m.manifest), "extract_manifest", "age_band_rules"])
+
+
 def _refresh(spark: SparkSession, data_dir: str, force: bool = False):
     """The stored layers of ``data_dir``, built when they are missing, out of date or ``force`` asks for it.
 
-    They lie in a folder named for the state of the input files, so layers
-    that an earlier application stored are used as long as the input stays.
+    A finished refresh is kept as a snapshot named for the state of the input
+    files, so all its tables belong together, whatever is written meanwhile,
+    and later applications use them as long as the input stays.
     """
     m = model_for(spark, data_dir)
+    w = _warehouse(spark, data_dir)
     with _REFRESHING:
-        version = refresh_plan.input_version(spark, data_dir, [*(s.table_name for s in m.manifest), "extract_manifest", "age_band_rules"])
-        key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), version)
-        if force or key not in _REFRESHES:
-            w = _warehouse(spark, data_dir)
-            w.root = f"{w.root}/{version}"
-            stored = None if force else refresh_plan.stored_refresh(w, m.manifest)
-            _REFRESHES[key] = stored or refresh_plan.refresh(w, m.extracts, m.manifest, m.coded_rules, m.scope)
-        return _REFRESHES[key]
+        version = _version(spark, data_dir)
+        if force or not w.exists(SNAPSHOTS, version):
+            refresh_plan.refresh(w, m.extracts, m.manifest, m.coded_rules, m.scope, snapshot=version)
+        latest = (spark.sparkContext.applicationId, w.path(SNAPSHOTS, version))
+        if latest not in _REFRESHES:
+            _REFRESHES[latest] = refresh_plan.stored_refresh(w, m.manifest, version)
+        return _REFRESHES[latest]
 
 
 def bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,7 +235,7 @@ def count_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct cleaned region, nature and purpose values with row counts."""
-    return silver_plan.category_review(model_for(spark, data_dir).silver)
+    return silver_plan.category_review(_refresh(spark, data_dir).silver())
 
 
 def unparsed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,7 +249,7 @@ def extract_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months delivered by both extracts and how many rows repeat exactly."""
     m = model_for(spark, data_dir)
     names = [s.name for s in m.manifest]
-    return audit.extract_overlap(m.extracts[names[0]], m.extracts[names[1]])
+    return audit.extract_overlap(m.tagged, names[0], names[1])
 
 
 def extract_period_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,18 +260,22 @@ def extract_period_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scope_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the cleaned table may feed the star build."""
-    m = model_for(spark, data_dir)
-    return quality.scope_guard(m.silver, m.scope)
+    try:
+        profile = _refresh(spark, data_dir).profile()
+    except quality.ScopeGuardError:  # the refresh stopped there, after it stored the profile
+        profile = _warehouse(spark, data_dir).table(refresh_plan.SILVER, refresh_plan.PROFILE_TABLE)
+    return quality.scope_guard(profile)
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any ten cleaned rows."""
-    return profiles.preview_rows(model_for(spark, data_dir).silver, 10)
+    return profiles.preview_rows(_refresh(spark, data_dir).silver(), 10)
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and ordered column names of the cleaned table."""
-    return profiles.table_shape(model_for(spark, data_dir).silver)
+    r = _refresh(spark, data_dir)
+    return r.profile().select("rows", F.array(*[F.lit(c) for c in r.silver().columns]).alias("columns"))
 
 
 def raw_age_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,12 +289,12 @@ def raw_age_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last period and row count of the cleaned rows."""
-    return profiles.period_profile(model_for(spark, data_dir).silver)
+    return _refresh(spark, data_dir).profile().select("first_period", "last_period", "rows")
 
 
 def amount_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, unparsed amounts and amount range of the cleaned rows."""
-    return profiles.amount_profile(model_for(spark, data_dir).silver)
+    return _refresh(spark, data_dir).profile().select("rows", F.col("null_amount").alias("null_amounts"), "min_amount", "max_amount")
 
 
 # ---------------------------------------------------------------------------
@@ -327,7 +340,8 @@ def fact_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def regional_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The concentration view over the stored star."""
     result = _refresh(spark, data_dir)
-    return spark.table(result.concentration_view_name()).orderBy("period", "role", "region")
+    with _REFRESHING:
+        return refresh_plan.define_concentration_view(result).orderBy("period", "role", "region")
 
 
 def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,8 +369,7 @@ def dq_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_period_validity(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = model_for(spark, data_dir)
-    return quality.dq_period_validity(m.silver, m.scope)
+    return quality.dq_period_validity(_refresh(spark, data_dir).profile())
 
 
 def dq_period_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,11 +381,11 @@ def dq_type_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.dq_null_counts(model_for(spark, data_dir).silver)
+    return quality.dq_null_counts(_refresh(spark, data_dir).profile())
 
 
 def dq_negative_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.dq_negative_counts(model_for(spark, data_dir).silver)
+    return quality.dq_negative_counts(_refresh(spark, data_dir).profile())
 
 
 def dq_domain_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -426,8 +439,10 @@ def streaming_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     m = model_for(spark, data_dir)
     w = _warehouse(spark, data_dir)
     specs = [(s.name, s.table_name + ".parquet") for s in m.manifest]
+    # A stream knows its files by name: replaced ones are a new stream's.
+    root = f"{w.root}/streams/{_version(spark, data_dir)}"
     with _STREAMING:
-        return land_all(spark, data_dir, specs, f"{w.root}/bronze_stream", f"{w.root}/_streams/landing")
+        return land_all(spark, data_dir, specs, f"{root}/bronze", f"{root}/progress/landing")
 
 
 def streaming_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -435,23 +450,22 @@ def streaming_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     m = model_for(spark, data_dir)
     w = _warehouse(spark, data_dir)
     globs = [s.table_name + ".parquet" for s in m.manifest]
+    root = f"{w.root}/streams/{_version(spark, data_dir)}"
     with _STREAMING:
-        return run_monthly_trend(
-            spark, data_dir, globs, f"{w.root}/gold_stream/monthly_trend", f"{w.root}/_streams/monthly_trend", m.scope
-        )
+        return run_monthly_trend(spark, data_dir, globs, f"{root}/monthly_trend", f"{root}/progress/monthly_trend", m.scope)
 
 
 def incremental_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply extracts in landing order, each replacing the months it delivers."""
+    """Apply new or changed extracts in landing order, each replacing the months it delivers."""
     m = model_for(spark, data_dir)
-    w = _warehouse(spark, data_dir)
-    folder = w.new_folder("incremental")
-    return incremental_refresh(m.extracts, m.manifest, m.coded_rules, f"{folder}/payments", f"{folder}/fact_payments", m.scope)
+    versions = {s.name: refresh_plan.input_version(spark, data_dir, [s.table_name, "age_band_rules"]) for s in m.manifest}
+    with _MAINTAINING:
+        return incremental_refresh(MaintainedMonths(_warehouse(spark, data_dir), m.coded_rules, m.scope), m.extracts, m.manifest, versions)
 
 
 def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of the average ticket per nature."""
-    return reports.approx_ticket_quantiles(model_for(spark, data_dir).silver)
+    return reports.approx_ticket_quantiles(_refresh(spark, data_dir).silver())
 
 
 def approx_pattern_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -482,3 +496,81 @@ def age_group_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def regional_flow_matrix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly payer-to-receiver region totals."""
     return reports.regional_flow_matrix_by_month(_star(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Explanations, dashboards and deliveries.
+# ---------------------------------------------------------------------------
+
+
+def business_report_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the eight business reports of one version of the star and return an index of them."""
+    result = _refresh(spark, data_dir)
+    book = [
+        reports.monthly_trend, reports.payer_age_ranking, reports.age_pair_ranking, reports.purpose_mix_by_age,
+        reports.top_natures_by_region, reports.usage_patterns, reports.role_comparison, reports.concentration_report,
+    ]
+    return refresh_plan.store_reports(result, {report.__name__: report(result.star()) for report in book})
+
+
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both totals by month, payer region, payer age group and nature, with all subtotals."""
+    return insights.dashboard_cube(_star(spark, data_dir))
+
+
+def growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each region, age group, nature, purpose and channel adds to the growth from 2023 to 2024."""
+    return insights.growth_drivers(_star(spark, data_dir))
+
+
+def usage_by_income_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions, value and transactions per inhabitant by year and income band."""
+    return insights.usage_by_income_band(_star(spark, data_dir), model_for(spark, data_dir).table("income_reference"))
+
+
+def essential_spending_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each expense class's share of monthly transactions and value."""
+    return insights.essential_spending_share(_star(spark, data_dir), model_for(spark, data_dir).table("purpose_classes"))
+
+
+def regional_purpose_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which purposes are typical of a payer region, against the whole country."""
+    return insights.regional_purpose_profile(_star(spark, data_dir))
+
+
+def quality_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of missing or invalid values per month and column, with alerts where it rose."""
+    return quality.quality_drift(_refresh(spark, data_dir).silver())
+
+
+def delivery_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the second extract changes in months that the first one delivered too."""
+    m = model_for(spark, data_dir)
+    cleaned = [silver_plan.silver_table([df], m.coded_rules, m.scope).withColumn("extract", F.lit(name)) for name, df in m.extracts.items()]
+    first, second = (s.name for s in m.manifest[:2])
+    return audit.delivery_revisions(union_extracts(*cleaned), first, second)
+
+
+def repeated_row_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far repeated raw rows inflate each month's transactions and value."""
+    m = model_for(spark, data_dir)
+    return audit.repeated_row_impact(m.raw, m.scope)
+
+
+def misread_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amounts whose dot is a decimal point: stored for review as delivered, and their weight per extract and month."""
+    m = model_for(spark, data_dir)
+    rows = audit.misread_rows(m.tagged, m.scope)
+    _warehouse(spark, data_dir).publish(rows.where("suspect").drop("suspect", "amount"), refresh_plan.QUALITY, "misread_amounts")
+    return audit.misread_amounts(rows)
+
+
+def csv_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild every layer from the CSV files that the manifest of ``data_dir`` names; return the cleaned table.
+
+    A file may be a folder of part files.  Only the manifest and the age-band
+    rules are Parquet.
+    """
+    m = model_for(spark, data_dir)
+    result = refresh_plan.refresh(_warehouse(spark, data_dir), read_extracts(spark, data_dir, fmt="csv"), m.manifest, m.coded_rules, m.scope)
+    return result.silver()

@@ -23,20 +23,3 @@ def table_shape(df: DataFrame) -> DataFrame:
 def distinct_values(df: DataFrame, cols: Sequence[str], n: int) -> DataFrame:
     """Up to ``n`` distinct value tuples of ``cols``; which ones is left open."""
     return df.select(*cols).distinct().limit(n)
-
-
-def period_profile(df: DataFrame, col: str = "period") -> DataFrame:
-    """First and last period as text and the row count."""
-    return df.agg(
-        F.min(col).alias("first_period"), F.max(col).alias("last_period"), F.count(F.lit(1)).alias("rows")
-    )
-
-
-def amount_profile(df: DataFrame, col: str = "amount") -> DataFrame:
-    """Rows, nulls after parsing, and the smallest and largest parsed value."""
-    return df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col(col).isNull()).alias("null_amounts"),
-        F.min(col).alias("min_amount"),
-        F.max(col).alias("max_amount"),
-    )

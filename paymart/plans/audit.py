@@ -4,45 +4,102 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paymart.config import DEFAULT_SCOPE, SOURCE_COLUMNS, Scope
+from paymart.functions.keys import null_default
+from paymart.functions.money import parse_count, parse_locale_amount
 from paymart.functions.periods import within
 from paymart.sources.extracts import ExtractSpec
 
 
-def extract_overlap(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Months delivered in both extracts, with how many second-extract rows repeat the first.
+def extract_overlap(tagged: DataFrame, first: str, second: str) -> DataFrame:
+    """Months delivered in both extracts, with how many rows of ``second`` repeat one of ``first``.
 
-    ``identical_rows`` counts rows of ``second`` equal in all twelve source
-    columns (null equal to null) to some row of ``first``.  Both extracts are
-    first narrowed to the months they share (a broadcast semi-join on the
-    small month list), then reduced to distinct rows -- the second with a
-    count per distinct row -- so a row repeated millions of times crosses
-    the null-safe semi-join as one row; repeated rows still each count.
+    ``tagged`` has all rows with their extract.  They are grouped once by the
+    twelve source columns, which keeps nulls equal to nulls and reduces
+    repeated rows before the shuffle; months are added up from those groups.
     """
-    counts_a = first.where(F.col("AnoMes").isNotNull()).groupBy(F.col("AnoMes").alias("period")).agg(
-        F.count(F.lit(1)).alias("rows_a")
-    )
-    counts_b = second.where(F.col("AnoMes").isNotNull()).groupBy(F.col("AnoMes").alias("period")).agg(
-        F.count(F.lit(1)).alias("rows_b")
-    )
-    both = counts_a.join(counts_b, on="period", how="inner")
-    # Only months delivered twice can hold repeated rows: narrow both extracts to them first.
-    months = both.select(F.col("period").alias("AnoMes"))
-    a_rows = first.join(months, on="AnoMes", how="left_semi").select(*SOURCE_COLUMNS).distinct()
-    b_rows = (
-        second.join(months, on="AnoMes", how="left_semi")
-        .groupBy(*SOURCE_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-    )
-    cond = [b_rows[c].eqNullSafe(a_rows[c]) for c in SOURCE_COLUMNS]
-    same = b_rows.join(a_rows, on=cond, how="left_semi")
-    identical = same.groupBy(F.col("AnoMes").alias("period")).agg(F.sum("_copies").alias("identical_rows"))
-    return both.join(identical, on="period", how="left").select(
-        "period", "rows_a", "rows_b", F.coalesce(F.col("identical_rows"), F.lit(0)).cast("bigint").alias("identical_rows")
-    )
+    copies = [F.count_if(F.col("extract") == name).alias(side) for name, side in ((first, "rows_a"), (second, "rows_b"))]
+    rows = tagged.where(F.col("AnoMes").isNotNull()).groupBy(*SOURCE_COLUMNS).agg(*copies)
+    repeated = F.sum(F.when(F.col("rows_a") > 0, F.col("rows_b")).otherwise(0))
+    months = rows.groupBy(F.col("AnoMes").alias("period")).agg(F.sum("rows_a").alias("rows_a"), F.sum("rows_b").alias("rows_b"), repeated.alias("identical_rows"))
+    return months.where("rows_a > 0 AND rows_b > 0")
+
+
+def delivery_revisions(cleaned: DataFrame, first: str, second: str) -> DataFrame:
+    """What a re-delivered month changes: combinations added, withdrawn, changed or unchanged, with both totals.
+
+    ``cleaned`` has cleaned rows with their extract.  Rows of both extracts
+    are summed side by side in one grouping, so a combination that only one
+    of them has stays, and each month's rows add up to both deliveries.
+    """
+    sides = {"a": F.col("extract") == first, "b": F.col("extract") == second}
+    months = cleaned.groupBy("period").agg(*[F.max(is_side).alias(side) for side, is_side in sides.items()]).where("a AND b").select("period")
+    keys = [F.col("period"), *[null_default(c).alias(c) for c in ("payer_type", "receiver_type")]]
+    keys += [F.col(c) for c in ("payer_age_group", "receiver_age_group", "payer_region", "receiver_region", "nature", "purpose", "channel")]
+    sums = [F.count_if(is_side).alias(f"rows_{side}") for side, is_side in sides.items()]
+    sums += [F.sum(F.when(is_side, F.col(c))).alias(f"{c}_{side}") for side, is_side in sides.items() for c in ("txn_count", "amount")]
+    groups = cleaned.join(months, "period", "left_semi").groupBy(*keys).agg(*sums)
+    same = F.col("txn_count_a").eqNullSafe(F.col("txn_count_b")) & F.col("amount_a").eqNullSafe(F.col("amount_b"))
+    change = F.when(F.col("rows_a") == 0, "added").when(F.col("rows_b") == 0, "withdrawn").when(same, "unchanged").otherwise("changed")
+
+    def total(column: str, kind: str, name: str) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).cast(kind).alias(name)
+
+    return groups.groupBy("period", change.alias("change")).agg(
+        F.count(F.lit(1)).alias("combinations"),
+        *[total(f"txn_count_{side}", "bigint", f"transactions_{side}") for side in sides],
+        *[total(f"amount_{side}", "decimal(28,2)", f"value_{side}") for side in sides],
+    ).orderBy("period", "change")
+
+
+def repeated_row_impact(raw: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Each month's totals over all raw rows, and with every repeated row counted once.
+
+    Rows are the same when all twelve source columns are, nulls included.
+    One grouping counts the copies, so both totals come from it.
+    """
+    rows = raw.where(within("AnoMes", scope.first, scope.last)).groupBy(*SOURCE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    read = rows.select(F.col("AnoMes").alias("period"), "copies", parse_count("QUANTIDADE").alias("txn_count"), parse_locale_amount("VALOR").alias("amount"))
+    return read.groupBy("period").agg(
+        F.sum("copies").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.sum(F.col("txn_count") * F.col("copies")).cast("bigint").alias("total_transactions"),
+        F.sum(F.col("amount") * F.col("copies").cast("decimal(18,0)")).cast("decimal(28,2)").alias("total_value_brl"),
+        F.sum("txn_count").cast("bigint").alias("once_transactions"),
+        F.sum("amount").cast("decimal(28,2)").alias("once_value_brl"),
+    ).orderBy("period")
+
+
+#: Money whose dots group thousands: 1.234 or 1.234,56.  Any other dot is taken for a decimal point here.
+GROUPED_THOUSANDS = r"^[+-]?[0-9]{1,3}([.][0-9]{3})+(,[0-9]*)?\z"
+
+
+def misread_rows(tagged: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Raw rows in scope with their amount, and whether its dot looks like a decimal point.
+
+    The cleaning rules drop every dot, so ``1234.56`` is read a hundredfold.
+    """
+    text = F.translate("VALOR", " \t\n\r\x0b\f", "")
+    amount = parse_locale_amount("VALOR")
+    suspect = amount.isNotNull() & text.contains(".") & ~text.rlike(GROUPED_THOUSANDS)
+    return tagged.where(within("AnoMes", scope.first, scope.last)).withColumns({"amount": amount, "suspect": suspect})
+
+
+def misread_amounts(rows: DataFrame) -> DataFrame:
+    """How many rows of :func:`misread_rows` are suspect per extract and month, and their weight in its value."""
+
+    def total(amount: Column) -> Column:
+        return F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(28,2)")
+
+    return rows.groupBy("extract", F.col("AnoMes").alias("period")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if("suspect").alias("suspect_rows"),
+        total(F.when(F.col("suspect"), F.col("amount"))).alias("suspect_value_brl"),
+        total(F.col("amount")).alias("total_value_brl"),
+    ).orderBy("extract", "period")
 
 
 def extract_period_audit(

@@ -10,12 +10,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paymart.config import AGE_BANDS, DEFAULT_SCOPE, SHARE_TOLERANCE, Scope
-from paymart.functions.periods import is_six_digits, is_valid_month, within
+from paymart.config import AGE_BANDS, AGE_NOT_INFORMED, DEFAULT_SCOPE, NOT_INFORMED, SHARE_TOLERANCE, Scope
+from paymart.functions.periods import is_six_digits, is_valid_month, month_before, period_month, period_year, within
 from paymart.plans.star import DIMENSIONS, FACT_KEYS
 
 # The twelve columns of the cleaned table that must not be null.
@@ -52,13 +52,35 @@ def _unpivot_counts(one_row: DataFrame, names: Sequence[str], name_col: str, val
     )
 
 
-def scope_guard(silver: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """One row: rows, first and last period, and whether the star may be built."""
-    prof = silver.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.min("period").alias("first_period"),
-        F.max("period").alias("last_period"),
-    )
+def cleaned_measures(scope: Scope = DEFAULT_SCOPE) -> dict[str, Column]:
+    """Figures about the cleaned table, by name, that one pass over its rows gives."""
+    p = F.col("period")
+    measures = {
+        "rows": F.count(F.lit(1)),
+        "first_period": F.min(p),
+        "last_period": F.max(p),
+        "out_of_scope": F.count_if(F.coalesce(~within(p, scope.first, scope.last), F.lit(True)) & p.isNotNull()),
+        "bad_format": F.count_if(~is_six_digits(p)),
+        "bad_month": F.count_if(~is_valid_month(p)),
+        "min_amount": F.min("amount"),
+        "max_amount": F.max("amount"),
+        "negative_amount": F.count_if(F.col("amount") < 0),
+        "negative_txn_count": F.count_if(F.col("txn_count") < 0),
+    }
+    return measures | {f"null_{c}": F.count_if(F.col(c).isNull()) for c in CRITICAL_COLUMNS}
+
+
+def measured(silver: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """The one row of :func:`cleaned_measures`, for a cleaned table without a stored profile."""
+    return silver.agg(*[measure.alias(name) for name, measure in cleaned_measures(scope).items()])
+
+
+def scope_guard(profile: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """One row: rows, first and last period, and whether the star may be built.
+
+    Like the other checks of the cleaned table it reads its ``profile``, the row of :func:`measured`.
+    """
+    prof = profile.select("rows", "first_period", "last_period")
     passed = F.coalesce(
         (F.col("rows") > 0)
         & (F.col("first_period") >= F.lit(scope.first))
@@ -68,11 +90,6 @@ def scope_guard(silver: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     return prof.withColumn("passed", passed)
 
 
-def enforce_scope_guard(silver: DataFrame, scope: Scope = DEFAULT_SCOPE) -> dict:
-    """Evaluate the guard (a one-row result) and stop the build when it fails."""
-    return check_guard(scope_guard(silver, scope).first().asDict(), scope)
-
-
 def check_guard(profile: Mapping, scope: Scope = DEFAULT_SCOPE) -> dict:
     """Guard verdict from an already measured profile (rows, first and last period)."""
     rows, first, last = profile.get("rows") or 0, profile.get("first_period"), profile.get("last_period")
@@ -94,16 +111,9 @@ def dq_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def dq_period_validity(silver: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def dq_period_validity(profile: DataFrame) -> DataFrame:
     """Period range, rows out of scope, rows not six digits, rows not a real month."""
-    p = F.col("period")
-    return silver.agg(
-        F.min(p).alias("min_period"),
-        F.max(p).alias("max_period"),
-        F.count_if(F.coalesce(~within(p, scope.first, scope.last), F.lit(True)) & p.isNotNull()).alias("out_of_scope"),
-        F.count_if(~is_six_digits(p)).alias("bad_format"),
-        F.count_if(~is_valid_month(p)).alias("bad_month"),
-    )
+    return profile.select(F.col("first_period").alias("min_period"), F.col("last_period").alias("max_period"), "out_of_scope", "bad_format", "bad_month")
 
 
 def dq_period_coverage(dim_period: DataFrame) -> DataFrame:
@@ -126,18 +136,35 @@ def dq_type_contract(spark: SparkSession, schema: T.StructType, contract=TYPE_CO
     return spark.createDataFrame(rows, out_schema)
 
 
-def dq_null_counts(silver: DataFrame, cols: Sequence[str] = CRITICAL_COLUMNS) -> DataFrame:
-    """Null rows per critical column, all counted in one pass."""
-    one = silver.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-    return _unpivot_counts(one, cols, "column_name", "null_rows")
+def dq_null_counts(profile: DataFrame, cols: Sequence[str] = CRITICAL_COLUMNS) -> DataFrame:
+    """Null rows per critical column."""
+    return _unpivot_counts(profile.select(*[F.col(f"null_{c}").alias(c) for c in cols]), cols, "column_name", "null_rows")
 
 
-def dq_negative_counts(silver: DataFrame) -> DataFrame:
+def dq_negative_counts(profile: DataFrame) -> DataFrame:
     """Rows with a negative amount and with a negative count; zero is allowed."""
-    return silver.agg(
-        F.count_if(F.col("amount") < 0).alias("negative_amount"),
-        F.count_if(F.col("txn_count") < 0).alias("negative_txn_count"),
-    )
+    return profile.select("negative_amount", "negative_txn_count")
+
+
+def quality_drift(silver: DataFrame, threshold: float = 0.01) -> DataFrame:
+    """Each month's share of missing or invalid values per column, with an alert where it rose sharply.
+
+    A value is faulty when it is null, blank, a sentinel for missing data or
+    negative.  One grouping counts all columns; months are compared only then.
+    """
+    fields = CRITICAL_COLUMNS[1:]
+
+    def faulty(field: str) -> Column:
+        c = F.col(field)
+        return c.isNull() | (c < 0 if field in ("amount", "txn_count") else F.trim(c).isin("") | c.isin(NOT_INFORMED, AGE_NOT_INFORMED))
+
+    months = silver.groupBy("period").agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(faulty(f)).alias(f) for f in fields])
+    rows = months.select("period", "rows", F.inline(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("faulty_rows")) for f in fields])))
+    rows = rows.withColumn("faulty_share", F.col("faulty_rows") / F.col("rows"))
+    previous = rows.select(F.col("period").alias("_before"), "field", F.col("faulty_share").alias("previous_share"))
+    joined = rows.withColumn("_before", month_before(period_year("period"), period_month("period"))).join(previous, ["_before", "field"], "left")
+    risen = F.coalesce(F.col("faulty_share") - F.col("previous_share") > threshold, F.lit(False))
+    return joined.select("period", "field", "rows", "faulty_rows", "faulty_share", "previous_share", risen.alias("alert")).orderBy("period", "field")
 
 
 def dq_domain_nulls(dim_party: DataFrame) -> DataFrame:
@@ -260,22 +287,12 @@ def finding(df: DataFrame, check: str, subject, metric, observed, passed) -> Dat
     )
 
 
-def cleaned_table_findings(silver: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """Period validity, null counts and negative counts of the cleaned table from one scan.
-
-    One aggregate computes every count; its single row is unpivoted into
-    report rows, so the table is read once for all three checks.
-    """
-    p = F.col("period")
-    counts = {
-        "period_validity|out_of_scope": F.count_if((p < F.lit(scope.first)) | (p > F.lit(scope.last))),
-        "period_validity|bad_format": F.count_if(~is_six_digits(p)),
-        "period_validity|bad_month": F.count_if(~is_valid_month(p)),
-        "negative_count|amount": F.count_if(F.col("amount") < 0),
-        "negative_count|txn_count": F.count_if(F.col("txn_count") < 0),
-    }
-    counts.update({f"null_count|{c}": F.count_if(F.col(c).isNull()) for c in CRITICAL_COLUMNS})
-    return _findings_from_counts(silver, counts, "payments")
+def cleaned_table_findings(profile: DataFrame) -> DataFrame:
+    """Period validity, null counts and negative counts of the cleaned table, from its stored profile."""
+    names = {f"period_validity|{n}": n for n in ("out_of_scope", "bad_format", "bad_month")}
+    names |= {f"null_counts|{c}": f"null_{c}" for c in CRITICAL_COLUMNS}
+    names |= {f"negative_counts|{c}": f"negative_{c}" for c in ("amount", "txn_count")}
+    return _findings_from_counts(profile, {n: F.first(c) for n, c in names.items()}, "payments")
 
 
 def fact_findings(fact: DataFrame, keys: Sequence[str] = FACT_KEYS) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from functools import reduce
 from pathlib import Path
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Mapping
@@ -33,6 +34,10 @@ log = logging.getLogger(__name__)
 
 BRONZE, SILVER, GOLD, QUALITY = "bronze", "silver", "gold", "quality"
 SILVER_TABLE = "payments"
+PROFILE_TABLE = "payments_profile"
+REPORTS = "reports"
+# Part of every stored layer's version: raise it when rules or columns change, so that layers are built again.
+LAYOUT = 1
 CONCENTRATION_VIEW = "regional_concentration"
 
 
@@ -49,6 +54,10 @@ class RefreshResult:
     def silver(self) -> DataFrame:
         return self.warehouse.table(SILVER, SILVER_TABLE)
 
+    def profile(self) -> DataFrame:
+        """One row of figures about the cleaned table, saved when it was written."""
+        return self.warehouse.table(SILVER, PROFILE_TABLE)
+
     def star(self) -> Star:
         """The stored star, in the version that the refresh of this result wrote."""
         if self._star is None:
@@ -86,20 +95,19 @@ def land_extracts(
     return {spec.name: spec.table_name for spec in specs}
 
 
-def publish_silver(warehouse: Warehouse, silver: DataFrame) -> dict:
-    """Write the cleaned table without allowing a schema change; profile it in the same pass."""
+def publish_silver(warehouse: Warehouse, silver: DataFrame, scope: Scope = DEFAULT_SCOPE) -> dict:
+    """Write the cleaned table without allowing a schema change; profile it in the same pass.
+
+    The profile is stored beside the table, so that checks of ranges, nulls
+    and faults are answered without reading the table again.
+    """
     obs = Observation("silver_profile")
-    observed = silver.observe(
-        obs,
-        F.count(F.lit(1)).alias("rows"),
-        F.min("period").alias("first_period"),
-        F.max("period").alias("last_period"),
-        F.count_if(F.col("amount").isNull()).alias("null_amounts"),
-        F.min("amount").alias("min_amount"),
-        F.max("amount").alias("max_amount"),
-    )
+    measures = quality.cleaned_measures(scope)
+    observed = silver.observe(obs, *[measure.alias(name) for name, measure in measures.items()])
     warehouse.publish(observed, SILVER, SILVER_TABLE, replace_schema=False)
     profile = dict(obs.get)
+    schema = silver.agg(*[measure.alias(name) for name, measure in measures.items()]).schema
+    warehouse.publish(warehouse.spark.createDataFrame([tuple(profile[name] for name in measures)], schema).coalesce(1), SILVER, PROFILE_TABLE)
     log.info("cleaned table profile: %s", profile)
     return profile
 
@@ -151,6 +159,8 @@ def quality_findings(result: RefreshResult, scope: Scope = DEFAULT_SCOPE) -> Dat
     silver = result.silver()
     star = result.star()
     dims = star.dims()
+    guard = quality.scope_guard(result.profile(), scope)
+    bands = quality.dq_domain_distribution(star.dim_party)
     counts = quality.dq_row_counts({**result.landed_tables(), SILVER_TABLE: silver, **dims, "fact_payments": star.fact})
     coverage = quality.dq_period_coverage(star.dim_period)
     types = quality.dq_type_contract(spark, silver.schema)
@@ -163,12 +173,15 @@ def quality_findings(result: RefreshResult, scope: Scope = DEFAULT_SCOPE) -> Dat
     f = quality.finding
     parts = [
         f(counts, "row_count", "table_name", F.lit("rows"), "row_count", F.col("row_count") > 0),
-        quality.cleaned_table_findings(silver, scope),
+        f(guard, "scope_guard", F.lit(SILVER_TABLE), F.lit("first_period,last_period"), F.concat_ws(",", "first_period", "last_period"), F.col("passed")),
+        quality.cleaned_table_findings(result.profile()),
         quality.fact_findings(star.fact),
         f(coverage, "period_coverage", F.lit("dim_period"), F.lit("distinct_months"), "distinct_months", F.col("distinct_months") > 0),
         f(types, "type_contract", "column_name", "expected", "actual", F.col("passed")),
         f(domain_nulls, "domain_nulls", F.lit("dim_party.age_group"), F.lit("null_rows"), "null_age_groups", F.col("null_age_groups") == 0),
         f(violations, "domain_violation", F.lit("dim_party.age_group"), F.lit("value"), "age_group", F.lit(False)),
+        f(bands, "domain_distribution", F.concat(F.lit("dim_party.age_group="), F.coalesce("age_group", F.lit("null"))), F.lit("rows"), "rows",
+          F.col("age_group").isNotNull()),
         f(orphans, "orphan_keys", "key_column", F.lit("orphan_values"), "orphan_values", F.col("orphan_values") == 0),
         f(shares.withColumn("_s", F.concat_ws("/", "period", "role")), "share_sums", "_s", F.lit("value_ok,transaction_ok"),
           F.concat_ws(",", F.col("sum_value_share").cast("string"), F.col("sum_transaction_share").cast("string")),
@@ -203,9 +216,13 @@ def refresh(
     rules,
     scope: Scope = DEFAULT_SCOPE,
     declared_months_only: bool = False,
+    snapshot: str | None = None,
 ) -> RefreshResult:
     """Rebuild every layer from the raw extracts and store the quality report.
 
+    Readers of the snapshot named by ``snapshot`` switch to the new layers
+    once all of them are complete.
+
     Months delivered by several extracts are stored as a table and their number is logged.  With
     ``declared_months_only`` each extract contributes only the months its
     manifest entry declares, which removes such double deliveries from the
@@ -220,11 +237,13 @@ def refresh(
     if declared_months_only:
         by_name = {spec.name: declared_rows(by_name[spec.name], spec) for spec in specs}
     cleaned = silver_plan.silver_table(list(by_name.values()), rules, scope)
-    result.silver_profile = publish_silver(warehouse, cleaned)
+    result.silver_profile = publish_silver(warehouse, cleaned, scope)
     result.guard = quality.check_guard(result.silver_profile, scope)
     build_star(warehouse, result.silver())
     define_concentration_view(result)
     warehouse.publish(quality_findings(result, scope).coalesce(1), QUALITY, "report")
+    if snapshot:
+        warehouse.save_snapshot(snapshot)
     return result
 
 
@@ -238,20 +257,35 @@ def input_version(spark: SparkSession, data_dir: str, tables: Iterable[str]) ->
     """A short digest of the names, sizes and times of the tables' files; it changes with the input."""
     paths = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    seen = []
+    seen: list[tuple] = [("layout", LAYOUT)]
     for table in sorted(tables):
         path = paths(f"{data_dir}/{table}.parquet")
         files = path.getFileSystem(conf).listFiles(path, True)
         while files.hasNext():
             file = files.next()
             seen.append((table, file.getPath().getName(), file.getLen(), file.getModificationTime()))
-    return hashlib.sha1(repr(sorted(seen)).encode()).hexdigest()[:10]
+    return hashlib.sha1(repr(sorted(seen, key=repr)).encode()).hexdigest()[:10]
 
 
-def stored_refresh(warehouse: Warehouse, specs: list[ExtractSpec]) -> RefreshResult | None:
-    """The latest refresh under the warehouse's root, or None; the quality report is written last."""
-    if not warehouse.exists(QUALITY, "report"):
-        return None
-    result = RefreshResult(warehouse, {spec.name: spec.table_name for spec in specs})
-    define_concentration_view(result)
-    return result
+def stored_refresh(warehouse: Warehouse, specs: list[ExtractSpec], snapshot: str) -> RefreshResult | None:
+    """The latest refresh that ended with this snapshot, or None."""
+    pinned = warehouse.snapshot(snapshot)
+    return pinned and RefreshResult(pinned, {spec.name: spec.table_name for spec in specs})
+
+
+def store_reports(result: RefreshResult, reports: Mapping[str, DataFrame]) -> DataFrame:
+    """Store reports of one version of the star, each as its own table, and return an index of them.
+
+    The index has a row per report: report, rows, and the sums of its columns
+    total_transactions and total_value_brl (null without such a column).
+    """
+    stored = publish_all(result.warehouse, REPORTS, reports)
+
+    def total(df: DataFrame, column: str, kind: str):
+        return (F.sum(column) if column in df.columns else F.lit(None)).cast(kind).alias(column)
+
+    entries = [
+        df.agg(F.count(F.lit(1)).alias("rows"), total(df, "total_transactions", "bigint"), total(df, "total_value_brl", "decimal(38,2)")).select(F.lit(name).alias("report"), "*")
+        for name, df in stored.items()
+    ]
+    return reduce(DataFrame.unionByName, entries)

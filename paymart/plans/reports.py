@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paymart.config import DEFAULT_SCOPE, REPORT_ROLE_PAYER, REPORT_ROLE_RECEIVER, Scope
-from paymart.functions.periods import is_valid_month, month_index, within
+from paymart.functions.periods import is_valid_month, month_before, month_index, within
 from paymart.operators.clustering import cluster_segments
 from paymart.operators.forecast import linear_trend_forecast
 from paymart.operators.graph import stationary_share
@@ -250,13 +250,6 @@ def _monthly(star: Star, scope: Scope) -> DataFrame:
     return scoped_totals(star, [], ["period", "year", "month"], scope)
 
 
-def _month_before():
-    """The ``YYYYMM`` text of the calendar month before ``year`` and ``month``; null without either."""
-    index = F.col("year") * 12 + F.col("month") - 2
-    text = (F.floor(index / 12) * 100 + F.pmod(index, F.lit(12)) + 1).cast("bigint").cast("string")
-    return F.lpad(text, 6, "0")
-
-
 def month_over_month_growth(star: Star, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Monthly totals with the relative change from the calendar month before.
 
@@ -265,7 +258,7 @@ def month_over_month_growth(star: Star, scope: Scope = DEFAULT_SCOPE) -> DataFra
     a join of the per-month aggregate (one row per month) to itself.
     """
     months = _monthly(star, scope)
-    cur = months.withColumn("_prev", _month_before())
+    cur = months.withColumn("_prev", month_before(F.col("year"), F.col("month")))
     prev = months.select(
         F.col("period").alias("_prev"),
         F.col("total_transactions").alias("_prev_tx"),
@@ -297,7 +290,7 @@ def channel_growth_by_month(star: Star, scope: Scope = DEFAULT_SCOPE) -> DataFra
     before = sums.select(
         F.col("period").alias("_period"), F.col("channel").alias("_channel"), F.col("total_transactions").alias("previous_transactions")
     )
-    same = (_month_before() == F.col("_period")) & F.col("channel").eqNullSafe(F.col("_channel"))
+    same = (month_before(F.col("year"), F.col("month")) == F.col("_period")) & F.col("channel").eqNullSafe(F.col("_channel"))
     change = F.col("total_transactions") - F.col("previous_transactions")
     growth = F.when(F.col("previous_transactions") != 0, change.cast("double") / F.col("previous_transactions"))
     return sums.join(before, same, "left").select(

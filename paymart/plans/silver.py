@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paymart.config import DEFAULT_SCOPE, SOURCE_COLUMNS, Scope
+from paymart.config import DEFAULT_SCOPE, SILVER_COLUMNS, SOURCE_COLUMNS, Scope
 from paymart.functions.ages import age_band
 from paymart.functions.labels import normalize_category, trim_spaces
 from paymart.functions.money import parse_count, parse_locale_amount
@@ -22,6 +22,9 @@ from paymart.sources.extracts import require_columns
 
 Rules = Sequence[tuple[str, str]]
 
+#: The cleaned table's columns and types.
+SILVER_SCHEMA = ", ".join(f"{c} {dict(amount='decimal(18,2)', txn_count='long').get(c, 'string')}" for c in SILVER_COLUMNS)
+
 
 def scoped_rows(raw: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Raw rows whose month text lies in scope, compared as text without trimming."""

@@ -13,11 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymart.config import NOTE_COLUMN, SOURCE_COLUMNS
-
-# A manifest lists delivered files; refuse one that is clearly not a manifest.
-MAX_MANIFEST_ROWS = 100_000
+from paymart.config import SOURCE_COLUMNS
 
+#: How delivered CSV files are written: with a header, quotes doubled inside quoted values, white space as it is.
+CSV_FORMAT = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 @dataclass(frozen=True)
 class ExtractSpec:
@@ -50,38 +49,25 @@ def read_extract(
     path: str,
     fmt: str = "parquet",
     delimiter: str = ",",
-    infer_schema: bool = False,
 ) -> DataFrame:
     """Read one extract with every column as text.
 
-    ``fmt`` is ``parquet`` or ``csv``.  CSV files are read with a header and,
-    unless ``infer_schema`` is set, without type inference; outer whitespace
-    is kept so the landed rows equal the file.
+    ``fmt`` is ``parquet`` or ``csv``; ``path`` may be a folder of files.
+    Every CSV file has a header, which must name the same columns in all of
+    them.  Quoted values may hold separators, quotes (doubled) and line
+    breaks, so a file is read by one task: deliver large extracts as many
+    files.  Outer white space is kept and an empty field is null.
     """
     if fmt == "csv":
-        df = (
-            spark.read.option("header", True)
-            .option("sep", delimiter)
-            .option("inferSchema", infer_schema)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("multiLine", True)
-            .csv(path)
-        )
-        return df if infer_schema else as_text(df)
+        options = {**CSV_FORMAT, "sep": delimiter, "enforceSchema": False, "multiLine": True}
+        df = spark.read.options(**options).csv(path)
+        return df.select([F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns])
     return as_text(spark.read.format(fmt).load(path))
 
 
 def read_manifest(spark: SparkSession, data_dir: str) -> list[ExtractSpec]:
-    """Read the extract manifest of a data folder, oldest landing first."""
-    rows = (
-        spark.read.parquet(os.path.join(data_dir, "extract_manifest.parquet"))
-        .orderBy("landed_at", "extract_name")
-        .limit(MAX_MANIFEST_ROWS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_MANIFEST_ROWS:
-        raise ValueError("extract manifest is too large to be a manifest")
+    """Read the extract manifest of a data folder, one row per delivery, oldest landing first."""
+    rows = spark.read.parquet(os.path.join(data_dir, "extract_manifest.parquet")).orderBy("landed_at", "extract_name").collect()
     return [
         ExtractSpec(
             r["extract_name"],
@@ -111,8 +97,3 @@ def read_extracts(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> d
             df = read_extract(spark, os.path.join(data_dir, spec.table_name + "." + fmt), fmt=fmt)
         out[spec.name] = require_columns(df, what=f"extract {spec.name!r}")
     return out
-
-
-def landed_columns(df: DataFrame) -> list[str]:
-    """The twelve source columns plus the note column, for a landed extract."""
-    return list(SOURCE_COLUMNS) + [NOTE_COLUMN]

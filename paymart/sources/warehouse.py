@@ -5,7 +5,8 @@ counts once it is complete.  So jobs may write and read the same table at the
 same time, a frame goes on reading the version it was made from, and a job
 restarted after a stop ends like an uninterrupted run.  Old versions are left
 to the storage's own rules.  The session catalog has a view of each table's
-latest version.
+latest version.  A snapshot names versions that belong together; readers of
+one go on seeing all of them, whatever is written meanwhile.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _CATALOG = threading.Lock()
+SNAPSHOTS = "snapshots"
 
 
 class SchemaMismatchError(RuntimeError):
@@ -68,6 +70,10 @@ class Warehouse:
     def exists(self, layer: str, name: str) -> bool:
         return self.path(layer, name) is not None
 
+    def has_folder(self, name: str) -> bool:
+        files, folder = self._files(f"{self.root}/{name}")
+        return files.exists(folder)
+
     def new_folder(self, kind: str) -> str:
         """A folder name that no other job uses; later names sort behind earlier ones."""
         return f"{self.root}/{kind}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -105,6 +111,21 @@ class Warehouse:
             self.spark.sql(f"CREATE OR REPLACE VIEW `{db}`.`{name}` AS SELECT * FROM {self.fmt}.`{target}`")
         return self.table(layer, name)
 
+    def save_snapshot(self, label: str) -> None:
+        """Make the versions this object wrote the latest snapshot of ``label``, all at once."""
+        rows = [(layer, name, path) for (layer, name), path in sorted(self._written.items())]
+        written = self.spark.createDataFrame(rows, "layer string, name string, path string")
+        written.coalesce(1).write.parquet(self.new_folder(f"{SNAPSHOTS}/{label}"))
+
+    def snapshot(self, label: str) -> Warehouse | None:
+        """This warehouse with the tables of the latest snapshot of ``label``; None without any."""
+        path = self.path(SNAPSHOTS, label)
+        if path is None:
+            return None
+        pinned = Warehouse(self.spark, self.root, self.prefix, self.fmt)
+        pinned._written = {(row["layer"], row["name"]): row["path"] for row in self.spark.read.parquet(path).collect()}
+        return pinned
+
     def table(self, layer: str, name: str) -> DataFrame:
         """Read a stored table from its files."""
         path = self.path(layer, name)
@@ -121,7 +142,9 @@ def warehouse_for(spark: SparkSession, data_dir: str, root: str | None = None) -
     sub-folder and namespace prefix so builds over different inputs never
     overwrite each other.
     """
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
+    # An address such as scheme://bucket/folder is absolute already.
+    place = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    digest = hashlib.sha1(place.encode()).hexdigest()[:10]
     if root is None:
         root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/paymart_{digest}"
     return Warehouse(spark, root, prefix=f"pm{digest}_")

@@ -10,7 +10,7 @@ import pytest
 
 from paymart.session import local_session
 
-TABLES = ("payment_extract_a", "payment_extract_b", "extract_manifest", "age_band_rules")
+TABLES = ("payment_extract_a", "payment_extract_b", "extract_manifest", "age_band_rules", "purpose_classes", "income_reference")
 
 
 def data_root() -> str:

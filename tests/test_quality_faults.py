@@ -17,17 +17,17 @@ def model(spark, sf001):
 
 
 def test_scope_guard_fails_on_out_of_scope_and_empty(spark, model):
-    assert quality.scope_guard(model.silver).first()["passed"] is True
+    assert quality.scope_guard(quality.measured(model.silver)).first()["passed"] is True
     bad = model.silver.unionByName(model.silver.limit(1).withColumn("period", F.lit("202501")))
-    row = quality.scope_guard(bad).first()
+    row = quality.scope_guard(quality.measured(bad)).first()
     assert row["passed"] is False
-    assert quality.dq_period_validity(bad).first()["out_of_scope"] == 1
+    assert quality.dq_period_validity(quality.measured(bad)).first()["out_of_scope"] == 1
     with pytest.raises(quality.ScopeGuardError):
-        quality.enforce_scope_guard(bad)
+        quality.check_guard(quality.measured(bad).first().asDict())
     empty = model.silver.limit(0)
-    assert quality.scope_guard(empty).first()["passed"] is False
+    assert quality.scope_guard(quality.measured(empty)).first()["passed"] is False
     with pytest.raises(quality.ScopeGuardError, match="empty"):
-        quality.enforce_scope_guard(empty)
+        quality.check_guard(quality.measured(empty).first().asDict())
 
 
 def test_type_contract_catches_changed_and_missing_columns(spark, model):
@@ -40,17 +40,17 @@ def test_type_contract_catches_changed_and_missing_columns(spark, model):
 
 
 def test_null_negative_and_measure_counts(spark, model):
-    base = quality.dq_null_counts(model.silver).collect()
+    base = quality.dq_null_counts(quality.measured(model.silver)).collect()
     one = model.silver.limit(1)
     seeded = model.silver.unionByName(one.withColumn("amount", F.lit(None).cast("decimal(18,2)"))).unionByName(
         one.withColumn("txn_count", F.lit(-1).cast("bigint"))
     )
     before = {r["column_name"]: r["null_rows"] for r in base}
-    after = {r["column_name"]: r["null_rows"] for r in quality.dq_null_counts(seeded).collect()}
+    after = {r["column_name"]: r["null_rows"] for r in quality.dq_null_counts(quality.measured(seeded)).collect()}
     assert after["amount"] == before["amount"] + 1
-    neg_before = quality.dq_negative_counts(model.silver).first()["negative_txn_count"]
-    assert quality.dq_negative_counts(seeded).first()["negative_txn_count"] == neg_before + 1
-    empty = quality.dq_negative_counts(model.silver.limit(0)).first()
+    neg_before = quality.dq_negative_counts(quality.measured(model.silver)).first()["negative_txn_count"]
+    assert quality.dq_negative_counts(quality.measured(seeded)).first()["negative_txn_count"] == neg_before + 1
+    empty = quality.dq_negative_counts(quality.measured(model.silver.limit(0))).first()
     assert empty["negative_amount"] == 0 and empty["negative_txn_count"] == 0
 
 
