@@ -26,10 +26,12 @@ LISTED = 128
 MOST_LISTS = 4_096
 #: A vector is listed, and a list is read, up to this ratio to the nearest centroid's distance.
 LIST_RATIO = 1.1
-READ_RATIO = 1.35
+READ_RATIO = 1.2
 COPIES = 4
-#: Longer lists are read in parts of about this many vectors.
-PART = 4_096
+#: Neighbouring lists that one task reads together, in parts of about this many entries, for this many queries at once.
+REGION = 32
+PART = 16_384
+BLOCK = 256
 _NEIGHBOURS = 24
 
 
@@ -98,24 +100,39 @@ class Centroids:
         return np.sqrt(np.maximum(0, 2 - 2 * (self.centres[which] @ query))).tolist()
 
 
-def _listing(index: Centroids, queries: bool) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _matrix(vectors: pd.Series) -> np.ndarray:
+    return np.concatenate(vectors.to_numpy()).reshape(len(vectors), -1)
+
+
+def _listing(index: Centroids) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The lists that each vector belongs to."""
+
     def lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            if not len(rows):
-                continue
-            unit = _unit(np.array(rows["embedding"].tolist(), np.float64))
-            if queries:
-                chosen = [index.near(u, READ_RATIO) for u in unit]
-            else:
-                distance = np.sqrt(np.maximum(0, 2 - 2 * (unit @ index.centres.T)))
+            if len(rows):
+                distance = np.sqrt(np.maximum(0, 2 - 2 * (_unit(_matrix(rows["embedding"])) @ index.centres.T)))
                 order = np.argsort(distance, axis=1, kind="stable")[:, :COPIES]
                 near = np.take_along_axis(distance, order, 1)
-                chosen = [o[n <= LIST_RATIO * n[0]].tolist() for o, n in zip(order, near, strict=True)]
-            yield rows.assign(list=chosen)
+                yield rows.assign(list=[o[n <= LIST_RATIO * n[0]].tolist() for o, n in zip(order, near, strict=True)])
 
     return lists
 
 
+def _asking(index: Centroids) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The lists that each query reads, one row per region."""
+
+    def regions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if len(rows):
+                chosen = [np.sort(index.near(u, READ_RATIO)) for u in _unit(_matrix(rows["embedding"]))]
+                parts = [np.split(c, np.flatnonzero(np.diff(c // REGION)) + 1) for c in chosen]
+                each = np.repeat(np.arange(len(rows)), [len(p) for p in parts])
+                lists = [p.tolist() for some in parts for p in some]
+                yield rows.iloc[each].assign(region=[p[0] // REGION for p in lists], lists=lists)
+
+    return regions
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """About the ``k`` vectors of largest cosine to each query.
 
@@ -136,31 +153,51 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5) -> Data
         return rows.selectExpr("vec_id as query_id", "1 as rank", "vec_id", "0D as score")
     lists = min(MOST_LISTS, -(-rows.count() // LISTED))
     index = Centroids(balanced_centroids(_unit(np.array(sample.tolist())), -(-len(sample) // lists)))
-    schema = "vec_id long, embedding array<double>, list array<int>"
-    listed, asked = (
-        frame.select("vec_id", "embedding").mapInPandas(_listing(index, queries), schema).withColumn("list", F.explode("list"))
-        for frame, queries in ((rows, False), (rows.where("asks"), True))
-    )
-    listed = cut(listed)
-    parts = listed.groupBy("list").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
-    listed = listed.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")).drop("parts")
-    asked = asked.join(parts, "list").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
-    found = asked.groupBy("list", "part").cogroup(listed.groupBy("list", "part")).applyInPandas(_reading(k), "query_id long, vec_id long, score double")
+    listed = rows.select("vec_id", "embedding").mapInPandas(_listing(index), "vec_id long, embedding array<double>, list array<int>")
+    listed = cut(listed.withColumn("list", F.explode("list")).withColumn("region", F.floor(F.col("list") / REGION).cast("int")))
+    asked = rows.where("asks").select("vec_id", "embedding").mapInPandas(_asking(index), "vec_id long, embedding array<double>, region int, lists array<int>")
+    parts = listed.groupBy("region").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
+    listed = listed.join(parts, "region").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")).drop("parts")
+    asked = asked.join(parts, "region").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+    found = asked.groupBy("region", "part").cogroup(listed.groupBy("region", "part")).applyInPandas(_reading(k), "query_id long, vec_id long, score double")
     return best(found.dropDuplicates(["query_id", "vec_id"]), k)
 
 
 def _reading(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """The best ``k`` of each query over all lists it reads in a region.
+
+    Matrix products pick the candidates, with every tie; those get their exact score.
+    """
+
     def read(queries: pd.DataFrame, listed: pd.DataFrame) -> pd.DataFrame:
-        out = [pd.DataFrame({"query_id": np.empty(0, np.int64), "vec_id": np.empty(0, np.int64), "score": np.empty(0)})]
-        if len(queries) and len(listed):
-            ids, rows = listed["vec_id"].to_numpy(), np.array(listed["embedding"].tolist())
-            norms = np.sqrt((rows * rows).sum(1))
-            for query, vector in zip(queries["vec_id"], queries["embedding"], strict=True):
-                score = (rows * vector).sum(1) / (norms * np.sqrt((vector * vector).sum()))
-                score[ids == query] = -np.inf
-                top = np.lexsort((ids, -score))[:k]
-                top = top[score[top] > -np.inf]
-                out.append(pd.DataFrame({"query_id": query, "vec_id": ids[top], "score": score[top]}))
-        return pd.concat(out)
+        none = pd.DataFrame({"query_id": np.empty(0, np.int64), "vec_id": np.empty(0, np.int64), "score": np.empty(0)})
+        if not len(queries) or not len(listed):
+            return none
+        ids, rows, lists = listed["vec_id"].to_numpy(), _matrix(listed["embedding"]), listed["list"].to_numpy()
+        asking, vectors = queries["vec_id"].to_numpy(), _matrix(queries["embedding"])
+        norms, lengths = (np.sqrt((x * x).sum(1)) for x in (rows, vectors))
+        unit_rows, unit_vectors = rows / norms[:, None], vectors / lengths[:, None]
+        reads = np.repeat(np.arange(len(queries)), queries["lists"].map(len))
+        read_lists = np.concatenate(queries["lists"].to_numpy())
+        out = [none]
+        for number in np.unique(lists):
+            members = np.flatnonzero(lists == number)
+            readers = reads[read_lists == number]
+            for at in range(0, len(readers), BLOCK):
+                some = readers[at : at + BLOCK]
+                score = unit_vectors[some] @ unit_rows[members].T
+                score[asking[some][:, None] == ids[members]] = -np.inf
+                least = np.partition(score, -min(k, len(members)), axis=1)[:, -min(k, len(members))]
+                query, member = np.nonzero((score >= least[:, None] - 1e-12) & (score > -np.inf))
+                query, member = some[query], members[member]
+                exact = (rows[member] * vectors[query]).sum(1) / (norms[member] * lengths[query])
+                out.append(_leading(pd.DataFrame({"query_id": asking[query], "vec_id": ids[member], "score": exact}), k))
+        return _leading(pd.concat(out), k)
 
     return read
+
+
+def _leading(found: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The ``k`` best vectors of each query, each once."""
+    found = found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]).drop_duplicates(["query_id", "vec_id"])
+    return found[found.groupby("query_id").cumcount() < k]
