@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paymart.llm.cluster import cut
@@ -21,6 +21,8 @@ from paymart.llm.cluster import cut
 #: Groups that one task spreads, and partial partitions that one task combines.
 GROUPS = 2_048
 COMBINED = 256
+#: Parts, of an even share each, that a text with more bytes than one is dealt into.
+PARTS = 16
 #: Rows that are numbered together.
 NUMBERED = 4_096
 
@@ -84,8 +86,8 @@ def shard_by_bytes(docs: DataFrame, shards: int = 8) -> DataFrame:
 
     A row's size is the UTF-8 bytes of its text and one more; a null text
     has none.  Rows with equal texts stay in one shard, unless together they
-    exceed an even share: then a hash of doc_id splits them into parts below
-    one.  Returns doc_id, size, text_crc32, shard and slot, which numbers the
+    exceed an even share: then they are numbered and dealt into equal parts of
+    a small part of one.  Returns doc_id, size, text_crc32, shard and slot, which numbers the
     rows of a shard from 0 without gaps.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -100,11 +102,14 @@ def shard_by_bytes(docs: DataFrame, shards: int = 8) -> DataFrame:
     key = ["text_hash", "text_crc32", "size"]
     n, total = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     copies = rows.groupBy(*key).agg(F.count("*").alias("copies"))
-    copies = cut(copies.withColumn("parts", F.ceil(F.col("copies") * F.col("size") * shards / max(total, 1)).cast("int")))
-    split = rows.join(copies.where("parts > 1"), key).withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("parts")).cast("int"))
-    whole = copies.where("parts = 1").select(*key, F.lit(0).alias("part"), (F.col("copies") * F.col("size")).alias("bytes"))
-    groups = whole.union(split.groupBy(*key, "part").agg(F.sum("size").alias("bytes")))
-    nodes = max(1, -(-copies.count() // GROUPS))
+    share = F.col("copies") * F.col("size") * shards / max(total, 1)
+    copies = cut(copies.withColumn("parts", F.when(share <= 1, 1).otherwise(F.least(F.col("copies"), F.ceil(share * PARTS))).cast("int")))
+    common = F.broadcast(copies.where("parts > 1"))  # less than one text per shard
+    split = _numbered(rows.join(common, key), key, F.ceil(F.col("copies") / NUMBERED)).withColumn("part", (F.col("slot") % F.col("parts")).cast("int"))
+    whole = rows.join(common, key, "left_anti").withColumn("part", F.lit(0))
+    rows = cut(split.select("doc_id", *key, "part").unionByName(whole.select("doc_id", *key, "part")))
+    groups = rows.groupBy(*key, "part").agg(F.sum("size").alias("bytes"))
+    nodes = max(1, -(-groups.count() // GROUPS))
     node = F.pmod(F.xxhash64(*key, "part", F.lit(2)), F.lit(nodes)).cast("long")
     kinds = "text_hash long, text_crc32 long, size long, part int, bytes long, node long, column long"
     spread = cut(groups.withColumn("node", node).groupBy("node").applyInPandas(_spreading(shards), kinds))
@@ -122,18 +127,14 @@ def shard_by_bytes(docs: DataFrame, shards: int = 8) -> DataFrame:
         if nodes == 1:
             break
     placed = spread.join(went, ["node", "column"]).select(*key, "part", F.col("shard").cast("int"))
+    dealt = cut(rows.join(placed, [*key, "part"]).select("doc_id", "size", "text_crc32", "shard"))
+    return _numbered(dealt, ["shard"], F.lit(max(1, -(-n // NUMBERED)))).select("doc_id", "size", "text_crc32", "shard", "slot")
 
-    parts = copies.where("parts > 1").select(*key, "parts")
-    part = F.when(F.col("parts").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("parts"))).cast("int")
-    dealt = cut(rows.join(parts, key, "left").withColumn("part", part).join(placed, [*key, "part"]).select("doc_id", "size", "text_crc32", "shard"))
-    return _numbered(dealt, -(-n // NUMBERED))
 
-
-def _numbered(rows: DataFrame, tasks: int) -> DataFrame:
-    """Add ``slot``: rows are numbered in small runs, which start where the earlier ones end."""
-    run = F.pmod(F.xxhash64("doc_id", "text_crc32", F.lit(3)), F.lit(max(1, tasks)))
-    rows = rows.withColumn("_run", run)
-    earlier = Window.partitionBy("shard").orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
-    starts = rows.groupBy("shard", "_run").count().select("shard", "_run", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_from"))
-    within = F.row_number().over(Window.partitionBy("shard", "_run").orderBy("doc_id", "text_crc32")) - 1
-    return rows.withColumn("_within", within).join(starts, ["shard", "_run"]).select("doc_id", "size", "text_crc32", "shard", (F.col("_from") + F.col("_within")).alias("slot"))
+def _numbered(rows: DataFrame, by: list[str], runs: Column) -> DataFrame:
+    """Add ``slot``, from 0 within ``by``: rows are numbered in ``runs`` small runs, which start where the earlier ones end."""
+    rows = rows.withColumn("_run", F.pmod(F.xxhash64("doc_id", "text_crc32", F.lit(3)), runs))
+    earlier = Window.partitionBy(*by).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy(*by, "_run").count().select(*by, "_run", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_from"))
+    within = F.row_number().over(Window.partitionBy(*by, "_run").orderBy("doc_id", "text_crc32")) - 1
+    return rows.withColumn("_within", within).join(starts, [*by, "_run"]).withColumn("slot", F.col("_from") + F.col("_within"))
