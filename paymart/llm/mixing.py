@@ -10,7 +10,7 @@ source and length, which grow far slower than the corpus.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paymart.llm.cluster import cut
@@ -19,6 +19,8 @@ from paymart.llm.cluster import cut
 MOST_COPIES = 3
 #: Documents of one source and length that are rounded together.
 ROUNDED = 256
+#: What counts as a word.
+WORD = r"[^\x20\x09-\x0D]+"
 _STEPS = 40
 _CLOSE = 1e-6
 
@@ -120,7 +122,19 @@ def _rounded(cells: DataFrame) -> DataFrame:
             .withColumn("_size", F.max(F.when(fits, F.col("size"))).over(source))
             .withColumn("copies", F.when(F.col("size") == F.col("_size"), F.col("copies") + change).otherwise(F.col("copies")))
         )
-    return cells.drop("_total", "_missing", "_size")
+    # What no whole document makes up: one more is taken where words are missing, and one is cut where they are too many.
+    missing = F.col("target") - F.sum(F.col("copies") * F.col("size")).over(source)
+    spare = F.when(F.col("_missing") > 0, MOST_COPIES * F.col("n") - F.col("copies")).otherwise(F.col("copies"))
+    long_enough = (F.abs("_missing") >= 1) & (F.col("size") >= F.abs("_missing")) & (spare > 0)
+    last = F.coalesce(F.col("size") == F.col("_size"), F.lit(False))
+    cut_off = F.when(F.col("_missing") > 0, F.col("size") - F.floor("_missing")).otherwise(F.floor(-F.col("_missing")))
+    return (
+        cells.withColumn("_missing", missing)
+        .withColumn("_size", F.min(F.when(long_enough, F.col("size"))).over(source))
+        .withColumn("copies", F.col("copies") + F.when(last & (F.col("_missing") > 0), 1).otherwise(0))
+        .withColumn("cut_off", F.when(last, cut_off).otherwise(0).cast("long"))
+        .drop("_total", "_missing", "_size")
+    )
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None) -> DataFrame:
@@ -131,15 +145,15 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None) -> DataFrame:
     ``cyclic_weights``.  All sources together keep their number of words.
     Returns a row per row of ``docs``: doc_id, source, size (words that
     blanks end; 0 for null), source_size, target, copies (0 to
-    ``MOST_COPIES``) and taken (copies * size).  The outcome depends on the
+    ``MOST_COPIES``) and taken (copies * size, less what is cut off one document
+    of a source to meet its target).  The outcome depends on the
     rows only, not on how they are dealt out.
     """
-    words = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
-    sized = cut(docs.select("doc_id", "source", words.cast("long").alias("size")))
+    sized = cut(docs.select("doc_id", "source", _words().alias("size")))
     cells = cut(sized.groupBy("source", "size").agg(F.count("*").alias("n")))
     sizes = cells.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"), F.sum("n").alias("source_rows"))
     sources = cut(source_targets(_same(sizes, cyclic_weights(sizes) if weights is None else weights, "source")))
-    copies = cut(_rounded(_balanced(cells, sources)).select("source", "size", "n", "copies", "source_size", "target"))
+    copies = cut(_rounded(_balanced(cells, sources)).select("source", "size", "n", "copies", "cut_off", "source_size", "target"))
     # Many documents of one source and length are split by a hash; each part rounds its own share.
     part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / ROUNDED))
     cell = Window.partitionBy("source", "size", "_part")
@@ -150,16 +164,28 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None) -> DataFrame:
     return (
         _same(sized, copies, "source", "size")
         .withColumn("_part", part)
-        .withColumn("copies", taken)
-        .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+        .withColumns({"copies": taken, "cut_off": F.when((rank == 1) & (F.col("_part") == 0) & (taken > 0), F.col("cut_off")).otherwise(0)})
+        .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size") - F.col("cut_off")).alias("taken"))
     )
 
 
+def _words() -> Column:
+    return F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def mixed(docs: DataFrame, weights: DataFrame | None = None) -> DataFrame:
     """``docs`` with each row repeated, or left out, as ``mix_sources`` decides.
 
+    Where a document is taken in part, the last of its copies ends early.
     Rows that share doc_id, source and length are taken equally often.
     """
-    keys = ["doc_id", "source"]
-    copies = mix_sources(docs, weights).where("copies > 0").groupBy(*keys).agg(F.max("copies").alias("_copies"))
-    return _same(docs, copies, *keys).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns)
+    keys = ["doc_id", "source", "size"]
+    taken = mix_sources(docs, weights).where("copies > 0").groupBy(*keys).agg(F.max("copies").alias("copies"), F.max("taken").alias("taken"))
+    # Whole rows travel as one column, so no column of theirs can clash with another.
+    rows = _same(docs.select(F.struct("*").alias("row"), "doc_id", "source", _words().alias("size")), taken, *keys)
+    rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    left = F.col("taken") - (F.col("copy") - 1) * F.col("size")
+    text = F.col("row.text")
+    begun = F.array_join(F.slice(F.regexp_extract_all(text.cast("string"), F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0)), F.lit(1), left.cast("int")), "")
+    columns = {c: F.col("row").getField(c) for c in docs.columns} | {"text": F.when(left < F.col("size"), begun).otherwise(text)}
+    return rows.where((left > 0) | (F.col("size") == 0)).select(*[columns[c].alias(c) for c in docs.columns])
