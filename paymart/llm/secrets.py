@@ -8,6 +8,7 @@ expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -36,6 +37,9 @@ RULES = (
     Rule("forge_token", r"\bgh[opsur]_[A-Za-z0-9]{36,}"),
     Rule("web_token", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
 )
+#: Results gathered at a time, and characters of a text cut off at a time.
+RUN = 128
+BLOCK = 4_096
 #: Goes up with every change of ``RULES``.
 RULES_VERSION = 1
 
@@ -58,18 +62,38 @@ def _rule_spans(text: Column, number: int, rule: Rule) -> Column:
     hits = F.regexp_extract_all(text, pattern, F.lit(0))
     kept = F.regexp_extract_all(text, pattern, F.lit(rule.group))
     between = F.slice(F.split(text, rule.pattern, -1), F.lit(1), F.size(hits))
-    none = F.array().cast(_SPAN)
+    matches = F.arrays_zip(between.alias("gap"), hits.alias("hit"), kept.alias("kept"))
 
-    def add(found: Column, match: Column) -> Column:
-        start = found["at"] + F.length(match["gap"])
+    def add(at: Column, match: Column, _: Column) -> tuple[Column, Column]:
+        start = at + F.length(match["gap"])
         end = start + F.length(match["hit"])
-        span = F.struct(start.alias("start"), F.lit(number).alias("rule"), F.lit(rule.kind).alias("kind"), end.alias("end"))
-        spans = F.when(F.length(match["kept"]) >= rule.least, F.concat(found["spans"], F.array(span))).otherwise(found["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
+        return end, F.struct(start.alias("start"), F.lit(number).alias("rule"), F.lit(rule.kind).alias("kind"), end.alias("end"), (F.length(match["kept"]) >= rule.least).alias("kept"))
 
-    matches = F.arrays_zip(between.alias("gap"), hits.alias("hit"), kept.alias("kept"))
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(text.rlike(rule.pattern), F.aggregate(matches, start, add, lambda found: found["spans"])).otherwise(none)
+    spans = F.filter(_running(matches, add, f"{_SPAN[:-2]}, kept: boolean>>"), lambda s: s["kept"])
+    spans = F.transform(spans, lambda s: F.struct(*[s[c].alias(c) for c in ("start", "rule", "kind", "end")]))
+    return F.when(text.rlike(rule.pattern), spans).otherwise(F.array().cast(_SPAN))
+
+
+def _running(items: Column, step: Callable[[Column, Column, Column], tuple[Column, Column]], kind: str, given: Column | None = None) -> Column:
+    """The results of ``step``, which takes a running position, an item and ``given`` and returns the next position and a result.
+
+    Appending to an array copies it, so results are gathered in short arrays
+    and those in a long one.
+    """
+
+    def outer(done: Column, number: Column) -> Column:
+        def inner(run: Column, item: Column) -> Column:
+            at, result = step(run["at"], item, done["given"])
+            return F.struct(at.alias("at"), F.concat(run["out"], F.array(result)).alias("out"))
+
+        some = F.slice(done["items"], number * RUN + 1, F.lit(RUN))
+        run = F.aggregate(some, F.struct(done["at"].alias("at"), F.array().cast(kind).alias("out")), inner)
+        return F.struct(run["at"].alias("at"), F.concat(done["out"], F.array(run["out"])).alias("out"), done["items"].alias("items"), done["given"].alias("given"))
+
+    # What the steps read travels in the running value: named inside them, it would be computed in each.
+    given = F.lit(0) if given is None else given
+    first = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{kind}>").alias("out"), items.alias("items"), given.alias("given"))
+    return F.flatten(F.aggregate(F.sequence(F.lit(0), F.floor(F.size(items) / RUN).cast("int")), first, outer)["out"])
 
 
 def scan_unseen(docs: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
@@ -118,12 +142,20 @@ def without_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``docs`` with every finding in ``text`` replaced by ``mark``; no row is dropped."""
     text = F.col("text")
 
-    def cover(done: Column, span: Column) -> Column:
-        gap = F.concat(text.substr(done["at"] + 1, span["start"] - done["at"]), F.lit(mark))
-        new = F.when(span["start"] >= done["at"], F.concat(done["text"], gap)).otherwise(done["text"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), new.alias("text"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    clean = F.aggregate("spans", start, cover, lambda done: F.concat(done["text"], text.substr(done["at"] + 1, F.length(text))))
-    found = findings(docs)
-    return found.withColumn("text", F.when(F.size("spans") > 0, clean).otherwise(text)).select(*docs.columns)
+    # Every look for a place counts characters from the start, so long texts are cut into blocks first.
+    block = F.greatest(F.lit(BLOCK), F.ceil(F.length(text) / 256)).cast("int")
+    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.length(text) / block).cast("int")), lambda i: text.substr(i * block + 1, block))
+
+    def uncovered(at: Column, span: Column, given: Column) -> tuple[Column, Column]:
+        first, last = (F.floor(x / given["size"]).cast("int") for x in (at, span["start"]))
+        near = F.array_join(F.slice(given["blocks"], first + 1, F.greatest(F.lit(0), last - first + 1)), "")
+        # An overlapping finding adds nothing but its end.
+        before = F.when(span["start"] >= at, near.substr(at - first * given["size"] + 1, span["start"] - at))
+        return F.greatest(at, span["end"]), before
+
+    end = F.array_max(F.transform("spans", lambda s: s["end"]))
+    pieces = F.concat(F.array_compact(_running(F.col("spans"), uncovered, "array<string>", F.struct(block.alias("size"), blocks.alias("blocks")))), F.array(text.substr(end + 1, F.length(text))))
+    # Whole rows travel as one column, so no column of theirs can clash with the findings.
+    found = findings(docs.select(F.struct("*").alias("row"), "text"))
+    clean = F.when(F.size("spans") > 0, F.array_join(pieces, mark)).otherwise(text)
+    return found.select(*[clean.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])

@@ -141,16 +141,27 @@ def test_secrets_are_found_masked_and_scanned_once(spark):
 
 
 def test_mix_meets_its_targets(docs, rows, empty):
-    # No whole number of copies of the longest text is near its source's target.
-    taken = mix_sources(docs.where("doc_id is null or doc_id <> 8")).toPandas()
-    assert len(taken) == len(rows) - 1 and taken["copies"].between(0, 3).all()
+    taken = mix_sources(docs).toPandas()
+    assert len(taken) == len(rows) and taken["copies"].between(0, 3).all() and (taken["taken"] <= 3 * taken["size"]).all()
     sums = taken.groupby("source", dropna=False).agg(target=("target", "max"), taken=("taken", "sum"))
-    assert ((sums["taken"] - sums["target"]).abs() <= 0.02 * sums["target"]).all()
+    assert ((sums["taken"] - sums["target"]).abs() <= 0.01 * sums["target"] + 1).all()
     assert sums["target"].sum() == pytest.approx(taken["size"].sum())
     assert mixed(docs).columns == docs.columns
     assert mix_sources(empty).count() == 0
 
 
+def test_one_long_document_per_source_is_taken_in_part(spark):
+    text = "".join(f" word{i}\n" for i in range(1000))
+    docs = spark.createDataFrame([(i, text, f"s{i}", i, "kept") for i in range(3)] + [(3, None, None, 3, "kept")], "doc_id long, text string, source string, _source int, _copy string")
+    taken = {r["doc_id"]: r["taken"] for r in mix_sources(docs).collect()}
+    assert taken == {0: 1875, 1: 750, 2: 375, 3: 0}
+    copies = mixed(docs).collect()
+    for i in range(3):
+        own = [r["text"] for r in copies if r["doc_id"] == i]
+        assert sum(len(WORD.findall(t)) for t in own) == taken[i] and all(text.startswith(t) for t in own)
+    assert all(r["_source"] == r["doc_id"] and r["_copy"] == "kept" for r in copies) and any(r["doc_id"] == 3 for r in copies)
+
+
 def test_packing_is_whole_and_tight(docs, rows, empty):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
@@ -188,6 +199,25 @@ def test_shards_are_even_and_keep_copies_together(docs, rows, empty):
     assert shard_by_bytes(empty).count() == 0
 
 
+def test_a_common_text_is_dealt_evenly(spark):
+    rows = [(i, "common text " * 20 if i % 2 else f"x{i} " * (i * 7919 % 120)) for i in range(2000)] + [(1, "common text " * 20)] * 3
+    shards = shard_by_bytes(spark.createDataFrame(rows, "doc_id long, text string"), 8).toPandas()
+    assert len(shards) == len(rows)
+    sizes = shards.groupby("shard")["size"].sum()
+    assert sizes.max() - sizes.min() <= 0.002 * sizes.mean()
+    assert all(sorted(own) == list(range(len(own))) for _, own in shards.groupby("shard")["slot"])
+
+
+def test_many_and_overlapping_secrets_are_masked(spark):
+    # Made-up credentials; the second text has one finding inside another, blocks apart.
+    many = " ".join(f"password=abc{i:07d}x" for i in range(3000))
+    inside = f"é token={'ab12' * 3000} password=abcdef1 end"
+    docs = spark.createDataFrame([(1, many, 5, "x"), (2, inside, 6, "y"), (3, None, 7, "z")], "doc_id long, text string, spans int, _blob string")
+    got = {r["doc_id"]: r for r in without_secrets(docs).collect()}
+    assert got[1]["text"] == " ".join(["[secret]"] * 3000) and got[2]["text"] == "é [secret] [secret] end" and got[3]["text"] is None
+    assert [(r["spans"], r["_blob"]) for _, r in sorted(got.items())] == [(5, "x"), (6, "y"), (7, "z")]
+
+
 def test_licenses(spark):
     texts = {1: "Licensed under the Apache License, Version 2.0. É GNU General\nPublic LICENSE", 2: None, 3: "mit licenses cc, by"}
     found = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
