@@ -290,8 +290,8 @@ def finding(df: DataFrame, check: str, subject, metric, observed, passed) -> Dat
 def cleaned_table_findings(profile: DataFrame) -> DataFrame:
     """Period validity, null counts and negative counts of the cleaned table, from its stored profile."""
     names = {f"period_validity|{n}": n for n in ("out_of_scope", "bad_format", "bad_month")}
-    names |= {f"null_counts|{c}": f"null_{c}" for c in CRITICAL_COLUMNS}
-    names |= {f"negative_counts|{c}": f"negative_{c}" for c in ("amount", "txn_count")}
+    names |= {f"null_count|{c}": f"null_{c}" for c in CRITICAL_COLUMNS}
+    names |= {f"negative_count|{c}": f"negative_{c}" for c in ("amount", "txn_count")}
     return _findings_from_counts(profile, {n: F.first(c) for n, c in names.items()}, "payments")
 
 
