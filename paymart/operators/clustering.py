@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 
 @F.udf(returnType=VectorUDT())
-def _sparse(size: int, entries: list) -> SparseVector:
+def _sparse(size, entries):
     """One segment's features as a sparse vector."""
     return SparseVector(size, {e["at"]: e["share"] for e in entries})
 

@@ -195,3 +195,11 @@ def test_streaming_totals_resume_without_double_counting(spark):
     second = {r["period"]: (r["total_transactions"], r["total_value_brl"]) for r in run_monthly_trend(
         spark, f"{folder}/d", ["*.parquet"], f"{out}/t", f"{out}/_ckpt").collect()}
     assert second == {"202301": (4, Decimal("5.00")), "202302": (1, Decimal("1000.00"))}
+
+
+def test_segments_may_have_thousands_of_labels(spark):
+    from paymart.operators.clustering import cluster_segments
+
+    rows = spark.range(6000).selectExpr("id % 6 AS segment", "concat('label ', id) AS purpose", "1L AS n")
+    assigned, _ = cluster_segments(rows, ["segment"], ["purpose"], "n", k=2)
+    assert assigned.count() == 6 and all(len(r["features"].toArray()) == 6000 for r in assigned.collect())
