@@ -9,19 +9,20 @@ the folder, which are built again when its files have changed.
 from __future__ import annotations
 
 import threading
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymart.operators import profile as profiles
 from paymart.operators.setops import union_extracts
-from paymart.plans import audit, insights, quality, reports
+from paymart.plans import audit, insights, lineage, quality, reports
 from paymart.plans import refresh as refresh_plan
 from paymart.plans import silver as silver_plan
 from paymart.plans.incremental import MaintainedMonths, incremental_refresh
 from paymart.plans.model import model_for
 from paymart.sources.extracts import read_extracts
-from paymart.sources.warehouse import SNAPSHOTS, warehouse_for
+from paymart.sources.warehouse import SNAPSHOTS, Warehouse, warehouse_for
 from paymart.streaming.landing import land_all
 from paymart.streaming.monthly_trend import run_monthly_trend
 
@@ -194,6 +195,17 @@ def _refresh(spark: SparkSession, data_dir: str, force: bool = False):
         return _REFRESHES[latest]
 
 
+def _beside(spark: SparkSession, data_dir: str, kind: str, store: Callable[[Warehouse], None]) -> Warehouse:
+    """Tables that ``store`` writes beside the stored layers, once for each state of the input files."""
+    w = _warehouse(spark, data_dir)
+    with _REFRESHING:
+        label = f"{_version(spark, data_dir)}_{kind}"
+        if not w.exists(SNAPSHOTS, label):
+            store(w)
+            w.save_snapshot(label)
+        return w.snapshot(label)
+
+
 def bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each raw extract unchanged as its own table; return the landed rows tagged by extract."""
     m = model_for(spark, data_dir)
@@ -565,6 +577,34 @@ def misread_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.misread_amounts(rows)
 
 
+def age_rule_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the documented age rules, which know people over 60, change each age group's totals."""
+    result = _refresh(spark, data_dir)
+    rules = model_for(spark, data_dir).documented_rules
+    restated = _beside(spark, data_dir, "restated", lambda w: refresh_plan.store_restated(w, result.silver(), rules))
+    return lineage.age_restatement(result.star(), refresh_plan.stored_star(restated, refresh_plan.RESTATED_GOLD))
+
+
+def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's rows, transactions and value from the landed tables to the reports, and whether they agree."""
+    r = _refresh(spark, data_dir)
+    return lineage.layer_reconciliation(list(r.landed_tables().values()), r.silver(), r.star())
+
+
+def data_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, nulls, distinct values and range of every stored column, as saved with its table."""
+    return _refresh(spark, data_dir).catalog().drop("version")
+
+
+def fact_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files behind every fact row, with what each adds to it."""
+    result = _refresh(spark, data_dir)
+    m = model_for(spark, data_dir)
+    landed = [(s.file_name, result.warehouse.table(refresh_plan.BRONZE, s.table_name)) for s in m.manifest]
+    stored = _beside(spark, data_dir, "lineage", lambda w: refresh_plan.store_lineage(w, landed, m.coded_rules, m.scope))
+    return lineage.fact_lineage(stored.table(refresh_plan.GOLD, refresh_plan.LINEAGE), result.star())
+
+
 def csv_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every layer from the CSV files that the manifest of ``data_dir`` names; return the cleaned table.
 

@@ -54,7 +54,7 @@ class MaintainedMonths:
         self._write_months(silver_plan.silver_table([extract], self.rules, self.scope), f"{root}/{SILVER}/load={load}")
         rows = self._read(SILVER, silver_plan.SILVER_SCHEMA).where(F.col("load") == load)
         # The replaced months hold this extract's rows only, so their fact rows come from it alone.
-        self._write_months(star_plan.fact_payments(rows, keep_period=True), f"{root}/{FACT}/load={load}")
+        self._write_months(star_plan.fact_payments(rows, keep=("period",)), f"{root}/{FACT}/load={load}")
         found = rows.select("period").distinct()
         # An extract without months in scope is logged too, so that it isn't read again.
         months = spark.range(1).select(F.lit(version).alias("version")).join(found, how="left", on=F.lit(True))

@@ -14,7 +14,7 @@ import logging
 from functools import reduce
 from pathlib import Path
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paymart.config import DEFAULT_SCOPE, NOTE_COLUMN, SOURCE_COLUMNS, Scope
-from paymart.plans import quality
+from paymart.plans import lineage, quality
 from paymart.plans.audit import land
+from paymart.plans.catalog import column_catalog
 from paymart.plans import silver as silver_plan
 from paymart.plans import star as star_plan
 from paymart.plans.star import Star
@@ -37,8 +38,12 @@ SILVER_TABLE = "payments"
 PROFILE_TABLE = "payments_profile"
 REPORTS = "reports"
 # Part of every stored layer's version: raise it when rules or columns change, so that layers are built again.
-LAYOUT = 1
+LAYOUT = 2
 CONCENTRATION_VIEW = "regional_concentration"
+CATALOG = "column_catalog"
+# Layers of the star under the documented age rules.
+RESTATED_SILVER, RESTATED_GOLD = "silver_restated", "gold_restated"
+LINEAGE = "fact_lineage"
 
 
 @dataclass
@@ -61,14 +66,16 @@ class RefreshResult:
     def star(self) -> Star:
         """The stored star, in the version that the refresh of this result wrote."""
         if self._star is None:
-            w = self.warehouse
-            star = Star(fact=stored_fact(w), **{d: w.table(GOLD, d) for d in star_plan.DIMENSIONS})
-            self._star = star
+            self._star = stored_star(self.warehouse)
         return self._star
 
     def landed_tables(self) -> dict[str, DataFrame]:
         return {table: self.warehouse.table(BRONZE, table) for table in self.landed.values()}
 
+    def catalog(self) -> DataFrame:
+        """Figures of every stored column, saved when its table was written."""
+        return self.warehouse.table(QUALITY, CATALOG)
+
     def concentration_view_name(self) -> str:
         return f"`{self.warehouse.namespace(GOLD)}`.`{CONCENTRATION_VIEW}`"
 
@@ -112,27 +119,31 @@ def publish_silver(warehouse: Warehouse, silver: DataFrame, scope: Scope = DEFAU
     return profile
 
 
-def build_star(warehouse: Warehouse, silver: DataFrame) -> Star:
+def build_star(warehouse: Warehouse, silver: DataFrame, layer: str = GOLD) -> Star:
     """Write the six dimensions (from one persisted member scan) and the fact."""
     members = star_plan.dimension_members(silver).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         builders = star_plan.build_dimensions(members)
-        stored = publish_all(warehouse, GOLD, {name: df.coalesce(1) for name, df in builders.items()})
+        stored = publish_all(warehouse, layer, {name: df.coalesce(1) for name, df in builders.items()})
     finally:
         members.unpersist()
-    warehouse.publish(star_plan.fact_payments(silver), GOLD, "fact_payments", partition_by=["period_id"])
-    fact = stored_fact(warehouse)
+    warehouse.publish(star_plan.fact_payments(silver), layer, "fact_payments", partition_by=["period_id"])
+    fact = stored_fact(warehouse, layer)
     return Star(fact=fact, **stored)
 
 
-def stored_fact(warehouse: Warehouse) -> DataFrame:
+def stored_fact(warehouse: Warehouse, layer: str = GOLD) -> DataFrame:
     """The stored fact in table column order.
 
     It is stored partitioned by ``period_id``, so month-filtered star joins
     read only the months they keep (dynamic partition pruning through the
     filtered month dimension).
     """
-    return warehouse.table(GOLD, "fact_payments").select(*star_plan.FACT_COLUMNS)
+    return warehouse.table(layer, "fact_payments").select(*star_plan.FACT_COLUMNS)
+
+
+def stored_star(warehouse: Warehouse, layer: str = GOLD) -> Star:
+    return Star(fact=stored_fact(warehouse, layer), **{d: warehouse.table(layer, d) for d in star_plan.DIMENSIONS})
 
 
 # Spark SQL of the stored concentration view; it mirrors star.regional_concentration.
@@ -195,6 +206,19 @@ def quality_findings(result: RefreshResult, scope: Scope = DEFAULT_SCOPE) -> Dat
     return out
 
 
+def stored_columns(result: RefreshResult) -> DataFrame:
+    """The catalog of the landed tables, the cleaned table and the star, with the version that each row describes."""
+    star = result.star()
+    layers = {
+        BRONZE: result.landed_tables(),
+        SILVER: {SILVER_TABLE: result.silver()},
+        GOLD: {**star.dims(), "fact_payments": star.fact},
+    }
+    tables = {name: df for frames in layers.values() for name, df in frames.items()}
+    versions = {name: result.warehouse.path(layer, name).rsplit("/", 1)[-1] for layer, frames in layers.items() for name in frames}
+    return column_catalog(tables, versions)
+
+
 def months_in_several_extracts(landed: Mapping[str, DataFrame]) -> DataFrame:
     """Months (period, count) delivered by more than one extract -- the usual cause of double-counted totals."""
     months = [df.select(F.col("AnoMes").alias("period")).where(F.col("period").isNotNull()).distinct() for df in landed.values()]
@@ -241,7 +265,7 @@ def refresh(
     result.guard = quality.check_guard(result.silver_profile, scope)
     build_star(warehouse, result.silver())
     define_concentration_view(result)
-    warehouse.publish(quality_findings(result, scope).coalesce(1), QUALITY, "report")
+    publish_all(warehouse, QUALITY, {"report": quality_findings(result, scope).coalesce(1), CATALOG: stored_columns(result).coalesce(1)})
     if snapshot:
         warehouse.save_snapshot(snapshot)
     return result
@@ -273,6 +297,17 @@ def stored_refresh(warehouse: Warehouse, specs: list[ExtractSpec], snapshot: str
     return pinned and RefreshResult(pinned, {spec.name: spec.table_name for spec in specs})
 
 
+def store_restated(warehouse: Warehouse, cleaned: DataFrame, rules: silver_plan.Rules) -> None:
+    """Store the cleaned table and the star once more, with age groups by ``rules``, beside the published ones."""
+    restated = warehouse.publish(lineage.restated_ages(cleaned, rules), RESTATED_SILVER, SILVER_TABLE)
+    build_star(warehouse, restated, RESTATED_GOLD)
+
+
+def store_lineage(warehouse: Warehouse, landed: Sequence[tuple[str, DataFrame]], rules: silver_plan.Rules, scope: Scope = DEFAULT_SCOPE) -> None:
+    """Store which files feed each fact row, by month like the fact."""
+    warehouse.publish(lineage.fact_sources(landed, rules, scope), GOLD, LINEAGE, partition_by=["period_id"])
+
+
 def store_reports(result: RefreshResult, reports: Mapping[str, DataFrame]) -> DataFrame:
     """Store reports of one version of the star, each as its own table, and return an index of them.
 

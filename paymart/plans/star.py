@@ -10,6 +10,7 @@ keys.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -155,12 +156,11 @@ def build_dimensions(members: DataFrame) -> dict[str, DataFrame]:
 
 
 def fact_keys(
-    rows: DataFrame, payer_role: str = ROLE_PAYER, receiver_role: str = ROLE_RECEIVER, keep_period: bool = False
+    rows: DataFrame, payer_role: str = ROLE_PAYER, receiver_role: str = ROLE_RECEIVER, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The eight foreign keys of each row, by hashing, plus both measures (and the period text if asked)."""
-    extra = ["period"] if keep_period else []
+    """The eight foreign keys of each row, by hashing, plus both measures and the columns of ``keep``."""
     return rows.select(
-        *extra,
+        *keep,
         period_key("period").alias("period_id"),
         party_key("payer_type", "payer_age_group").alias("payer_party_id"),
         party_key("receiver_type", "receiver_age_group").alias("receiver_party_id"),
@@ -187,18 +187,17 @@ def fact_rollup(keyed: DataFrame, extra_keys=()) -> DataFrame:
 
 
 def fact_payments(
-    rows: DataFrame, payer_role: str = ROLE_PAYER, receiver_role: str = ROLE_RECEIVER, keep_period: bool = False
+    rows: DataFrame, payer_role: str = ROLE_PAYER, receiver_role: str = ROLE_RECEIVER, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The additive fact at the grain of its eight keys.
 
     Keys are hashed from the cleaned attributes in the same scan, so the
     shuffle carries eight longs and two measures per pre-aggregated row,
-    and no dimension lookup is needed.  ``keep_period`` carries the period
-    text along (it is determined by ``period_id``) for month-partitioned
-    storage.
+    and no dimension lookup is needed.  ``keep`` names columns that the
+    keys determine and that are carried along, such as the period text for
+    month-partitioned storage.
     """
-    extra = ("period",) if keep_period else ()
-    return fact_rollup(fact_keys(rows, payer_role, receiver_role, keep_period), extra)
+    return fact_rollup(fact_keys(rows, payer_role, receiver_role, keep), keep)
 
 
 @dataclass
