@@ -19,6 +19,7 @@ from paymart.llm.token_counts import count_tokens
 from paymart.llm.top_scores import top_inner_products
 from paymart.llm.toxicity import LIMIT, score, train
 from paymart.llm.whitening import whiten
+from paymart.sources.warehouse import warehouse_for
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,8 +32,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credentials in every document: counts per kind, and where they stand."""
-    found = findings(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    """Credentials in every document: counts per kind, and where they stand.
+
+    The folder's warehouse keeps a ledger, so later runs scan new texts only.
+    """
+    found = findings(_table(spark, data_dir, "documents").select("doc_id", "text"), warehouse_for(spark, data_dir))
     spans = F.col("spans")
     base = F.filter(spans, lambda s: s["rule"] < len(BASE_RULES))
     counts = [count_kind(spans, r.kind).alias(f"n_{r.kind}") for r in BASE_RULES]

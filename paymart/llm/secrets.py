@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paymart.llm.cluster import cut
+from paymart.sources.warehouse import Warehouse
 
 
 class Rule(NamedTuple):
@@ -45,6 +46,8 @@ RULES_VERSION = 1
 
 _SPAN = "array<struct<start: int, rule: int, kind: string, end: int>>"
 LEDGER = f"blob string, rules int, spans {_SPAN}"
+#: Where a warehouse keeps the stored ledger.
+SCANNED = "scanned_texts"
 
 
 def find_spans(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
@@ -109,15 +112,26 @@ def scan_unseen(docs: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
     return blobs.select("blob", F.lit(RULES_VERSION).alias("rules"), find_spans(F.col("text")).alias("spans"))
 
 
-def findings(docs: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
+def stored_ledger(store: Warehouse) -> DataFrame | None:
+    """All entries that runs have stored in ``store``; None before the first."""
+    if not store.has_folder(SCANNED):
+        return None
+    return store.spark.read.schema(LEDGER).option("recursiveFileLookup", True).parquet(f"{store.root}/{SCANNED}")
+
+
+def findings(docs: DataFrame, store: Warehouse | None = None) -> DataFrame:
     """Every row of ``docs``, with all columns and the spans found in its text.
 
-    ``ledger`` holds earlier entries and may be missing.  A column of
-    ``docs`` named ``spans`` is replaced.
+    With a ``store``, texts in its ledger are not scanned again, and new
+    entries are added to it.  Each entry holds for its text alone, so those of
+    a run that stopped count too, and runs side by side only do some work
+    twice.  A column of ``docs`` named ``spans`` is replaced.
     """
-    entries = cut(scan_unseen(docs, ledger))
-    if ledger is not None:
-        entries = entries.union(ledger.where(F.col("rules") == RULES_VERSION).select("blob", "rules", "spans"))
+    if store is None:
+        entries = cut(scan_unseen(docs))
+    else:
+        scan_unseen(docs, stored_ledger(store)).write.parquet(store.new_folder(SCANNED))
+        entries = stored_ledger(store).where(F.col("rules") == RULES_VERSION)
     found = entries.where(F.size("spans") > 0).dropDuplicates(["blob"]).select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans"))
     blob = F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256)
     return (
@@ -138,8 +152,11 @@ def count_kind(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
 
 
-def without_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """``docs`` with every finding in ``text`` replaced by ``mark``; no row is dropped."""
+def without_secrets(docs: DataFrame, mark: str = "[secret]", store: Warehouse | None = None) -> DataFrame:
+    """``docs`` with every finding in ``text`` replaced by ``mark``; no row is dropped.
+
+    ``store`` may hold a ledger of texts scanned before, see :func:`findings`.
+    """
     text = F.col("text")
 
     # Every look for a place counts characters from the start, so long texts are cut into blocks first.
@@ -156,6 +173,6 @@ def without_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     end = F.array_max(F.transform("spans", lambda s: s["end"]))
     pieces = F.concat(F.array_compact(_running(F.col("spans"), uncovered, "array<string>", F.struct(block.alias("size"), blocks.alias("blocks")))), F.array(text.substr(end + 1, F.length(text))))
     # Whole rows travel as one column, so no column of theirs can clash with the findings.
-    found = findings(docs.select(F.struct("*").alias("row"), "text"))
+    found = findings(docs.select(F.struct("*").alias("row"), "text"), store)
     clean = F.when(F.size("spans") > 0, F.array_join(pieces, mark)).otherwise(text)
     return found.select(*[clean.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])

@@ -17,9 +17,10 @@ from paymart.llm.mixing import mix_sources, mixed
 from paymart.llm.near_duplicates import near_duplicates, without_near_duplicates
 from paymart.llm.packing import least_bins, pack, token_pieces
 from paymart.llm.repeated_passages import without_repeats
-from paymart.llm.secrets import describe, findings, scan_unseen, without_secrets
+from paymart.llm.secrets import LEDGER, SCANNED, describe, findings, scan_unseen, stored_ledger, without_secrets
 from paymart.llm.sharding import shard_by_bytes
 from paymart.llm.toxicity import score, train, without_toxic
+from paymart.sources.warehouse import Warehouse
 
 SCHEMA = "doc_id long, text string, source string, spans string, n long"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -140,6 +141,28 @@ def test_secrets_are_found_masked_and_scanned_once(spark):
     assert scan_unseen(docs.union(spark.createDataFrame([(5, "new")], docs.schema)), ledger).count() == 1
 
 
+def test_later_scans_read_new_texts_only(spark, tmp_path):
+    store = Warehouse(spark, str(tmp_path))
+    # Made-up credentials.
+    key = "AKIA" + "Q" * 16
+    docs = spark.createDataFrame([(1, f"a {key}"), (2, "clean"), (3, None), (4, "clean")], "doc_id long, text string")
+
+    def scanned():
+        return [r.blob for r in stored_ledger(store).collect()]
+
+    assert stored_ledger(store) is None
+    first = findings(docs, store)
+    assert len(scanned()) == 3
+    more = docs.union(spark.createDataFrame([(5, f"b {key}"), (6, f"a {key}")], docs.schema))
+    both = {r.doc_id: len(r.spans) for r in findings(more, store).collect()}
+    assert both == {1: 1, 2: 0, 3: 0, 4: 0, 5: 1, 6: 1} and len(scanned()) == len(set(scanned())) == 4
+    assert {r.doc_id: len(r.spans) for r in first.collect()} == {1: 1, 2: 0, 3: 0, 4: 0}
+    assert {r.doc_id: r.text for r in without_secrets(more, store=store).collect()}[5] == "b [secret]" and len(scanned()) == 4
+    # Entries made under other rules are not used.
+    store.spark.createDataFrame([(b, -1, []) for b in scanned()], LEDGER).write.parquet(store.new_folder(SCANNED))
+    assert {r.doc_id: len(r.spans) for r in findings(more, store).collect()} == both
+
+
 def test_mix_meets_its_targets(docs, rows, empty):
     taken = mix_sources(docs).toPandas()
     assert len(taken) == len(rows) and taken["copies"].between(0, 3).all() and (taken["taken"] <= 3 * taken["size"]).all()
