@@ -20,6 +20,7 @@ from paymart.llm.queries import held_out
 from paymart.llm.secrets import without_secrets
 from paymart.llm.toxicity import train, without_toxic
 from paymart.session import ensure_checkpoint_dir
+from paymart.sources.warehouse import warehouse_for
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,7 +33,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return without_secrets(docs)
+    """Texts that an earlier run over this folder has scanned are not scanned again."""
+    return without_secrets(docs, store=warehouse_for(spark, data_dir))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
