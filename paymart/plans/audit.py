@@ -33,7 +33,8 @@ def delivery_revisions(cleaned: DataFrame, first: str, second: str) -> DataFrame
 
     ``cleaned`` has cleaned rows with their extract.  Rows of both extracts
     are summed side by side in one grouping, so a combination that only one
-    of them has stays, and each month's rows add up to both deliveries.
+    of them has stays, and each month's rows add up to both deliveries.  The
+    short list of shared months goes to every task, so rows are not dealt by month.
     """
     sides = {"a": F.col("extract") == first, "b": F.col("extract") == second}
     months = cleaned.groupBy("period").agg(*[F.max(is_side).alias(side) for side, is_side in sides.items()]).where("a AND b").select("period")
@@ -41,7 +42,7 @@ def delivery_revisions(cleaned: DataFrame, first: str, second: str) -> DataFrame
     keys += [F.col(c) for c in ("payer_age_group", "receiver_age_group", "payer_region", "receiver_region", "nature", "purpose", "channel")]
     sums = [F.count_if(is_side).alias(f"rows_{side}") for side, is_side in sides.items()]
     sums += [F.sum(F.when(is_side, F.col(c))).alias(f"{c}_{side}") for side, is_side in sides.items() for c in ("txn_count", "amount")]
-    groups = cleaned.join(months, "period", "left_semi").groupBy(*keys).agg(*sums)
+    groups = cleaned.join(F.broadcast(months), "period", "left_semi").groupBy(*keys).agg(*sums)
     same = F.col("txn_count_a").eqNullSafe(F.col("txn_count_b")) & F.col("amount_a").eqNullSafe(F.col("amount_b"))
     change = F.when(F.col("rows_a") == 0, "added").when(F.col("rows_b") == 0, "withdrawn").when(same, "unchanged").otherwise("changed")
 
