@@ -14,18 +14,28 @@ from paymart.functions.periods import within
 from paymart.sources.extracts import ExtractSpec
 
 
+def packed(columns: Sequence[str]) -> Column:
+    """One text that two rows share exactly when all their ``columns`` are equal, nulls included.
+
+    Each value follows its length in bytes, so no two rows run together.  Grouping
+    by it moves about half of what grouping by many text columns does.
+    """
+    return F.concat(*[F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in columns])
+
+
 def extract_overlap(tagged: DataFrame, first: str, second: str) -> DataFrame:
     """Months delivered in both extracts, with how many rows of ``second`` repeat one of ``first``.
 
-    ``tagged`` has all rows with their extract.  They are grouped once by the
-    twelve source columns, which keeps nulls equal to nulls and reduces
-    repeated rows before the shuffle; months are added up from those groups.
+    ``tagged`` has all rows with their extract.  Months are counted first, from
+    one column; only rows of months that both extracts deliver are then
+    compared, in all twelve source columns, with a null equal to a null.
     """
     copies = [F.count_if(F.col("extract") == name).alias(side) for name, side in ((first, "rows_a"), (second, "rows_b"))]
-    rows = tagged.where(F.col("AnoMes").isNotNull()).groupBy(*SOURCE_COLUMNS).agg(*copies)
-    repeated = F.sum(F.when(F.col("rows_a") > 0, F.col("rows_b")).otherwise(0))
-    months = rows.groupBy(F.col("AnoMes").alias("period")).agg(F.sum("rows_a").alias("rows_a"), F.sum("rows_b").alias("rows_b"), repeated.alias("identical_rows"))
-    return months.where("rows_a > 0 AND rows_b > 0")
+    months = tagged.where(F.col("AnoMes").isNotNull()).groupBy(F.col("AnoMes").alias("period")).agg(*copies).where("rows_a > 0 AND rows_b > 0")
+    shared = tagged.withColumnRenamed("AnoMes", "period").join(F.broadcast(months.select("period")), "period", "left_semi")
+    rows = shared.groupBy("period", packed(SOURCE_COLUMNS[1:]).alias("row")).agg(*copies)
+    identical = rows.where("rows_a > 0").groupBy("period").agg(F.sum("rows_b").alias("identical_rows"))
+    return months.join(identical, "period", "left").select("period", "rows_a", "rows_b", F.coalesce("identical_rows", F.lit(0)).cast("bigint").alias("identical_rows"))
 
 
 def delivery_revisions(cleaned: DataFrame, first: str, second: str) -> DataFrame:

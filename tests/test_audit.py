@@ -42,6 +42,12 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_overlap_compares_shared_months_only(tagged, no_small_tables):
+    overlap = audit.extract_overlap(tagged, "a", "b")
+    assert [tuple(r) for r in overlap.collect()] == [("202401", 3, 5, 2)]
+    assert re.search("BroadcastHashJoin.*LeftSemi", _plan(overlap))
+
+
 def test_revisions_are_not_dealt_by_month(spark, no_small_tables):
     row = {c: "1" for c in SILVER_COLUMNS} | {"amount": Decimal(2), "txn_count": 1}
     rows = [(*(row | {"period": month}).values(), name) for month, name in (("202401", "a"), ("202401", "b"), ("202402", "b"))]
