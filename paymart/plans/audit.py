@@ -72,9 +72,11 @@ def repeated_row_impact(raw: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFra
     Rows are the same when all twelve source columns are, nulls included.
     One grouping counts the copies, so both totals come from it.
     """
-    rows = raw.where(within("AnoMes", scope.first, scope.last)).groupBy(*SOURCE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    read = rows.select(F.col("AnoMes").alias("period"), "copies", parse_count("QUANTIDADE").alias("txn_count"), parse_locale_amount("VALOR").alias("amount"))
-    return read.groupBy("period").agg(
+    read = ("AnoMes", "QUANTIDADE", "VALOR")
+    others = packed([c for c in SOURCE_COLUMNS if c not in read]).alias("others")
+    rows = raw.where(within("AnoMes", scope.first, scope.last)).groupBy(*read, others).agg(F.count(F.lit(1)).alias("copies"))
+    parsed = rows.select(F.col("AnoMes").alias("period"), "copies", parse_count("QUANTIDADE").alias("txn_count"), parse_locale_amount("VALOR").alias("amount"))
+    return parsed.groupBy("period").agg(
         F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.sum(F.col("txn_count") * F.col("copies")).cast("bigint").alias("total_transactions"),

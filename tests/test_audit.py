@@ -48,6 +48,13 @@ def test_overlap_compares_shared_months_only(tagged, no_small_tables):
     assert re.search("BroadcastHashJoin.*LeftSemi", _plan(overlap))
 
 
+def test_repeated_rows_are_moved_as_few_columns(tagged):
+    impact = audit.repeated_row_impact(tagged.drop("extract"))
+    assert [tuple(r)[:3] for r in impact.collect()] == [("202401", 8, 6), ("202402", 1, 1), ("202403", 1, 1)]
+    dealt = re.findall(r"hashpartitioning\((.*?), \d+\)", _plan(impact))
+    assert dealt and max(keys.count("#") for keys in dealt) <= 4
+
+
 def test_revisions_are_not_dealt_by_month(spark, no_small_tables):
     row = {c: "1" for c in SILVER_COLUMNS} | {"amount": Decimal(2), "txn_count": 1}
     rows = [(*(row | {"period": month}).values(), name) for month, name in (("202401", "a"), ("202401", "b"), ("202402", "b"))]
