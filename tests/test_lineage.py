@@ -59,3 +59,9 @@ def test_restated_ages_leave_the_published_star_alone(spark, sf001):
     assert {row[0] for row in changed.collect()} == {"60+", "Not informed"}
     totals = rows.groupBy("period", "role").agg(*[F.sum(c).alias(c) for c in rows.columns[3:]])
     assert totals.where("coded_transactions <> restated_transactions OR coded_value_brl <> restated_value_brl").isEmpty()
+
+
+def test_catalog_compares_numbers_in_their_own_type(spark):
+    numbers = spark.createDataFrame([(1.002, 7), (1.001, 8), (1e40, 9)], "ratio double, count int")
+    got = {r["column_name"]: (r["data_type"], r["min_value"], r["max_value"]) for r in column_catalog({"t": numbers}, {"t": "v"}).collect()}
+    assert got == {"ratio": ("double", "1.001", "1.0E40"), "count": ("int", "7", "9")}
