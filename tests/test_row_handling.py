@@ -30,3 +30,7 @@ def test_the_fact_is_shuffled_once_and_keeps_its_rows(spark):
     fact = star.monthly_fact(rows)
     assert plan(fact).count("Exchange") == 1
     assert sorted(fact.collect(), key=str) == sorted(star.fact_payments(rows).collect(), key=str)
+
+
+def test_each_label_is_trimmed_once(spark):
+    assert plan(silver.clean_rows(raw_rows(spark), RULES)).count("upper(") == 5
