@@ -34,3 +34,11 @@ def test_the_fact_is_shuffled_once_and_keeps_its_rows(spark):
 
 def test_each_label_is_trimmed_once(spark):
     assert plan(silver.clean_rows(raw_rows(spark), RULES)).count("upper(") == 5
+
+
+def test_month_texts_are_judged_after_grouping(spark):
+    measured = quality.measured(silver.clean_rows(raw_rows(spark), RULES))
+    by_month = [line for line in plan(measured).splitlines() if "Aggregate(keys=[period" in line]
+    assert by_month and not any("RLIKE" in line for line in by_month)
+    row = measured.first()
+    assert (row["rows"], row["first_period"], row["last_period"], row["bad_month"], row["null_amount"]) == (4, "202301", "202302", 0, 1)
