@@ -42,3 +42,8 @@ def test_month_texts_are_judged_after_grouping(spark):
     assert by_month and not any("RLIKE" in line for line in by_month)
     row = measured.first()
     assert (row["rows"], row["first_period"], row["last_period"], row["bad_month"], row["null_amount"]) == (4, "202301", "202302", 0, 1)
+
+
+def test_stored_tables_are_compressed_well(spark, tmp_path):
+    stored = Warehouse(spark, str(tmp_path), prefix="packed_").publish(raw_rows(spark), "bronze", "rows")
+    assert stored.count() == 4 and all(name.endswith(".zstd.parquet") for name in stored.inputFiles())
