@@ -26,15 +26,16 @@ def fact_sources(landed: Sequence[tuple[str, DataFrame]], rules: silver_plan.Rul
     """For each fact row, by its eight keys, every delivered file that feeds it with its rows and sums.
 
     ``landed`` has each file's name and landed rows.  Rows are cleaned and keyed
-    like the fact's in one scan, so only keys and sums are shuffled.
+    like the fact's in one scan, so only keys and measures are shuffled, and
+    clustered like the fact for storage by month.
     """
     cleaned = [silver_plan.silver_table([df], rules, scope).withColumn("file_name", F.lit(name)) for name, df in landed]
     keyed = star_plan.fact_keys(reduce(DataFrame.unionByName, cleaned), keep=("file_name",))
-    return keyed.groupBy(*star_plan.FACT_KEYS, "file_name").agg(
+    return star_plan.dealt_by_month(keyed).groupBy("part", *star_plan.FACT_KEYS, "file_name").agg(
         F.count(F.lit(1)).alias("source_rows"),
         F.sum("txn_count").cast("bigint").alias("txn_count"),
         F.sum("amount").cast("decimal(28,2)").alias("amount"),
-    )
+    ).drop("part")
 
 
 def fact_lineage(sources: DataFrame, star: Star) -> DataFrame:

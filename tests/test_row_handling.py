@@ -32,6 +32,11 @@ def test_the_fact_is_shuffled_once_and_keeps_its_rows(spark):
     assert sorted(fact.collect(), key=str) == sorted(star.fact_payments(rows).collect(), key=str)
 
 
+def test_the_lineage_is_shuffled_once_by_month(spark):
+    text = plan(lineage.fact_sources([("a.csv", raw_rows(spark)), ("b.csv", raw_rows(spark))], RULES))
+    assert text.count("Exchange") == 1 and "hashpartitioning(period_id" in text
+
+
 def test_each_label_is_trimmed_once(spark):
     assert plan(silver.clean_rows(raw_rows(spark), RULES)).count("upper(") == 5
 
