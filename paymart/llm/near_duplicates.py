@@ -9,7 +9,7 @@ the full shingle sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,8 @@ LISTED = 24
 BLOCK = 512
 #: Columns onto which sketches are folded to screen a whole list by one matrix product.
 FOLDED = 4096
+#: Bits of the filter that tells which documents are in a pair (4 MB).  A prime, so that ids in regular steps spread too.
+FILTER_BITS = 33_554_393
 
 _SETS = "doc_id long, n_shingles long, digest binary, listed array<long>, sketch binary"
 _FULL = "doc_id long, shingles array<long>"
@@ -100,11 +102,19 @@ def _sketches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
             )
 
 
-def _full_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in text_slices(batch):
-            sets = [values.view(np.int64) for values in _shingle_sets(part.column("text"), size)]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], names=["doc_id", "shingles"])
+def _full_sets(size: int, wanted: object) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The whole shingle sets of the documents that pass the filter."""
+
+    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = wanted.value
+        for batch in batches:
+            bit = batch.column("doc_id").to_numpy() % FILTER_BITS
+            passing = (bits[bit >> 6] >> (bit & 63)) & 1 == 1
+            for part in text_slices(batch.filter(pa.array(passing))):
+                sets = [values.view(np.int64) for values in _shingle_sets(part.column("text"), size)]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], names=["doc_id", "shingles"])
+
+    return full_sets
 
 
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
@@ -286,10 +296,23 @@ def _first_met(values: np.ndarray, pairs: list[tuple[int, int]]) -> list[tuple[i
     return out
 
 
+def _paired(candidates: DataFrame) -> np.ndarray:
+    """A filter of the documents in ``candidates``: 64 bits a number, one bit for each remainder of doc_id."""
+    bit = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).select(F.pmod("doc_id", F.lit(FILTER_BITS)).alias("bit"))
+    blocks = bit.groupBy(F.shiftright("bit", 6).alias("block")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).toPandas()
+    bits = np.zeros(FILTER_BITS // 64 + 1, np.int64)
+    bits[blocks["block"].to_numpy(np.int64)] = blocks["bits"].to_numpy(np.int64)
+    return bits
+
+
 def _confirmed(rows: DataFrame, candidates: DataFrame, size: int, percent: int) -> DataFrame:
-    """The candidate pairs whose full shingle sets are similar enough."""
-    needed = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = cut(rows.join(needed, "doc_id", "left_semi").mapInArrow(lambda batches: _full_sets(batches, size), _FULL))
+    """The candidate pairs whose full shingle sets are similar enough.
+
+    Texts are not shuffled: a filter picks the documents where they are read,
+    and the few that pass it without need find no pair.
+    """
+    wanted = rows.sparkSession.sparkContext.broadcast(_paired(candidates))
+    sets = cut(rows.where("doc_id is not null").mapInArrow(_full_sets(size, wanted), _FULL))
     left, right = (sets.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - shared

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import pack_sequences
+from paymart.llm import cluster
 from paymart.llm.licenses import scan_licenses
 from paymart.llm.mixing import mix_sources, mixed
 from paymart.llm.near_duplicates import near_duplicates, without_near_duplicates
@@ -82,6 +83,23 @@ def test_near_duplicates_match_all_pairs(docs, rows, block, monkeypatch):
     assert {r.doc_id for r in kept.collect()} == {i for i in sets if group[i] == i} | {None}
 
 
+def test_links_are_confirmed_without_moving_texts(spark, rows, monkeypatch):
+    plans = []
+
+    def cut(frame):
+        if "shingles" in frame.columns:
+            plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return cluster.cut(frame)
+
+    expected = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    monkeypatch.setattr("paymart.llm.near_duplicates.cut", cut)
+    # Negative ids and ids far apart find their bits too.
+    moved = spark.createDataFrame([(i and (i - 40) * 2**40, *rest) for i, *rest in rows], SCHEMA)
+    found = {r.doc_id: r.component_id for r in near_duplicates(moved).collect() if r.doc_id}
+    assert found == {(r.doc_id - 40) * 2**40: (r.component_id - 40) * 2**40 for r in expected if r.doc_id and r.doc_id != 40}
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+
+
 def test_one_row_of_repeated_documents_stays(spark):
     first, second, third = (" ".join(f"{c}{i}" for i in range(50)) for c in "abc")
     rows = [(1, first), (1, first), (2, second), (2, first + " more"), (3, third), (3, second), (4, ""), (4, ""), (None, first), (None, first)]
