@@ -17,6 +17,8 @@ from paymart.llm.words import text_slices
 
 #: Pieces that one task packs at a time.
 PARTITION = 2_048
+#: Bytes of text that are tokenised at a time; a task holds several times as much.
+TOKENISED = 1 << 20
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -34,7 +36,7 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = 2048, with
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(tokenizer_dir)
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, size=TOKENISED):
                 ids, bounds = encoder.encode([t or "" for t in part.column("text").to_pylist()])
                 row, number, start, length, crc, data = [], [], [], [], [], []
                 for i, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)):
