@@ -9,6 +9,7 @@ the full shingle sets.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -30,9 +31,11 @@ BLOCK = 512
 FOLDED = 4096
 #: Bits of the filter that tells which documents are in a pair (4 MB).  A prime, so that ids in regular steps spread too.
 FILTER_BITS = 33_554_393
+#: Full sets meet in cells of about this many shingles (4 MB).
+CELL = 500_000
 
 _SETS = "doc_id long, n_shingles long, digest binary, listed array<long>, sketch binary"
-_FULL = "doc_id long, shingles array<long>"
+_FULL = "doc_id long, shingles binary"
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -61,7 +64,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .select(F.col("member").alias("a"), F.col("doc_id").alias("b"))
     )
     firsts = linked.join(classes.select(F.col("member").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    candidates = cut(_candidates(firsts, percent).distinct())
+    candidates = cut(_candidates(firsts, linked, percent).distinct())
     confirmed = _confirmed(rows, candidates, shingle_words, percent)
     groups = connected_components(confirmed.union(copies))
     found = sets.select("doc_id", "n_shingles").join(groups, sets["doc_id"] == groups["node"], "left")
@@ -102,36 +105,46 @@ def _sketches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
             )
 
 
+def _passing(batches: Iterator[pa.RecordBatch], wanted: object) -> Iterator[pa.RecordBatch]:
+    """The rows whose doc_id passes the filter."""
+    bits = wanted.value
+    for batch in batches:
+        bit = batch.column("doc_id").to_numpy() % FILTER_BITS
+        yield batch.filter(pa.array((bits[bit >> 6] >> (bit & 63)) & 1 == 1))
+
+
 def _full_sets(size: int, wanted: object) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The whole shingle sets of the documents that pass the filter."""
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = wanted.value
-        for batch in batches:
-            bit = batch.column("doc_id").to_numpy() % FILTER_BITS
-            passing = (bits[bit >> 6] >> (bit & 63)) & 1 == 1
-            for part in text_slices(batch.filter(pa.array(passing))):
-                sets = [values.view(np.int64) for values in _shingle_sets(part.column("text"), size)]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], names=["doc_id", "shingles"])
+        for batch in _passing(batches, wanted):
+            for part in text_slices(batch):
+                sets = [values.tobytes() for values in _shingle_sets(part.column("text"), size)]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
 
     return full_sets
 
 
-def _candidates(sets: DataFrame, percent: int) -> DataFrame:
+def _candidates(firsts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of documents that meet in an inverted list and look similar by their sketches.
 
+    ``firsts`` are the rows of ``sets`` to compare.
+
     Long lists are mostly those of large groups of close copies, which share
     many of them.  Long lists with the same smallest member, their hub, are
     therefore merged.  A first round joins close copies through the hubs;
     afterwards only members of different groups still have to meet.
     """
-    postings = sets.select(F.col("doc_id").alias("member"), F.explode("listed").alias("value"))
+    postings = firsts.select(F.col("doc_id").alias("member"), F.explode("listed").alias("value"))
     # Close copies meet in many lists; of lists with the same members one is enough.
     members = [F.bit_xor(F.xxhash64("member", F.lit(i))).alias(f"members{i}") for i in (0, 1)]
     lengths = postings.groupBy("value").agg(F.count("*").alias("count"), F.min("member").alias("hub"), *members).where("count > 1")
     lengths = lengths.groupBy("count", "members0", "members1").agg(F.min("value").alias("value"), F.min("hub").alias("hub"))
     lists = stored(postings.join(lengths.select("value", "count", "hub"), "value"))
-    sketches = sets.select(F.col("doc_id").alias("member"), F.col("n_shingles").alias("n"), "sketch")
+    # Most documents are in no list: their sketches stay where they are.
+    wanted = _filter(lists.select(F.col("member").alias("doc_id")))
+    sketches = sets.select("doc_id", "n_shingles", "sketch").mapInArrow(lambda batches: _passing(batches, wanted), "doc_id long, n_shingles long, sketch binary")
+    sketches = sketches.select(F.col("doc_id").alias("member"), F.col("n_shingles").alias("n"), "sketch")
     merged = stored(lists.where(F.col("count") > BLOCK).select(F.col("hub").alias("value"), "member").distinct())
     surely = cut(_compared(_around_hubs(merged), sketches, percent, only_sure=True).distinct())
     short = lists.where(F.col("count") <= BLOCK)
@@ -296,27 +309,72 @@ def _first_met(values: np.ndarray, pairs: list[tuple[int, int]]) -> list[tuple[i
     return out
 
 
-def _paired(candidates: DataFrame) -> np.ndarray:
-    """A filter of the documents in ``candidates``: 64 bits a number, one bit for each remainder of doc_id."""
-    bit = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).select(F.pmod("doc_id", F.lit(FILTER_BITS)).alias("bit"))
+def _filter(ids: DataFrame) -> object:
+    """A broadcast filter of the documents in ``ids`` (doc_id): 64 bits a number, one bit for each remainder of doc_id."""
+    bit = ids.select(F.pmod("doc_id", F.lit(FILTER_BITS)).alias("bit"))
     blocks = bit.groupBy(F.shiftright("bit", 6).alias("block")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).toPandas()
     bits = np.zeros(FILTER_BITS // 64 + 1, np.int64)
     bits[blocks["block"].to_numpy(np.int64)] = blocks["bits"].to_numpy(np.int64)
-    return bits
+    return ids.sparkSession.sparkContext.broadcast(bits)
 
 
 def _confirmed(rows: DataFrame, candidates: DataFrame, size: int, percent: int) -> DataFrame:
     """The candidate pairs whose full shingle sets are similar enough.
 
     Texts are not shuffled: a filter picks the documents where they are read,
-    and the few that pass it without need find no pair.
+    and the few that pass it without need find no pair.  Nor is a set sent
+    once for every pair: documents that pairs connect mostly share a cell, so
+    a set goes to few cells however many pairs it is in.
     """
-    wanted = rows.sparkSession.sparkContext.broadcast(_paired(candidates))
+    wanted = _filter(candidates.select(F.explode(F.array("a", "b")).alias("doc_id")))
     sets = cut(rows.where("doc_id is not null").mapInArrow(_full_sets(size, wanted), _FULL))
-    left, right = (sets.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    union = F.size("of_a") + F.size("of_b") - shared
-    return candidates.join(left, "a").join(right, "b").where(100 * shared >= percent * union).select("a", "b")
+    pairs, dealt = _in_cells(candidates, sets)
+    return (
+        pairs.groupBy("low", "high")
+        .cogroup(dealt.groupBy("from", "to"))
+        .applyInArrow(lambda pairs, sets: _similar(pairs, sets, percent), "a long, b long")
+    )
+
+
+def _in_cells(candidates: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pairs with the cell (low, high) of each, and the sets that every cell (from, to) needs, once each."""
+    # Documents go by the smallest one that two steps along smallest neighbours reach: large groups have very many pairs, too many to follow them all.
+    both = candidates.select("a", "b").union(candidates.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    first = cut(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b")).select("node", F.least("node", "b").alias("component")))
+    second = first.select(F.col("node").alias("component"), F.col("component").alias("second"))
+    groups = first.join(second, "component").select("node", F.col("second").alias("component"))
+    places = cut(_places(sets.select("doc_id", (F.length("shingles") / 8).alias("n")), groups))
+    of_a, of_b = (places.select(F.col("doc_id").alias(c), F.col("place").alias(f"of_{c}")) for c in "ab")
+    cell = [F.least("of_a", "of_b").alias("low"), F.greatest("of_a", "of_b").alias("high")]
+    pairs = cut(candidates.join(of_a, "a").join(of_b, "b").select(*cell, "a", "b"))
+    needed = pairs.select(F.col("low").alias("from"), F.col("high").alias("to"), F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    return pairs, needed.join(sets, "doc_id").select("from", "to", "doc_id", "shingles")
+
+
+def _places(sizes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Give every document in a pair a place: one for a whole group of similar documents, or several for a large one."""
+    weights = groups.join(sizes.groupBy("doc_id").agg(F.sum("n").alias("n")), groups["node"] == F.col("doc_id")).select("doc_id", "component", "n")
+    places = F.ceil((F.sum("n") + 1) / CELL)
+    count = weights.agg(places).first()[0] or 1
+    parts = weights.groupBy("component").agg(places.alias("parts"))
+    part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
+    return weights.join(parts, "component").select("doc_id", F.pmod(F.xxhash64("component", part), F.lit(count)).alias("place"))
+
+
+def _similar(pairs: pa.Table, sets: pa.Table, percent: int) -> pa.Table:
+    """The pairs of one cell that are similar; a document with several texts has a set for each."""
+    of = defaultdict(list)
+    for doc_id, shingles in zip(sets.column("doc_id").to_pylist(), sets.column("shingles"), strict=True):
+        of[doc_id].append(np.frombuffer(shingles.as_buffer(), np.uint64))
+
+    def similar(x: np.ndarray, y: np.ndarray) -> bool:
+        if not len(x) or not len(y):
+            return False
+        shared = int((x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y).sum())
+        return 100 * shared >= percent * (len(x) + len(y) - shared)
+
+    ends = zip(pairs.column("a").to_pylist(), pairs.column("b").to_pylist(), strict=True)
+    return pairs.select(["a", "b"]).filter(pa.array([any(similar(x, y) for x in of[a] for y in of[b]) for a, b in ends], pa.bool_()))
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:

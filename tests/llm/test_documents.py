@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from corpus_pipeline import pack_sequences
 from paymart.llm import cluster
+from paymart.llm import near_duplicates as near_duplicate_steps
 from paymart.llm.licenses import scan_licenses
 from paymart.llm.mixing import mix_sources, mixed
 from paymart.llm.near_duplicates import near_duplicates, without_near_duplicates
@@ -64,6 +65,7 @@ def empty(spark):
 @pytest.mark.parametrize("block", [512, 8])  # short blocks make most lists long ones
 def test_near_duplicates_match_all_pairs(docs, rows, block, monkeypatch):
     monkeypatch.setattr("paymart.llm.near_duplicates.BLOCK", block)
+    monkeypatch.setattr("paymart.llm.near_duplicates.CELL", 100 * block)
     sets = {}
     for i, text, *_ in rows:
         w = WORD.findall((text or "").lower())
@@ -100,6 +102,18 @@ def test_links_are_confirmed_without_moving_texts(spark, rows, monkeypatch):
     assert len(plans) == 1 and "Exchange" not in plans[0]
 
 
+@pytest.mark.parametrize(("cell", "most"), [(500_000, 1), (100, 4)])
+def test_a_shingle_set_is_not_sent_once_per_pair(spark, cell, most, monkeypatch):
+    monkeypatch.setattr("paymart.llm.near_duplicates.CELL", cell)
+    sets = spark.createDataFrame([(i, bytes(8 * 10)) for i in range(30)], "doc_id long, shingles binary")
+    candidates = spark.createDataFrame([(a, b) for a in range(30) for b in range(a + 1, 30)], "a long, b long")
+    pairs, dealt = near_duplicate_steps._in_cells(candidates, sets)
+    assert pairs.select("a", "b").distinct().count() == pairs.count() == 30 * 29 // 2
+    needed = {(r.low, r.high, i) for r in pairs.collect() for i in (r.a, r.b)}
+    sent = [(r["from"], r["to"], r.doc_id) for r in dealt.collect()]
+    assert sorted(sent) == sorted(needed) and len(sent) <= 30 * most
+
+
 def test_one_row_of_repeated_documents_stays(spark):
     first, second, third = (" ".join(f"{c}{i}" for i in range(50)) for c in "abc")
     rows = [(1, first), (1, first), (2, second), (2, first + " more"), (3, third), (3, second), (4, ""), (4, ""), (None, first), (None, first)]
